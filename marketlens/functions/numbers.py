@@ -39,6 +39,11 @@ def not_below(value: Column, floor: float) -> Column:
     return F.when(value < floor, floor).otherwise(value)
 
 
+def clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:
+    """The point of a range that is nearest to a non-null value."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def at_decimals(value: Column, decimals: int = 9) -> Column:
     """A sort key under which values that agree to `decimals` places are equal."""
     return F.rint(value * 10.0**decimals)

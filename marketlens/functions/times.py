@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ _TIME_OF_DAY = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _FRACTION = r"(\.[0-9]{1,9})?"
 
 
+def wall_clock(time: datetime | None) -> Column:
+    """A literal time without a zone. `lit` would read a `datetime` as an instant in the machine's zone."""
+    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+
+
 def elapsed_days(start: Column, end: Column) -> Column:
     """Fractional days from `start` to `end`, unaffected by the session's time zone."""
     return (end - start).cast("decimal(18,6)").cast("double") / SECONDS_PER_DAY

@@ -11,7 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.vectors import dot, sigmoid
+from marketlens.functions.vectors import array_sum, sigmoid
 from marketlens.ml.stages import FittedStage, Learner, with_score
 
 
@@ -58,5 +58,5 @@ class GaussianNaiveBayesModel(FittedStage):
 
     def _deviation(self, label: int) -> Column:
         """The sum of the features' squared z-scores within a class."""
-        squares = F.zip_with(vector_to_array("features"), F.lit(self.means[label]), lambda x, mean: (x - mean) * (x - mean))
-        return dot(squares, 1 / self.variances[label])
+        means, variances = F.lit(self.means[label]), F.lit(self.variances[label])
+        return array_sum(F.transform(vector_to_array("features"), lambda x, at: (x - means[at]) ** 2 / variances[at]))

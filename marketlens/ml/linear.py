@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from marketlens.functions.vectors import dot
@@ -27,7 +26,9 @@ class PenalisedLogistic(Learner):
     def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
         # Spark averages the loss over the rows, so the same penalty has to shrink with their number.
         penalty = 1 / (self.cost * dataset.count())
-        return LogisticRegression(regParam=penalty, maxIter=self.max_iterations, tol=1e-8, standardization=False).fit(dataset)
+        solver = LogisticRegression(regParam=penalty, maxIter=self.max_iterations, tol=1e-8, standardization=False)
+        # Told that there are two classes but shown only class 0, Spark would always predict class 1.
+        return solver.fit(dataset.withMetadata("label", {}))
 
 
 @dataclass(eq=False)
@@ -52,7 +53,7 @@ class LinearModel(FittedStage):
     intercept: float
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("prediction", dot(vector_to_array("features"), self.coefficients) + self.intercept)
+        return dataset.withColumn("prediction", dot("features", self.coefficients) + self.intercept)
 
 
 def _smallest_solution(covariance: np.ndarray, with_target: np.ndarray) -> np.ndarray:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from marketlens.defaults import FOLDS, SEED
@@ -83,6 +82,5 @@ class CalibratedLinearSVMModel(FittedStage):
     offsets: np.ndarray
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        features = vector_to_array("features")
-        votes = [sigmoid(dot(features, weights) + float(offset)) for weights, offset in zip(self.weights, self.offsets)]
+        votes = [sigmoid(dot("features", row) + float(offset)) for row, offset in zip(self.weights, self.offsets)]
         return with_score(dataset, sum(votes) / len(votes))

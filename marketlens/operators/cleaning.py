@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType
 from marketlens.ml.stages import FittedStage
 from marketlens.operators.quantiles import exact_quantiles
 from marketlens.operators.reshape import number_columns, text_columns, to_long
-from marketlens.runtime import concurrently, materialize
+from marketlens.runtime import concurrently
 
 SPARSE_NULL_SHARE = 0.5
 
@@ -66,14 +66,14 @@ def clean_missing(rows: DataFrame, key: str, sparse_share: float = SPARSE_NULL_S
     """Clean every number and text column but `key`. No row is removed.
 
     A column that is at least `sparse_share` null becomes wholly null. In the others, numbers take
-    the exact median and texts the commonest value. The input is computed once and stored.
+    the exact median and texts the commonest value. The rows are read several times, so they
+    should be stored.
     """
-    stored = materialize(rows)
-    never_null = [field.name for field in stored.schema if not field.nullable]
-    gaps = measure_gaps(stored, exclude=[key, *never_null])
+    never_null = [field.name for field in rows.schema if not field.nullable]
+    gaps = measure_gaps(rows, exclude=[key, *never_null])
     sparse = [name for name, gap in gaps.items() if gap.typical is None or gap.is_sparse(sparse_share)]
     cleaning = CleaningModel({name: gap.typical for name, gap in gaps.items() if name not in sparse}, sparse)
-    return CleanTable(cleaning.transform(stored), cleaning)
+    return CleanTable(cleaning.transform(rows), cleaning)
 
 
 def measure_gaps(rows: DataFrame, exclude: Collection[str] = ()) -> dict[str, Gaps]:

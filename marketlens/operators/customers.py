@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from marketlens.defaults import CHURN_DAYS
 from marketlens.functions.numbers import flag, or_zero, ratio_or_zero, total
-from marketlens.functions.times import whole_days
+from marketlens.functions.times import wall_clock, whole_days
 from marketlens.operators.orders import PURCHASED_AT, delivered_orders, orders_with_customers
+from marketlens.runtime import materialize
 
 CUSTOMER = "customer_unique_id"
 
@@ -75,10 +76,9 @@ def with_recency(activity: DataFrame, as_of: Column) -> DataFrame:
     return activity.select(*(recency if name == "last_purchase" else name for name in activity.columns))
 
 
-def customer_rfm(facts: DataFrame, *extra: Column, as_of: datetime | None = None) -> DataFrame:
+def customer_rfm(facts: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """`customer_activity` with recency, measured to `as_of` or else to the latest purchase of anyone."""
-    moment = F.lit(as_of.isoformat()).cast("timestamp_ntz") if as_of else latest(facts, PURCHASED_AT)
-    return with_recency(customer_activity(facts, *extra), moment)
+    return with_recency(customer_activity(facts), wall_clock(as_of) if as_of else latest(facts, PURCHASED_AT))
 
 
 def usual_payment() -> Column:
@@ -108,13 +108,16 @@ def buying_habits(facts: DataFrame, items: DataFrame, products: DataFrame) -> Da
     )
 
 
-def labelled_customers(facts: DataFrame, items: DataFrame, products: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
-    """The customer table before cleaning: measures, habits, churn label and share of late deliveries."""
-    measures = customer_rfm(facts, usual_payment())
-    return measures.join(customer_diversity(facts, items, products), CUSTOMER, "left").select(
-        *(name for name in measures.columns if name != "most_common_payment"),
-        "unique_products",
-        "unique_categories",
+def labelled_customers(
+    facts: DataFrame, items: DataFrame, products: DataFrame, churn_days: int = CHURN_DAYS
+) -> DataFrame:
+    """The stored customer table before cleaning: measures, habits, churn label and share of late deliveries."""
+    activity = customer_activity(facts, usual_payment())
+    measures = materialize(activity.join(customer_diversity(facts, items, products), CUSTOMER, "left"))
+    (as_of,) = measures.agg(F.max("last_purchase")).first()
+    recent = with_recency(measures, wall_clock(as_of))
+    return recent.select(
+        *(name for name in recent.columns if name != "most_common_payment"),
         "most_common_payment",
         churn_label(churn_days).alias("churn"),
         ratio_or_zero(F.col("late_deliveries"), F.col("frequency")).alias("late_delivery_ratio"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import total
 from marketlens.operators.orders import delivered_items, delivered_orders, orders_with_customers
+from marketlens.runtime import broadcast_if_small
 
 
 def translate_categories(products: DataFrame, translations: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def product_volume() -> Column:
 
 def product_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each product's delivered sales: mean price and freight, revenue, distinct orders and priced units."""
-    return _order_lines(items, orders).groupBy("product_id").agg(*_sales_measures())
+    return delivered_items(_order_lines(items), orders).groupBy("product_id").agg(*_sales_measures())
 
 
 def product_reviews(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -34,15 +35,15 @@ def product_reviews(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
 
     A review counts once for every unit in its order: two units with two reviews make four.
     """
-    reviewed_lines = _order_lines(items, orders).join(_review_totals(reviews), "order_id")
-    return reviewed_lines.groupBy("product_id").agg(*_review_measures())
+    lines = _order_lines(items).join(_delivered_with_reviews(orders, reviews, "inner"), "order_id")
+    return lines.groupBy("product_id").agg(*_review_measures())
 
 
 def sold_products(
     products: DataFrame, translations: DataFrame, items: DataFrame, orders: DataFrame, reviews: DataFrame
 ) -> DataFrame:
     """The product table before cleaning: known, sold products with their attributes, sales and reviews."""
-    lines = _order_lines(items, orders).join(_review_totals(reviews), "order_id", "left")
+    lines = _order_lines(items).join(_delivered_with_reviews(orders, reviews, "left"), "order_id")
     measures = lines.groupBy("product_id").agg(*_sales_measures(), *_review_measures())
     return translate_categories(products.join(measures, "product_id"), translations)
 
@@ -60,23 +61,22 @@ def purchase_history(
     )
 
 
-def _order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Delivered units summed per order and product, so that a product's rows are its distinct orders."""
-    return (
-        delivered_items(items, orders)
-        .groupBy("order_id", "product_id")
-        .agg(
-            F.count("*").alias("units"),
-            F.sum("price").alias("price"),
-            F.count("price").alias("prices"),
-            F.sum("freight_value").alias("freight"),
-            F.count("freight_value").alias("freights"),
-        )
+def _order_lines(items: DataFrame) -> DataFrame:
+    """Units summed per order and product, so that a product's rows are its distinct orders."""
+    return items.groupBy("order_id", "product_id").agg(
+        F.count("*").alias("units"),
+        F.sum("price").alias("price"),
+        F.count("price").alias("prices"),
+        F.sum("freight_value").alias("freight"),
+        F.count("freight_value").alias("freights"),
     )
 
 
-def _review_totals(reviews: DataFrame) -> DataFrame:
-    return reviews.groupBy("order_id").agg(F.sum("review_score").alias("points"), F.count("review_score").alias("scores"))
+def _delivered_with_reviews(orders: DataFrame, reviews: DataFrame, how: str) -> DataFrame:
+    """One row per delivered order, with the sum and the number of its review scores."""
+    score = F.col("review_score")
+    totals = reviews.groupBy("order_id").agg(F.sum(score).alias("points"), F.count(score).alias("scores"))
+    return broadcast_if_small(delivered_orders(orders).select("order_id").join(totals, "order_id", how))
 
 
 def _sales_measures() -> list[Column]:

@@ -50,7 +50,7 @@ def raw_deliveries(tables: Tables) -> DataFrame:
 
 def delivery_table(tables: Tables) -> CleanTable:
     """`raw_deliveries`, cleaned column by column: a missing distance is filled in, not recomputed."""
-    return clean_missing(raw_deliveries(tables), "order_id")
+    return clean_missing(materialize(raw_deliveries(tables)), "order_id")
 
 
 def delivery_outcomes(tables: Tables) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.defaults import CHURN_DAYS
-from marketlens.functions.times import elapsed_days
+from marketlens.functions.times import elapsed_days, wall_clock
 from marketlens.operators.customers import CUSTOMER, churn_label, customer_activity, latest, with_recency
 from marketlens.operators.orders import ORDER_TIMES
 from marketlens.operators.updates import (
@@ -79,7 +80,7 @@ def refresh_customers(activity: KeyedTable, tables: Tables, orders: DataFrame, c
 
 def batches_by_time(updates: DataFrame, count: int) -> list[DataFrame]:
     """Cut a backlog of updates into `count` batches that cover equally long stretches of `updated_at`."""
-    day = elapsed_days(F.lit("2000-01-01").cast("timestamp_ntz"), F.col("updated_at"))
+    day = elapsed_days(wall_clock(datetime.min), F.col("updated_at"))
     first, last = updates.agg(F.min(day), F.max(day)).first()
     if first == last:
         return [updates]

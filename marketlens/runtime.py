@@ -58,15 +58,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def with_size(rows: DataFrame, at_most: float) -> DataFrame:
+    """Mark a table of `at_most` so many narrow rows for broadcast, if that is few enough."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare a derived table of narrow rows as the lookup side of a join.
 
-    The table is computed and counted. Up to `max_rows` it is broadcast, so that the other side is
-    never shuffled. Beyond that it joins as a stored table, whose hot keys adaptive execution can
+    The table is computed and counted. If it is small it is broadcast, so that the other side is
+    never shuffled. Otherwise it joins as a stored table, whose hot keys adaptive execution can
     split, which it cannot do for the direct output of an aggregation.
     """
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return with_size(stored, stored.count())
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
