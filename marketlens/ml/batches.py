@@ -18,7 +18,7 @@ import marketlens
 cloudpickle.register_pickle_by_value(marketlens)
 
 CHUNK_ROWS = 2_048
-FAN_IN = 64
+FAN_IN = 32
 
 Statistic = Callable[..., np.ndarray]
 

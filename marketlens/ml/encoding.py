@@ -42,11 +42,15 @@ class FeatureEncoder(Learner):
         return FeatureEncoderModel(scales, levels, self.missing_level)
 
     def _scales(self, dataset: DataFrame) -> dict[str, tuple[float, float]]:
-        values = to_long(dataset, self.numbers, "double").dropna()
-        summary = values.groupBy("column_name").agg(F.avg("value"), F.stddev_pop("value")).collect()
+        if not self.numbers:
+            return {}
+        summary = dataset.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in self.numbers)).first()
         # A spread this far below the mean is floating-point error in a constant column.
-        found = {name: (mean, spread if spread > 1e-13 * abs(mean) else 0.0) for name, mean, spread in summary}
-        return {name: found[name] for name in self.numbers if name in found}
+        return {
+            name: (mean, spread if spread > 1e-13 * abs(mean) else 0.0)
+            for name, (mean, spread) in zip(self.numbers, summary)
+            if mean is not None
+        }
 
     def _levels(self, dataset: DataFrame) -> dict[str, list[str]]:
         texts = dataset.select(*(_level(name, self.missing_level).alias(name) for name in self.categories))

@@ -26,7 +26,7 @@ class PenalisedLogistic(Learner):
     def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
         # Spark averages the loss over the rows, so the same penalty has to shrink with their number.
         penalty = 1 / (self.cost * dataset.count())
-        solver = LogisticRegression(regParam=penalty, maxIter=self.max_iterations, tol=1e-8, standardization=False)
+        solver = LogisticRegression(regParam=penalty, maxIter=self.max_iterations, standardization=False)
         # Told that there are two classes but shown only class 0, Spark would always predict class 1.
         return solver.fit(dataset.withMetadata("label", {}))
 

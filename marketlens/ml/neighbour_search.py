@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import DoubleType, IntegerType, MapType, StructType
 
 from marketlens.defaults import SEED
 from marketlens.functions.numbers import TOLERANCE, at_decimals
@@ -25,12 +25,14 @@ from marketlens.ml.examples import sample_features
 from marketlens.ml.kmeans import KMeansModel, refine
 from marketlens.ml.stages import FittedStage, Learner
 from marketlens.operators.ranking import top_per_group
+from marketlens.operators.sampling import uniform_sample
 from marketlens.runtime import materialize
 
 CELL_ROWS = 1_024
 BLOCK_ROWS = 4_096
 # Pivots travel with every task, so their number is limited. Beyond it cells grow, and get more blocks.
-MAX_CELLS = 8_192
+MAX_CELLS = 4_096
+CALIBRATION_QUERIES = 1_000
 
 _PIVOT_ITERATIONS = 2
 _CHUNK_ROWS = 128
@@ -84,7 +86,8 @@ class NeighbourIndexModel(FittedStage):
 
         Distances are Euclidean and compared at nine decimals; ties go to the smaller id. The search
         is exact at a `reach` of 1. A smaller reach also skips cells whose edge is further off than
-        that share of the search distance: far cheaper, but it may miss some true neighbours.
+        that share of the search distance: far cheaper, but it may miss some true neighbours. Each
+        row's own `reach` is the smallest at which it would have been found.
         """
         wanted = self.k + exclude_self
         pivots, radii = self.pivots, np.where(self.sizes > 0, self.radii, -np.inf)
@@ -97,16 +100,23 @@ class NeighbourIndexModel(FittedStage):
             return _find(block, candidates, wanted)
 
         planned = StructType([housed.schema["id"], housed.schema["features"]])
-        planned.add("horizon", "double").add("cells", ArrayType(IntegerType()))
+        planned.add("horizon", "double").add("visits", MapType(IntegerType(), DoubleType()))
         found = StructType([housed.schema["id"]]).add("neighbour_id", self.candidates.schema["id"].dataType)
         found.add("distance", "double").add("neighbour_label", self.candidates.schema["label"].dataType)
+        found.add("reach", "double")
 
         plans = materialize(self._meet(housed, plan_visits, planned, whole_cell=False))
-        pairs = self._meet(plans.withColumn("cell", F.explode("cells")).drop("cells"), find, found, whole_cell=True)
+        visits = plans.select("id", "features", "horizon", F.explode("visits").alias("cell", "reach"))
+        pairs = self._meet(visits, find, found, whole_cell=True)
         if exclude_self:
             pairs = pairs.where(F.col("id") != F.col("neighbour_id"))
         return top_per_group(pairs, ["id"], [at_decimals(F.col("distance")), "neighbour_id"], self.k)
 
+    def reach_for(self, recall: float, queries: DataFrame, exclude_self: bool = False, seed: int = SEED) -> float:
+        """The smallest reach that finds a share of the true neighbours, judged by an exact search for a sample."""
+        exact = self.search(uniform_sample(queries, "id", CALIBRATION_QUERIES, seed + 1), exclude_self)
+        return exact.agg(F.percentile("reach", recall)).first()[0] or 0.0
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.search(dataset)
 
@@ -153,7 +163,7 @@ def _every_block(blocks: Column) -> Column:
 def _plan_visits(
     queries: pa.Table, candidates: pa.Table, wanted: int, pivots: np.ndarray, radii: np.ndarray, reach: float
 ) -> pa.Table:
-    """Give each query of one cell a `horizon` that has enough candidates within it, and the `cells` it overlaps."""
+    """Give each query of one cell a `horizon` that has enough candidates within it, and the cells it `visits`."""
     if not queries.num_rows:
         return pa.table({})
     points, home = as_matrix(queries["features"]), queries["cell"][0].as_py()
@@ -168,11 +178,11 @@ def _plan_visits(
     noise = _noise(points)[:, None] + _noise(pivots)
     beyond_plane = (to_pivots - to_pivots[:, [home]] - noise) / np.maximum(2 * separations, TOLERANCE)
     beyond_radius = np.sqrt(np.maximum(to_pivots - noise, 0)) - radii
-    visits = (beyond_plane <= reach * horizons[:, None]) & (beyond_radius < horizons[:, None])
-    cells = pa.ListArray.from_arrays(
-        np.append(0, np.cumsum(visits.sum(axis=1))).astype(np.int32), np.nonzero(visits)[1].astype(np.int32)
-    )
-    return pa.table({"id": queries["id"], "features": queries["features"], "horizon": horizons, "cells": cells})
+    reaches = np.maximum(beyond_plane, 0) / horizons[:, None]
+    rows, cells = np.nonzero((reaches <= reach) & (beyond_radius < horizons[:, None]))
+    offsets = np.searchsorted(rows, np.arange(len(points) + 1)).astype(np.int32)
+    visits = pa.MapArray.from_arrays(offsets, cells.astype(np.int32), reaches[rows, cells])
+    return pa.table({"id": queries["id"], "features": queries["features"], "horizon": horizons, "visits": visits})
 
 
 def _find(queries: pa.Table, candidates: pa.Table, wanted: int) -> pa.Table:
@@ -188,6 +198,7 @@ def _find(queries: pa.Table, candidates: pa.Table, wanted: int) -> pa.Table:
             "neighbour_id": candidates["id"].take(columns),
             "distance": distances,
             "neighbour_label": candidates["label"].take(columns),
+            "reach": queries["reach"].take(rows),
         }
     )
 

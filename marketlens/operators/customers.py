@@ -88,13 +88,14 @@ def usual_payment() -> Column:
 
 def customer_diversity(facts: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct products and untranslated categories of each customer who has bought an item."""
-    bought = items.join(facts.select("order_id", CUSTOMER), "order_id").join(
-        products.select("product_id", "product_category_name"), "product_id", "left"
-    )
-    # A product has one category, so the distinct products per category add up to those overall.
-    per_category = bought.groupBy(CUSTOMER, "product_category_name").agg(F.count_distinct("product_id").alias("products"))
-    return per_category.groupBy(CUSTOMER).agg(
-        F.sum("products").alias("unique_products"), F.count("product_category_name").alias("unique_categories")
+    bought = items.join(facts.select("order_id", CUSTOMER), "order_id").select(CUSTOMER, "product_id").distinct()
+    return (
+        bought.join(products.select("product_id", "product_category_name"), "product_id", "left")
+        .groupBy(CUSTOMER)
+        .agg(
+            F.count("*").alias("unique_products"),
+            F.count_distinct("product_category_name").alias("unique_categories"),
+        )
     )
 
 

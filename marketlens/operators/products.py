@@ -48,17 +48,16 @@ def sold_products(
     return translate_categories(products.join(measures, "product_id"), translations)
 
 
-def purchase_history(
-    orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame, translations: DataFrame
-) -> DataFrame:
-    """One row per delivered unit of a known customer. Nothing is merged or filled in."""
+def purchased_units(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per delivered unit of a known customer, with its price. Nothing is merged or filled in."""
     buyers = orders_with_customers(delivered_orders(orders), customers).select("order_id", "customer_unique_id")
-    categories = translate_categories(products, translations).select("product_id", "category")
-    return (
-        items.join(buyers, "order_id")
-        .join(categories, "product_id", "left")
-        .select("customer_unique_id", "product_id", "category", "price")
-    )
+    return items.join(buyers, "order_id").select("customer_unique_id", "product_id", "price")
+
+
+def purchase_history(units: DataFrame, translated_products: DataFrame) -> DataFrame:
+    """`purchased_units` with their category, which is null for an unknown or uncategorised product."""
+    categorised = units.join(translated_products.select("product_id", "category"), "product_id", "left")
+    return categorised.select("customer_unique_id", "product_id", "category", "price")
 
 
 def _order_lines(items: DataFrame) -> DataFrame:

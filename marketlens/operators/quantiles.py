@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 2_000
+SKETCH_ACCURACY = 500
 BUCKETS = 4_096
 
 

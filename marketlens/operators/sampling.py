@@ -15,14 +15,23 @@ from marketlens.defaults import FOLDS, SEED, TEST_SHARE
 from marketlens.operators.ranking import number_rows
 
 
-def lottery_ticket(key: str, seed: int = SEED) -> Column:
-    """A pseudo-random 64-bit number for each key."""
-    return F.xxhash64(F.lit(seed).cast("bigint"), key)
+def lottery_draw(key: str, seed: int = SEED) -> Column:
+    """A pseudo-random number from 0 to 1 for each key."""
+    return F.xxhash64(F.lit(seed).cast("bigint"), key) / 2.0**64 + 0.5
+
+
+def lowest_draws(rows: DataFrame, draw: Column, key: str, size: int, row_count: int) -> DataFrame:
+    """The `size` rows with the lowest `draw`, which is a `lottery_draw` or something smaller.
+
+    Sorting alone would have every task send `size` rows to a single one. So rows are first thinned
+    to about twice the number wanted; the chance that too few remain is below 1e-40.
+    """
+    return rows.where(draw <= (2 * size + 200) / max(row_count, 1)).orderBy(draw, key).limit(size)
 
 
 def uniform_sample(rows: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
     """Exactly `size` rows drawn without replacement, or all rows if there are no more."""
-    return rows.orderBy(lottery_ticket(key, seed), key).limit(size)
+    return lowest_draws(rows, lottery_draw(key, seed), key, size, rows.count())
 
 
 def assign_folds(rows: DataFrame, key: str, stratify: str | None = None, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
@@ -69,9 +78,9 @@ def _check_folds(folds: int) -> None:
 
 def _shuffled(rows: DataFrame, key: str, stratify: str | None, seed: int) -> DataFrame:
     """Add each row's `position` in a random order in which the classes follow one another."""
-    ticket = lottery_ticket(key, seed)
-    classes = [F.col(stratify)] if stratify else []
-    # Tickets are uniform, so their leading bits cut a class into even slices, a few per task.
-    partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    slices = F.struct(*classes, F.shiftright(ticket, 62 - int(partitions).bit_length()).alias("bits"))
-    return number_rows(rows, [], [ticket, key], slices).drop("group_size")
+    draw = lottery_draw(key, seed)
+    classes = [stratify] if stratify else []
+    # Draws are uniform, so equal ranges of them cut a class into even slices, a few for each task.
+    slices_per_class = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = F.struct(*classes, F.floor(draw * slices_per_class).alias("range"))
+    return number_rows(rows, [], [draw, key], slices).drop("group_size")

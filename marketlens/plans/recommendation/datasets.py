@@ -34,9 +34,14 @@ def product_table(tables: Tables) -> CleanTable:
     return clean_missing(materialize(sold), "product_id")
 
 
-def history_of(tables: Tables) -> DataFrame:
-    """One row per delivered unit, from the `HISTORY_TABLES`."""
-    return products.purchase_history(*(tables[name] for name in HISTORY_TABLES))
+def units_of(tables: Tables) -> DataFrame:
+    """One row per delivered unit of a known customer."""
+    return products.purchased_units(tables["market_orders"], tables["customers"], tables["order_items"])
+
+
+def enriched_history(tables: Tables, catalogue: DataFrame) -> DataFrame:
+    """Every delivered unit, with what the catalogue knows about its product."""
+    return preferences.enrich_history(units_of(tables), catalogue, _translated_products(tables))
 
 
 def encode_products(table: CleanTable) -> EncodedTable:
@@ -68,7 +73,8 @@ def product_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered unit, with the person who bought it, its category and its price."""
-    return history_of(read_tables(spark, data_dir, HISTORY_TABLES))
+    tables = read_tables(spark, data_dir, HISTORY_TABLES)
+    return products.purchase_history(units_of(tables), _translated_products(tables))
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +92,8 @@ def scaled_product_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's scored and ranked affinity for the categories they bought from."""
     tables = read_tables(spark, data_dir, TABLES)
-    return preferences.category_preferences(preferences.enrich_history(history_of(tables), product_table(tables).rows))
+    return preferences.category_preferences(enriched_history(tables, product_table(tables).rows))
+
+
+def _translated_products(tables: Tables) -> DataFrame:
+    return products.translate_categories(tables["products"], tables["category_translations"])

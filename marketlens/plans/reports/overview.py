@@ -10,13 +10,13 @@ from marketlens.operators.cleaning import measure_gaps
 from marketlens.operators.customers import CUSTOMER
 from marketlens.operators.distributions import histogram
 from marketlens.operators.orders import PURCHASED_AT
-from marketlens.operators.preferences import category_preferences, enrich_history, top_preferences
+from marketlens.operators.preferences import category_preferences, top_preferences
 from marketlens.operators.profiling import fill_empty_months, table_shape, top_values, value_shares
 from marketlens.operators.reshape import side_by_side, stack, to_long
 from marketlens.plans.churn.datasets import churn_labels
 from marketlens.plans.delivery.datasets import delivery_outcomes
 from marketlens.plans.recommendation import datasets as recommendation
-from marketlens.plans.recommendation.datasets import history_of, product_table
+from marketlens.plans.recommendation.datasets import enriched_history, product_table, units_of
 from marketlens.runtime import map_concurrently, small_frame
 from marketlens.sources.marketplace import read_table, read_tables
 
@@ -72,7 +72,7 @@ def top_states_and_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten states with the most customer records, and the twelve largest and most often favourite categories."""
     tables = read_tables(spark, data_dir, recommendation.TABLES)
     catalogue = product_table(tables).rows
-    favourites = top_preferences(category_preferences(enrich_history(history_of(tables), catalogue)), 1)
+    favourites = top_preferences(category_preferences(enriched_history(tables, catalogue)), 1)
     lists = {
         "customer_state": top_values(tables["customers"], "customer_state", 10),
         "product_category": top_values(catalogue, "category", 12),
@@ -99,7 +99,7 @@ def workload_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_by_side(
         churn_labels(tables).agg(rows.alias("customers"), F.avg("churn").alias("churn_rate")),
         product_table(tables).rows.agg(rows.alias("products"), F.count_distinct("category").alias("categories")),
-        history_of(tables).agg(rows.alias("purchased_units"), F.count_distinct(CUSTOMER).alias("customers_analysed")),
+        units_of(tables).agg(rows.alias("purchased_units"), F.count_distinct(CUSTOMER).alias("customers_analysed")),
         delivery_outcomes(tables).agg(
             rows.alias("deliveries"), F.avg("delivery_days").alias("avg_delivery_days"), F.avg("is_late").alias("late_rate")
         ),

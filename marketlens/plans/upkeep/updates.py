@@ -21,7 +21,7 @@ from marketlens.operators.updates import (
     unchanged_orders,
 )
 from marketlens.plans.churn.datasets import FACT_TABLES, facts_of
-from marketlens.runtime import broadcast_if_small, concurrently, materialize
+from marketlens.runtime import broadcast_if_small, concurrently, fits_broadcast, materialize, work_folder
 from marketlens.sources.keyed_table import KeyedTable
 from marketlens.sources.marketplace import Tables, read_table, read_tables
 from marketlens.sources.results import ResultStore
@@ -29,6 +29,8 @@ from marketlens.sources.results import ResultStore
 # Told of a batch's effect before it is stored: the orders as they stand, and `order_changes` to them.
 ChangeListener = Callable[[DataFrame, DataFrame], None]
 
+_ORDER_DETAILS = ("order_items", "order_payments", "order_reviews")
+
 
 class OrderBook:
     """The stored table of current orders, and the quarantine of the updates that were refused."""
@@ -69,12 +71,13 @@ def refresh_customers(activity: KeyedTable, tables: Tables, orders: DataFrame, c
     identities = customers.join(affected, CUSTOMER, "left_semi")
 
     merged = orders.join(changes, "order_id", "left_anti").unionByName(changes.select(orders.columns))
-    their_orders = broadcast_if_small(merged.join(identities, "customer_id", "left_semi").select(*ORDER_COLUMNS))
-    details = {
-        name: tables[name].join(their_orders, "order_id", "left_semi")
-        for name in ("order_items", "order_payments", "order_reviews")
-    }
-    refreshed = materialize(customer_activity(facts_of({"market_orders": their_orders, "customers": identities, **details})))
+    their_orders = materialize(merged.join(identities, "customer_id", "left_semi").select(*ORDER_COLUMNS))
+    scope = {**tables, "market_orders": their_orders, "customers": identities}
+    # Picking out their items, payments and reviews first pays off only if that takes no shuffle.
+    if fits_broadcast(their_orders.count()):
+        wanted = F.broadcast(their_orders.select("order_id"))
+        scope |= {name: tables[name].join(wanted, "order_id", "left_semi") for name in _ORDER_DETAILS}
+    refreshed = materialize(customer_activity(facts_of(scope)))
     activity.upsert(refreshed, delete=affected.join(refreshed, CUSTOMER, "left_anti"))
 
 
@@ -123,7 +126,7 @@ def customer_rfm_refresh(
     """
     tables = read_tables(spark, data_dir, [*FACT_TABLES, "order_updates"])
     # The measures follow an order table of their own, which no other job can advance behind their back.
-    store = ResultStore(spark, f"{ResultStore(spark, output_dir).root}/customer_measures")
+    store = ResultStore(spark, f"{output_dir or work_folder(spark)}/customer_measures")
     book, activity = OrderBook(store), store.keyed_table("customer_activity", CUSTOMER)
     book.load_once(tables["market_orders"])
     if not activity.exists():

@@ -58,9 +58,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_broadcast(row_count: float) -> bool:
+    """Whether so many narrow rows can be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def with_size(rows: DataFrame, at_most: float) -> DataFrame:
     """Mark a table of `at_most` so many narrow rows for broadcast, if that is few enough."""
-    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(at_most) else rows
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def test_recommendation_job_offers_what_its_written_clusters_imply(spark, odd_di
     assert rows_of(results["product_pca_projection_3d"], "product_id", "cluster") == rows_of(catalogue, "product_id", "cluster")
     purchases = indexed(results["customer_preference_summary"], "customer_unique_id")["total_purchases"]
     biggest = purchases.nlargest(10).index
-    everyone, _ = score_every_candidate(enrich_history(purchase_history(spark, odd_dir), catalogue), catalogue)
+    units = purchase_history(spark, odd_dir).drop("category")
+    everyone, _ = score_every_candidate(enrich_history(units, catalogue), catalogue)
     columns = ["customer_unique_id", "rank", "product_id", "recommendation_score"]
     assert rows_of(offers, *columns) == [offer for offer in everyone if offer[0] in biggest]
 
