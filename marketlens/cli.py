@@ -20,7 +20,7 @@ from marketlens.plans.delivery.risk import score_open_orders, train_production_m
 from marketlens.plans.recommendation.jobs import customer_offers_job, product_recommendation_job
 from marketlens.plans.reports.overview import workload_kpis
 from marketlens.plans.upkeep.ingest import ingest_job
-from marketlens.plans.upkeep.refresh import refresh_job
+from marketlens.plans.upkeep.refresh import refresh_job, result_headlines
 from marketlens.plans.upkeep.updates import customer_rfm_refresh, order_update_merge, order_update_validation
 from marketlens.session import build_session
 from marketlens.sources.results import ResultStore
@@ -50,6 +50,7 @@ COMMANDS: dict[str, Callable] = {
     "train-delivery-model": train_production_model,
     "score-open-orders": score_open_orders,
     "refresh": refresh_job,
+    "headlines": result_headlines,
     "show": show_result,
     "validate-updates": order_update_validation,
     "merge-updates": order_update_merge,
@@ -65,6 +66,12 @@ COMMANDS: dict[str, Callable] = {
 _OPTIONS = {
     "data_dir": {"help": "folder of the raw tables"},
     "output_dir": {"help": "folder of results and models", "required": True},
+    "file_names": {
+        "nargs": "+",
+        "type": lambda text: text.split("=", 1),
+        "metavar": "TABLE=FILE",
+        "help": "source files that are not named after their table",
+    },
     "churn_days": {"type": int, "help": "days without a purchase after which a customer has churned"},
     "exclude": {"nargs": "+", "metavar": "COLUMN", "help": "columns not to use as features"},
     "threshold_days": {"type": float, "help": "predicted overshoot beyond which an order is flagged"},

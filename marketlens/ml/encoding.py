@@ -38,7 +38,8 @@ class FeatureEncoder(Learner):
         return cls(number_columns(rows, exclude), text_columns(rows, exclude))
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
-        scales, levels = concurrently(dataset.sparkSession, lambda: self._scales(dataset), lambda: self._levels(dataset))
+        spark = dataset.sparkSession
+        scales, levels = concurrently(spark, lambda: self._scales(dataset), lambda: self._levels(dataset))
         return FeatureEncoderModel(scales, levels, self.missing_level)
 
     def _scales(self, dataset: DataFrame) -> dict[str, tuple[float, float]]:

@@ -19,7 +19,9 @@ def arrange(examples: DataFrame, row_count: int) -> DataFrame:
     Bootstrap draws follow the row order, so this makes a seeded fit repeatable on any cluster. Fits
     pass over the rows hundreds of times, so small tables get few partitions and with that few tasks.
     """
-    partitions = max(1, math.ceil(math.sqrt(row_count) / 25), math.ceil(row_count / MAX_ROWS_PER_PARTITION))
+    if not row_count:
+        raise ValueError("There are no rows to learn from.")
+    partitions = max(math.ceil(math.sqrt(row_count) / 25), math.ceil(row_count / MAX_ROWS_PER_PARTITION))
     return materialize(examples.repartition(partitions, "id").sortWithinPartitions("id"))
 
 

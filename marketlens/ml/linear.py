@@ -57,7 +57,7 @@ class LinearModel(FittedStage):
 
 
 def _smallest_solution(covariance: np.ndarray, with_target: np.ndarray) -> np.ndarray:
-    """Solve the normal equations. The rank is judged on correlations, where a rare indicator is not mistaken for noise."""
+    """Solve the normal equations. The rank is judged on correlations, where a rare indicator cannot look like noise."""
     spread = np.sqrt(np.diag(covariance))
     variances, axes = np.linalg.eigh(covariance / np.outer(spread, spread))
     axes = axes / spread[:, None]

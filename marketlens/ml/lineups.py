@@ -42,7 +42,9 @@ def regressors(seed: int = SEED) -> dict[str, Estimator]:
     return {
         "LinearRegression": LeastSquares(),
         "RandomForestRegressor": _on_single_precision(
-            RandomForestRegressor(numTrees=200, featureSubsetStrategy="all", maxDepth=6, minInstancesPerNode=5, seed=seed)
+            RandomForestRegressor(
+                numTrees=200, featureSubsetStrategy="all", maxDepth=6, minInstancesPerNode=5, seed=seed
+            )
         ),
         "GradientBoostingRegressor": _on_single_precision(GBTRegressor(**_BOOSTING, seed=seed)),
         "SVR": KernelSVR(seed=seed),

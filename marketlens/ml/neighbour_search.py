@@ -121,7 +121,11 @@ class NeighbourIndexModel(FittedStage):
         return self.search(dataset)
 
     def _meet(
-        self, queries: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType, whole_cell: bool
+        self,
+        queries: DataFrame,
+        compare: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: StructType,
+        whole_cell: bool,
     ) -> DataFrame:
         """Compare each query with every block of its `cell`, or with just one of them."""
         (visitors,) = _per_cell(queries, len(self.pivots), F.count("*"))

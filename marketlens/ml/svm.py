@@ -45,7 +45,8 @@ class CalibratedLinearSVM(Learner):
         """One row of weights, the intercept last, per held-out fold."""
         cost = self.cost
 
-        def squared_hinge(held_out: int, plane: np.ndarray, features: np.ndarray, labels: np.ndarray, folds: np.ndarray):
+        def squared_hinge(held_out: int, plane: np.ndarray, *chunk: np.ndarray) -> np.ndarray:
+            features, labels, folds = chunk
             design, signs = with_intercept(features), 2 * labels - 1
             shortfall = 1 - signs * (design @ plane)
             counts = (folds != held_out) & (shortfall > 0)
@@ -58,12 +59,13 @@ class CalibratedLinearSVM(Learner):
 
     def _calibrate(self, sums: RowSums, planes: np.ndarray) -> np.ndarray:
         """Each fold's slope and offset from margin to log odds."""
-        cells = 2 * self.folds
-        sizes = sums(lambda _, labels, folds: np.bincount(2 * folds + labels.astype(int), minlength=cells)).reshape(-1, 2)
+        fold_count = self.folds
+        sizes = sums(lambda _, labels, folds: np.eye(fold_count)[folds].T @ np.column_stack([1 - labels, labels]))
         # Targets stop just short of 0 and 1, which keeps the slope finite on separable data.
         targets = np.column_stack([1 / (sizes[:, 0] + 2), (sizes[:, 1] + 1) / (sizes[:, 1] + 2)])
 
-        def log_loss(fold: int, line: np.ndarray, features: np.ndarray, labels: np.ndarray, folds: np.ndarray):
+        def log_loss(fold: int, line: np.ndarray, *chunk: np.ndarray) -> np.ndarray:
+            features, labels, folds = chunk
             design = with_intercept(with_intercept(features[folds == fold]) @ planes[fold])
             target, log_odds = targets[fold, labels[folds == fold].astype(int)], design @ line
             probability = np.exp(-np.logaddexp(0, -log_odds))

@@ -49,7 +49,7 @@ class KernelSVR(Learner):
             design = with_intercept(_kernels(features, landmarks, gamma))
             offsets = design @ weights - labels - margins
             distances = np.hypot(offsets, softness)
-            loss, slope, curvature = (cost * part.mean(axis=0) for part in (distances, offsets / distances, 1 / distances))
+            loss, slope, curvature = cost * np.mean([distances, offsets / distances, 1 / distances], axis=1)
             return loss_terms(design, loss, slope, curvature)
 
         start = np.append(np.zeros(len(landmarks)), moments.mean[-1])

@@ -35,7 +35,7 @@ def predict(model: Transformer, examples: DataFrame) -> DataFrame:
 
 def fit_all(lineup: Lineup, train: DataFrame) -> dict[str, Transformer]:
     """Fit every model side by side."""
-    return dict(zip(lineup, map_concurrently(train.sparkSession, lambda name: lineup[name].copy().fit(train), lineup)))
+    return map_concurrently(train.sparkSession, lambda name: lineup[name].copy().fit(train), lineup)
 
 
 def predict_all(models: Mapping[str, Transformer], examples: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def predict_all(models: Mapping[str, Transformer], examples: DataFrame) -> DataF
     def predictions(name: str) -> DataFrame:
         return predict(models[name], examples).drop("features")
 
-    return materialize(stack(dict(zip(models, map_concurrently(examples.sparkSession, predictions, models))), "model"))
+    return materialize(stack(map_concurrently(examples.sparkSession, predictions, models), "model"))
 
 
 def cross_validate_classifiers(lineup: Lineup, train: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -73,10 +73,12 @@ def cross_validate(lineup: Lineup, train: DataFrame, folds: int, measure: Measur
         figures = measure(predict(model, train).withColumn("held_out", held_out), ["held_out"])
         return [(name, *row) for row in figures.select("held_out", *metrics).collect()]
 
-    spark = train.sparkSession
-    trials = map_concurrently(spark, trial, product(lineup, range(folds)))
+    spark, train_rows = train.sparkSession, train.count()
+    if train_rows < folds:
+        raise ValueError(f"{train_rows} training rows are too few for {folds} folds.")
+    trials = map_concurrently(spark, trial, product(lineup, range(folds))).values()
     schema = ", ".join(["model string", "held_out boolean", *(f"{metric} double" for metric in metrics)])
-    summaries = [F.lit(train.count()).cast("bigint").alias("train_rows")]
+    summaries = [F.lit(train_rows).cast("bigint").alias("train_rows")]
     for metric in metrics:
         on_fold = F.when(F.col("held_out"), F.col(metric))
         summaries += [F.avg(on_fold).alias(f"cv_{metric}_mean"), F.stddev_pop(on_fold).alias(f"cv_{metric}_std")]

@@ -87,7 +87,7 @@ def _basket_measures() -> list[Column]:
 
 
 def _dominant_values() -> list[Column]:
-    return [dominant_value("seller_id").alias("primary_seller_id"), dominant_value("category").alias("primary_category")]
+    return [dominant_value(column).alias(f"primary_{column}") for column in ("seller_id", "category")]
 
 
 def _with_seller_address(orders: DataFrame, sellers: DataFrame) -> DataFrame:

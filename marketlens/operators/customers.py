@@ -22,7 +22,8 @@ def customer_activity(facts: DataFrame, *extra: Column) -> DataFrame:
     A row depends on that customer's orders alone, so it can be refreshed on its own. The state is
     the first one they gave. `extra` aggregates are computed in the same pass.
     """
-    first_state = F.min(F.when(F.col("customer_state").isNotNull(), F.struct(PURCHASED_AT, "order_id", "customer_state")))
+    state = F.col("customer_state")
+    first_state = F.min(F.when(state.isNotNull(), F.struct(PURCHASED_AT, "order_id", state)))
     return facts.groupBy(CUSTOMER).agg(
         F.max(PURCHASED_AT).alias("last_purchase"),
         F.count("*").alias("frequency"),
@@ -135,5 +136,6 @@ def segment_profile(customers: DataFrame) -> DataFrame:
         "avg_review": "avg_review_score",
     }
     return customers.groupBy("segment").agg(
-        F.count("*").alias("total_customers"), *(F.bround(F.avg(source), 3).alias(name) for name, source in means.items())
+        F.count("*").alias("total_customers"),
+        *(F.bround(F.avg(source), 3).alias(name) for name, source in means.items()),
     )

@@ -23,7 +23,8 @@ def histogram(rows: DataFrame, column: str, bins: int | Column, by: Sequence[str
     expression over the `by` columns. The result has those, `bin`, `lower_edge`, `upper_edge`,
     `row_count` and the group's `value_count`. The input is read twice.
     """
-    values = rows.select(F.struct(*by, F.lit(bins).alias("bins")).alias("group"), F.col(column).cast("double").alias("value"))
+    group = F.struct(*by, F.lit(bins).alias("bins")).alias("group")
+    values = rows.select(group, F.col(column).cast("double").alias("value"))
     values = values.where(F.col("value").isNotNull())
     bin_count, start, width = F.col("group.bins"), F.col("start"), F.col("width")
 

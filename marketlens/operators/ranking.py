@@ -72,7 +72,9 @@ def running_totals(
     )
 
     so_far = Window.partitionBy(*by, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    shifted = {f"running_{name}": F.col(f"running_{name}") + F.sum(value).over(so_far) for name, value in values.items()}
+    shifted = {
+        f"running_{name}": F.col(f"running_{name}") + F.sum(value).over(so_far) for name, value in values.items()
+    }
     return sliced.join(broadcast_if_small(offsets), [*by, _SLICE]).withColumns(shifted).drop(_SLICE)
 
 

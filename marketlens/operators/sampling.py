@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.defaults import FOLDS, SEED, TEST_SHARE
 from marketlens.operators.ranking import number_rows
+from marketlens.runtime import shuffle_partitions
 
 
 def lottery_draw(key: str, seed: int = SEED) -> Column:
@@ -34,10 +35,13 @@ def uniform_sample(rows: DataFrame, key: str, size: int, seed: int = SEED) -> Da
     return lowest_draws(rows, lottery_draw(key, seed), key, size, rows.count())
 
 
-def assign_folds(rows: DataFrame, key: str, stratify: str | None = None, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+def assign_folds(
+    rows: DataFrame, key: str, stratify: str | None = None, folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
     """Add `fold`, from 0. Fold sizes differ by at most one, overall and within each class of `stratify`."""
     _check_folds(folds)
-    return _shuffled(rows, key, stratify, seed).withColumn("fold", (F.col("position") % folds).cast("int")).drop("position")
+    fold = (F.col("position") % folds).cast("int")
+    return _shuffled(rows, key, stratify, seed).withColumn("fold", fold).drop("position")
 
 
 def train_test_split(
@@ -81,6 +85,6 @@ def _shuffled(rows: DataFrame, key: str, stratify: str | None, seed: int) -> Dat
     draw = lottery_draw(key, seed)
     classes = [stratify] if stratify else []
     # Draws are uniform, so equal ranges of them cut a class into even slices, a few for each task.
-    slices_per_class = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices_per_class = 4 * shuffle_partitions(rows.sparkSession)
     slices = F.struct(*classes, F.floor(draw * slices_per_class).alias("range"))
     return number_rows(rows, [], [draw, key], slices).drop("group_size")

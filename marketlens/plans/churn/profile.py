@@ -43,7 +43,7 @@ def churn_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_preview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 20, customer: str | None = None
 ) -> DataFrame:
-    """The first `n` customers of the stored `churn_data`, or one `customer`. The table is built only if it is missing."""
+    """The first `n` customers of the stored `churn_data`, or one `customer`. It is built only if it is missing."""
     store = ResultStore(spark, output_dir)
     if not store.has("churn_data"):
         store.write("churn_data", customer_table(read_tables(spark, data_dir, TABLES)).rows, "parquet")

@@ -76,7 +76,9 @@ def encoded_deliveries(spark: SparkSession, data_dir: str) -> EncodedTable:
 def delivery_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual, promised and approval days of each delivery with a usable timeline."""
     completed = deliveries.completed_deliveries(read_table(spark, data_dir, "market_orders"))
-    return completed.select("order_id", "delivery_days", "promised_delivery_days", "approval_days", "delay_days", "is_late")
+    return completed.select(
+        "order_id", "delivery_days", "promised_delivery_days", "approval_days", "delay_days", "is_late"
+    )
 
 
 def postal_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,13 @@ def order_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, TABLES)
     sellers = baskets.primary_choices(_categorised_items(tables), tables["sellers"])
     return deliveries.order_routes(tables["market_orders"], tables["customers"], sellers, centroids_of(tables)).select(
-        "order_id", "customer_lat", "customer_lng", "seller_lat", "seller_lng", "distance_km", "seller_customer_same_state"
+        "order_id",
+        "customer_lat",
+        "customer_lng",
+        "seller_lat",
+        "seller_lng",
+        "distance_km",
+        "seller_customer_same_state",
     )
 
 

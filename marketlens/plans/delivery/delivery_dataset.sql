@@ -55,7 +55,8 @@ SELECT
     raw.total_volume_cm3,
     if(fill.order_density_g_cm3 IS NULL, NULL, coalesce(raw.order_density_g_cm3, fill.order_density_g_cm3))
         AS order_density_g_cm3,
-    if(fill.customer_zip_code_prefix IS NULL, NULL, coalesce(raw.customer_zip_code_prefix, fill.customer_zip_code_prefix))
+    if(fill.customer_zip_code_prefix IS NULL, NULL,
+        coalesce(raw.customer_zip_code_prefix, fill.customer_zip_code_prefix))
         AS customer_zip_code_prefix,
     if(fill.customer_city IS NULL, NULL, coalesce(raw.customer_city, fill.customer_city)) AS customer_city,
     if(fill.customer_state IS NULL, NULL, coalesce(raw.customer_state, fill.customer_state)) AS customer_state,

@@ -44,8 +44,9 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return small_frame(
         spark,
-        [row for rows in map_concurrently(spark, profile, tables) for row in rows],
-        "table_name string, column_name string, null_share double, dropped boolean, fill_number double, fill_text string",
+        [row for rows in map_concurrently(spark, profile, tables).values() for row in rows],
+        "table_name string, column_name string, null_share double, "
+        "dropped boolean, fill_number double, fill_text string",
     )
 
 
@@ -65,7 +66,7 @@ def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_late": delivery_outcomes(tables),
     }
     shares = map_concurrently(spark, lambda subject: value_shares(subjects[subject], subject), subjects)
-    return stack(dict(zip(subjects, shares)), "subject")
+    return stack(shares, "subject")
 
 
 def top_states_and_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +102,8 @@ def workload_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         product_table(tables).rows.agg(rows.alias("products"), F.count_distinct("category").alias("categories")),
         units_of(tables).agg(rows.alias("purchased_units"), F.count_distinct(CUSTOMER).alias("customers_analysed")),
         delivery_outcomes(tables).agg(
-            rows.alias("deliveries"), F.avg("delivery_days").alias("avg_delivery_days"), F.avg("is_late").alias("late_rate")
+            rows.alias("deliveries"),
+            F.avg("delivery_days").alias("avg_delivery_days"),
+            F.avg("is_late").alias("late_rate"),
         ),
     )

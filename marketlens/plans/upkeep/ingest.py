@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.profiling import column_shapes
 from marketlens.operators.reshape import stack
-from marketlens.sources.marketplace import read_tables
+from marketlens.runtime import map_concurrently
+from marketlens.sources.marketplace import read_table
 from marketlens.sources.results import ResultStore
 from marketlens.sources.schemas import SOURCE_TABLES
 
 
-def ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the nine `<table>.csv` files or folders as Parquet, and report the shape of every stored column.
+def ingest_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_names: Mapping[str, str] | Iterable[tuple[str, str]] = (),
+) -> DataFrame:
+    """Store the nine source CSV files or folders as Parquet, and report the shape of every stored column.
 
-    A missing required column fails the job before anything is written, and a malformed value fails
-    its table. Afterwards, `output_dir` can serve as the data folder of any other job.
+    A table's file is `<table>.csv` unless `file_names` says otherwise. A missing required column
+    fails the job before anything is written, and a malformed value fails its table. Afterwards,
+    `output_dir` can serve as the data folder of the other jobs.
     """
+    renamed = dict(file_names)
+    if unknown := renamed.keys() - set(SOURCE_TABLES):
+        raise ValueError(f"Not source tables: {', '.join(sorted(unknown))}")
+    tables = map_concurrently(spark, lambda name: read_table(spark, data_dir, name, renamed.get(name)), SOURCE_TABLES)
     store = ResultStore(spark, output_dir)
-    store.write_all(read_tables(spark, data_dir, SOURCE_TABLES), "parquet")
+    store.write_all(tables, "parquet")
     return stack({name: column_shapes(rows) for name, rows in store.read_all(SOURCE_TABLES).items()}, "table_name")

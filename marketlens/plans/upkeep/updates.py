@@ -106,7 +106,9 @@ def order_update_validation(
     return checked.select("update_id", "order_id", "order_status", *ORDER_TIMES, "bad_column", "is_valid")
 
 
-def order_update_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def order_update_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Upsert the change feed into the stored order table, in `batches`, and return that table."""
     tables = read_tables(spark, data_dir, ["market_orders", "order_updates"])
     book = OrderBook(ResultStore(spark, output_dir))

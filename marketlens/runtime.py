@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -24,6 +24,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
 MAX_CONCURRENT_ACTIONS = 12
 
+Key = TypeVar("Key")
+Result = TypeVar("Result")
+
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _folder_lock = threading.Lock()
 
@@ -79,6 +82,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return with_size(stored, stored.count())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply. Adaptive execution would merge partitions that are small so far."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows of statistics or model parameters, built without running a job."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -100,6 +112,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         pool.shutdown(cancel_futures=True)
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Any], Any], items: Iterable[Any]) -> list[Any]:
-    """Apply one Spark action to each item, side by side."""
-    return concurrently(spark, *(partial(action, item) for item in items))
+def map_concurrently(spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
+    """The result of one Spark action for each key, run side by side."""
+    actions = {key: partial(action, key) for key in keys}
+    return dict(zip(actions, concurrently(spark, *actions.values())))

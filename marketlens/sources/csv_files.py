@@ -27,17 +27,22 @@ def read_csv(
 ) -> DataFrame:
     """Read a file or folder, matching `types` to columns by header name rather than by position.
 
-    Declared columns come first, in the order of `types`; any others follow as text. Empty fields
-    and NaN become null, and a value that does not fit its type fails the job that reads it.
-    Without `types`, Spark infers them, at the cost of one more scan.
+    Declared columns come first, in the order of `types`. Any others follow as numbers if all their
+    values are, and otherwise as text; finding that out takes one more scan. Empty fields and NaN
+    become null, and a value that does not fit its type fails the job that reads it.
     """
     reader = spark.read.options(**_DIALECT, multiLine=not _splittable(spark, path, max_unsplit_bytes))
-    raw = reader.csv(path, inferSchema=types is None, enforceSchema=False, mode="FAILFAST")
-    rows = raw.toDF(*(name.removeprefix(_BYTE_ORDER_MARK) for name in raw.columns))
-    if types is None:
-        return rows
-    declared = [_typed(name, kind, path) for name, kind in types.items() if name in rows.columns]
-    return rows.select(*declared, *(f"`{name}`" for name in rows.columns if name not in types))
+
+    def scan(infer_types: bool) -> DataFrame:
+        raw = reader.csv(path, inferSchema=infer_types, enforceSchema=False, mode="FAILFAST")
+        return raw.toDF(*(name.removeprefix(_BYTE_ORDER_MARK) for name in raw.columns))
+
+    texts = scan(infer_types=False)
+    kinds = {name: kind for name, kind in (types or {}).items() if name in texts.columns}
+    if len(kinds) < len(texts.columns):
+        for name, kind in scan(infer_types=True).dtypes:
+            kinds.setdefault(name, kind if kind in ("int", "bigint", "double") else "string")
+    return texts.select(*(_typed(name, kind, path) for name, kind in kinds.items()))
 
 
 def _splittable(spark: SparkSession, path: str, max_unsplit_bytes: int) -> bool:

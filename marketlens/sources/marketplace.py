@@ -17,26 +17,31 @@ from marketlens.sources.schemas import SCHEMAS, SOURCE_TABLES, require_columns,
 Tables = Mapping[str, DataFrame]
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, table: str, file_name: str | None = None) -> DataFrame:
     """Read one table, check its required columns and turn NaN into null.
 
-    The folder may hold it as `<table>.parquet`, as `<table>.csv`, or as ingestion wrote it.
+    The folder may hold it as `<table>.parquet`, as `<table>.csv`, or as ingestion wrote it. A file
+    or folder that goes by another name, with either ending, is given as `file_name`.
     """
-    parquet, csv = f"{data_dir}/{table}.parquet", f"{data_dir}/{table}.csv"
-    if Location(spark, parquet).exists():
-        rows = spark.read.parquet(parquet)
-    elif Location(spark, csv).exists():
-        rows = read_csv(spark, csv, SCHEMAS[table])
+    folder = Location(spark, data_dir)
+    usual_names = (name for name in (f"{table}.parquet", f"{table}.csv") if (folder / name).exists())
+    found = file_name or next(usual_names, None)
+    if found is None:
+        ingested = ResultStore(spark, data_dir)
+        if not ingested.has(table):
+            raise FileNotFoundError(f"{folder.path} holds no table {table}")
+        rows = ingested.read(table)
+    elif found.endswith(".parquet"):
+        rows = spark.read.parquet(f"{folder.path}/{found}")
     else:
-        rows = ResultStore(spark, data_dir).read(table)
+        rows = read_csv(spark, f"{folder.path}/{found}", SCHEMAS[table])
     require_columns(table, rows.columns, required_columns(table))
     return without_nan(rows)
 
 
 def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
     """Read and check several tables, so that a job fails on bad input before it does any work."""
-    names = list(tables)
-    return dict(zip(names, map_concurrently(spark, lambda table: read_table(spark, data_dir, table), names)))
+    return map_concurrently(spark, lambda table: read_table(spark, data_dir, table), tables)
 
 
 def without_nan(rows: DataFrame) -> DataFrame:

@@ -58,8 +58,7 @@ class ResultStore:
 
     def read_all(self, required: Iterable[str], optional: Iterable[str] = ()) -> dict[str, DataFrame]:
         """Every required table, failing if one is missing, and those optional ones that exist."""
-        names = [*required, *filter(self.has, optional)]
-        return dict(zip(names, map_concurrently(self.spark, self.read, names)))
+        return map_concurrently(self.spark, self.read, [*required, *filter(self.has, optional)])
 
     def keyed_table(self, name: str, key: str) -> KeyedTable:
         """A table in this folder that is changed row by row rather than replaced."""

@@ -52,7 +52,8 @@ def test_partial_sums_merge_through_several_levels_and_empty_partitions(spark):
 
 def test_constants_have_no_correlation(spark):
     features = [[0.3, 1], [0.3, 2], [0.3, 3]]
-    assert rows_of(label_correlations(examples_of(spark, features, [3, 2, 1]), ["a", "b"])) == [(1, "b", pytest.approx(1))]
+    found = label_correlations(examples_of(spark, features, [3, 2, 1]), ["a", "b"])
+    assert rows_of(found) == [(1, "b", pytest.approx(1))]
     assert label_correlations(examples_of(spark, features, [1, 1, 1]), ["a", "b"]).isEmpty()
 
 

@@ -8,13 +8,18 @@ import pytest
 from marketlens.ml.experiment import Split
 from marketlens.ml.lineups import classifiers, regressors
 from marketlens.operators.preferences import enrich_history
-from marketlens.plans.churn.jobs import churn_prediction_job, churn_saved_model_scoring, churn_study_job, score_customers
+from marketlens.plans.churn.jobs import (
+    churn_prediction_job,
+    churn_saved_model_scoring,
+    churn_study_job,
+    score_customers,
+)
 from marketlens.plans.churn.models import churn_logistic_regression, churn_pca_comparison, churn_without_recency
 from marketlens.plans.delivery.jobs import delivery_estimation_job
 from marketlens.plans.delivery.risk import score_open_orders
 from marketlens.plans.recommendation.datasets import purchase_history
 from marketlens.plans.recommendation.jobs import product_recommendation_job
-from marketlens.plans.upkeep.refresh import CHURN, DELIVERY, RECOMMENDATION, WORKLOADS, refresh_job
+from marketlens.plans.upkeep.refresh import CHURN, DELIVERY, RECOMMENDATION, WORKLOADS, refresh_job, result_headlines
 from marketlens.sources.results import ResultStore
 from tests.exhaustive import score_every_candidate
 from tests.support import assert_same_rows, defined_rows, indexed, rows_of
@@ -56,6 +61,8 @@ def test_delivery_job_deploys_the_regressor_with_the_lowest_error(spark, medium_
     assert np.sqrt((residuals**2).mean()) == pytest.approx(figures["rmse"].min())
     assert len(risks) == defined_rows("delivery_dataset", medium_dir).num_rows
     assert list(risks["delay_risk"]) == list(risks["predicted_delivery_days"] > risks["promised_delivery_days"])
+    headlines = dict(rows_of(result_headlines(spark, str(tmp_path)), "figure", "value"))
+    assert (headlines["deliveries"], headlines["orders_at_risk"]) == (len(risks), risks["delay_risk"].sum())
     assert indexed(score_open_orders(spark, medium_dir, str(tmp_path)), "order_id").notna().all(axis=None)
 
 
@@ -64,9 +71,12 @@ def test_recommendation_job_offers_what_its_written_clusters_imply(spark, odd_di
     results = RECOMMENDATION.load(ResultStore(spark, tmp_path))
     assert set(results) == {*RECOMMENDATION.required, *RECOMMENDATION.optional}
     assert_same_rows(results["sample_recommendations"], offers)
+    headlines = dict(rows_of(result_headlines(spark, str(tmp_path)), "figure", "value"))
+    assert (headlines["best_k"], headlines["recommendations"]) == (results["product_cluster_summary"].count(), 50)
 
     catalogue = results["product_clusters"]
-    assert rows_of(results["product_pca_projection_3d"], "product_id", "cluster") == rows_of(catalogue, "product_id", "cluster")
+    projection = results["product_pca_projection_3d"]
+    assert rows_of(projection, "product_id", "cluster") == rows_of(catalogue, "product_id", "cluster")
     purchases = indexed(results["customer_preference_summary"], "customer_unique_id")["total_purchases"]
     biggest = purchases.nlargest(10).index
     units = purchase_history(spark, odd_dir).drop("category")
@@ -116,6 +126,6 @@ def test_refresh_runs_only_what_is_missing(spark, tmp_path):
 
     workloads = [with_instant_job(workload) for workload in WORKLOADS]
     report = refresh_job(spark, "unused", str(tmp_path), workloads).drop("table_name")
-    assert rows_of(report) == [("churn", False, 7)] * 3 + [("delivery", True, 2)] * 3 + [("recommendation", True, 2)] * 3
+    assert rows_of(report) == sorted([("churn", False, 7), ("delivery", True, 2), ("recommendation", True, 2)] * 3)
     assert refresh_job(spark, "unused", str(tmp_path), workloads).where("rebuilt").isEmpty()
     assert sorted(runs) == ["delivery", "recommendation"]

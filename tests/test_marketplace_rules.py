@@ -66,7 +66,8 @@ def test_sums_of_nothing_are_zero_and_the_first_given_state_counts(facts):
 
 
 def test_an_unpaid_order_votes_for_unknown_and_wins_the_tie(facts, table):
-    assert rows_of(customers.buying_habits(facts, table("order_items"), table("products")))[0] == (1, None, None, "unknown")
+    habits = customers.buying_habits(facts, table("order_items"), table("products"))
+    assert rows_of(habits)[0] == (1, None, None, "unknown")
 
 
 def test_an_order_without_a_delivery_time_is_kept_and_not_late(facts):
@@ -109,7 +110,8 @@ def test_the_dominant_seller_has_most_units_then_most_spend_then_the_smallest_id
 
 def test_meeting_the_promise_exactly_is_no_risk(spark):
     rows = [(1, 10.0, 10.0), (2, 10.5, 10.0), (3, 14.0, 10.0), (4, 10.5, 10.0)]
-    predictions = small_frame(spark, rows, "order_id int, predicted_delivery_days double, promised_delivery_days double")
+    schema = "order_id int, predicted_delivery_days double, promised_delivery_days double"
+    predictions = small_frame(spark, rows, schema)
     ranked = deliveries.riskiest_orders(deliveries.with_delay_risk(predictions))
     assert rows_of(ranked, "rank", "order_id") == [(1, 3), (2, 2), (3, 4)]
     assert deliveries.with_delay_risk(predictions, threshold_days=1).where("delay_risk = 1").count() == 1

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.plans.churn import datasets as churn
 from marketlens.plans.delivery import datasets as delivery

@@ -39,11 +39,16 @@ def test_columns_are_matched_by_name_after_a_byte_order_mark(spark, tmp_path, ma
     ]
 
 
-def test_types_can_be_inferred(spark, tmp_path):
-    assert rows_of(read_csv(spark, csv_file(tmp_path, "a,b\n1,x\n2.5,y\n"))) == [(1.0, "x"), (2.5, "y")]
+def test_undeclared_columns_of_a_renamed_file_pass_through_as_numbers_or_text(spark, tmp_path):
+    text = "rating,seller_id,seller_zip_code_prefix,seller_city,seller_state,since\n4.5,1,01,,,2020-01-01\n"
+    csv_file(tmp_path, text, "shops.csv")
+    rows = read_table(spark, str(tmp_path), "sellers", file_name="shops.csv")
+    assert rows_of(rows) == [("1", "01", None, None, 4.5, "2020-01-01")]
 
 
-@pytest.mark.parametrize(("column", "text"), [("at", "2024-03"), ("at", "2024-02-30"), ("units", "1.5"), ("price", "x")])
+@pytest.mark.parametrize(
+    ("column", "text"), [("at", "2024-03"), ("at", "2024-02-30"), ("units", "1.5"), ("price", "x")]
+)
 def test_a_malformed_value_fails_and_names_its_column(spark, tmp_path, column, text):
     with pytest.raises(SparkRuntimeException, match=f"column {column} .*: {text}"):
         read_csv(spark, csv_file(tmp_path, f"{column}\n{text}\n"), TYPES).collect()
@@ -76,7 +81,8 @@ def test_ingested_tables_equal_the_originals(spark, odd_dir, tmp_path):
 
 
 def test_the_export_leaves_out_sparse_columns_and_reads_back_whole(spark, sparse_dir, tmp_path):
-    assert_same_rows(delivery_export_job(spark, sparse_dir, str(tmp_path)), defined_rows("delivery_dataset", sparse_dir))
+    read_back = delivery_export_job(spark, sparse_dir, str(tmp_path))
+    assert_same_rows(read_back, defined_rows("delivery_dataset", sparse_dir))
     assert "distance_km" not in ResultStore(spark, tmp_path).read("delivery_data").columns
 
 
@@ -117,7 +123,14 @@ def test_keyed_table_follows_a_dictionary_through_folds_and_a_stop(spark, tmp_pa
         return small_frame(spark, entries.items(), "id int, note string")
 
     table, expected = KeyedTable(spark, str(tmp_path), "id", max_change_batches=2), {}
-    steps = [({1: "a", 2: "b"}, []), ({2: None, 3: "c"}, [1]), ({1: "d"}, [9]), ({}, [3]), ({3: "e"}, []), ({4: "f"}, [2])]
+    steps = [
+        ({1: "a", 2: "b"}, []),
+        ({2: None, 3: "c"}, [1]),
+        ({1: "d"}, [9]),
+        ({}, [3]),
+        ({3: "e"}, []),
+        ({4: "f"}, [2]),
+    ]
     for changed, deleted in steps:
         table.upsert(frame(changed), delete=frame(dict.fromkeys(deleted)))
         expected = {key: note for key, note in (expected | changed).items() if key not in deleted}

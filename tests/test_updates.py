@@ -26,7 +26,8 @@ def test_batch_order_and_replays_do_not_change_the_merged_orders(spark, odd_dir,
     verdicts = defined_rows("order_update_validation", odd_dir).to_pylist()
     invalid = [verdict["update_id"] for verdict in verdicts if not verdict["is_valid"]]
     assert invalid
-    assert_same_rows(book.quarantine.read().drop("bad_column"), updates.where(F.col("update_id").isin(invalid)).distinct())
+    with_original_text = updates.where(F.col("update_id").isin(invalid)).distinct()
+    assert_same_rows(book.quarantine.read().drop("bad_column"), with_original_text)
 
 
 def test_strict_validation_fails_on_malformed_text(spark, odd_dir):
