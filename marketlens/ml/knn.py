@@ -19,7 +19,7 @@ class NeighbourVote(NeighbourIndex):
     k: int = 5
 
     def _fit(self, dataset: DataFrame) -> NeighbourVoteModel:
-        return NeighbourVoteModel(**self._index(dataset))
+        return self._build(NeighbourVoteModel, dataset)
 
 
 class NeighbourVoteModel(NeighbourIndexModel):
@@ -38,7 +38,7 @@ class NeighbourMean(NeighbourIndex):
     k: int = 7
 
     def _fit(self, dataset: DataFrame) -> NeighbourMeanModel:
-        return NeighbourMeanModel(**self._index(dataset))
+        return self._build(NeighbourMeanModel, dataset)
 
 
 class NeighbourMeanModel(NeighbourIndexModel):

@@ -24,12 +24,15 @@ Lineup = Mapping[str, Estimator]
 _BOOSTING = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1}
 
 
-def classifiers(seed: int = SEED) -> dict[str, Estimator]:
+def classifiers(seed: int = SEED, forest_depth: int = 10) -> dict[str, Estimator]:
+    """The seven churn classifiers."""
     return {
         "LogisticRegression": PenalisedLogistic(),
         "DecisionTree": _on_single_precision(DecisionTreeClassifier(maxDepth=30, maxBins=256, seed=seed)),
         "RandomForest": _on_single_precision(
-            RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=10, maxBins=64, seed=seed)
+            RandomForestClassifier(
+                numTrees=100, featureSubsetStrategy="sqrt", maxDepth=forest_depth, maxBins=64, seed=seed
+            )
         ),
         "GradientBoosting": _on_single_precision(GBTClassifier(**_BOOSTING, maxBins=128, seed=seed)),
         "SVM": CalibratedLinearSVM(seed=seed),
@@ -38,12 +41,13 @@ def classifiers(seed: int = SEED) -> dict[str, Estimator]:
     }
 
 
-def regressors(seed: int = SEED) -> dict[str, Estimator]:
+def regressors(seed: int = SEED, forest_depth: int = 6) -> dict[str, Estimator]:
+    """The five delivery regressors. Each further level of the forest doubles the histograms that it shuffles."""
     return {
         "LinearRegression": LeastSquares(),
         "RandomForestRegressor": _on_single_precision(
             RandomForestRegressor(
-                numTrees=200, featureSubsetStrategy="all", maxDepth=6, minInstancesPerNode=5, seed=seed
+                numTrees=200, featureSubsetStrategy="all", maxDepth=forest_depth, minInstancesPerNode=5, seed=seed
             )
         ),
         "GradientBoostingRegressor": _on_single_precision(GBTRegressor(**_BOOSTING, seed=seed)),

@@ -1,9 +1,12 @@
 """Nearest-neighbour joins between two tables of feature vectors.
 
 Candidates are divided into cells around pivots (after Lu, Shen, Chen and Ooi, 2012). A query first
-looks into its own cell, which tells it how far away its k-th neighbour can be at most. It then
-visits only the cells that reach within that distance. A crowded cell is cut into blocks, and so is
-a crowd of queries, so a task always compares one block of each.
+looks into its own cell, which gives it a horizon: a distance within which it is sure to find enough
+neighbours. It is then compared only with the cells that come within that horizon.
+
+For shipping, the cells are lined up and cut into blocks of equal size, so small cells share a block
+and a crowded one spans several. The queries that visit a block are cut into parties of that size
+too, and a task always compares one party with one block.
 """
 
 from __future__ import annotations
@@ -16,26 +19,30 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, MapType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from marketlens.defaults import SEED
 from marketlens.functions.numbers import TOLERANCE, at_decimals
-from marketlens.ml.batches import RowSums, as_matrix, squared_distances, squared_lengths, vectors
+from marketlens.ml.batches import CHUNK_ROWS, RowSums, as_matrix, vectors
+from marketlens.ml.cells import Cells, keep_nearest, nearest_pairs
 from marketlens.ml.examples import sample_features
-from marketlens.ml.kmeans import KMeansModel, refine
+from marketlens.ml.kmeans import placement, refine
 from marketlens.ml.stages import FittedStage, Learner
 from marketlens.operators.ranking import top_per_group
 from marketlens.operators.sampling import uniform_sample
 from marketlens.runtime import materialize
 
 CELL_ROWS = 1_024
-BLOCK_ROWS = 4_096
-# Pivots travel with every task, so their number is limited. Beyond it cells grow, and get more blocks.
+# Pivots travel with every task, so their number is limited. Beyond it, cells grow.
 MAX_CELLS = 4_096
+# Larger blocks mean fewer copies of each query. Small tables still get a few blocks, to be searched in parallel.
+MAX_BLOCK_ROWS = 32_768
+MIN_BLOCKS = 8
 CALIBRATION_QUERIES = 1_000
 
 _PIVOT_ITERATIONS = 2
-_CHUNK_ROWS = 128
+
+Comparison = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 @dataclass(eq=False)
@@ -44,13 +51,13 @@ class NeighbourIndex(Learner):
 
     k: int
     cell_rows: int = CELL_ROWS
-    block_rows: int = BLOCK_ROWS
+    max_block_rows: int = MAX_BLOCK_ROWS
     seed: int = SEED
 
     def _fit(self, dataset: DataFrame) -> NeighbourIndexModel:
-        return NeighbourIndexModel(**self._index(dataset))
+        return self._build(NeighbourIndexModel, dataset)
 
-    def _index(self, dataset: DataFrame) -> dict:
+    def _build(self, model: type[NeighbourIndexModel], dataset: DataFrame) -> NeighbourIndexModel:
         examples = dataset.select("id", "features", "label")
         cells = min(MAX_CELLS, math.ceil(examples.count() / self.cell_rows))
         pivots = refine(RowSums(examples), [sample_features(examples, cells, self.seed)], _PIVOT_ITERATIONS)[0].means
@@ -59,15 +66,9 @@ class NeighbourIndex(Learner):
         # anyone's neighbours, or k + 1 if the query is one of them and is to be left out.
         contenders = top_per_group(examples, ["features"], ["id"], self.k + 1).drop("rank")
         candidates = materialize(_in_cells(contenders, pivots))
-        sizes, radii = _per_cell(candidates, len(pivots), F.count("*"), F.max("distance"))
-        return {
-            "k": self.k,
-            "block_rows": self.block_rows,
-            "candidates": candidates.drop("distance"),
-            "pivots": pivots,
-            "sizes": sizes,
-            "radii": radii,
-        }
+        sizes, radii = _totals_by(candidates, "cell", len(pivots), F.count("*"), F.max("distance"))
+        block_rows = min(self.max_block_rows, max(self.cell_rows, math.ceil(sizes.sum() / MIN_BLOCKS)))
+        return model(self.k, block_rows, candidates.drop("distance"), pivots, sizes.astype(int), radii)
 
 
 @dataclass(eq=False)
@@ -85,29 +86,20 @@ class NeighbourIndexModel(FittedStage):
         """Each query `id` with its k nearest candidates: `rank`, `neighbour_id`, `distance`, `neighbour_label`.
 
         Distances are Euclidean and compared at nine decimals; ties go to the smaller id. The search
-        is exact at a `reach` of 1. A smaller reach also skips cells whose edge is further off than
-        that share of the search distance: far cheaper, but it may miss some true neighbours. Each
-        row's own `reach` is the smallest at which it would have been found.
+        is exact at a `reach` of 1. A smaller reach also skips cells that begin further off than
+        that share of the horizon: far cheaper, but it may miss some true neighbours. Each row's own
+        `reach` is the smallest at which it would have been found.
         """
-        wanted = self.k + exclude_self
-        pivots, radii = self.pivots, np.where(self.sizes > 0, self.radii, -np.inf)
-        housed = materialize(_in_cells(queries.select("id", "features"), pivots).drop("distance"))
-
-        def plan_visits(block: pa.Table, candidates: pa.Table) -> pa.Table:
-            return _plan_visits(block, candidates, wanted, pivots, radii, reach)
+        search = _Search(Cells(self.pivots, self.radii), self.sizes, self.block_rows, self.k + exclude_self, reach)
+        housed = materialize(_in_cells(queries.select("id", "features"), self.pivots).drop("distance"))
 
-        def find(block: pa.Table, candidates: pa.Table) -> pa.Table:
-            return _find(block, candidates, wanted)
+        planned = StructType([*housed.schema]).add("horizon", "double").add("blocks", ArrayType(LongType()))
+        plans = materialize(self._meet(housed.withColumn("block", self._home_block()), search.plan, planned))
 
-        planned = StructType([housed.schema["id"], housed.schema["features"]])
-        planned.add("horizon", "double").add("visits", MapType(IntegerType(), DoubleType()))
-        found = StructType([housed.schema["id"]]).add("neighbour_id", self.candidates.schema["id"].dataType)
-        found.add("distance", "double").add("neighbour_label", self.candidates.schema["label"].dataType)
-        found.add("reach", "double")
-
-        plans = materialize(self._meet(housed, plan_visits, planned, whole_cell=False))
-        visits = plans.select("id", "features", "horizon", F.explode("visits").alias("cell", "reach"))
-        pairs = self._meet(visits, find, found, whole_cell=True)
+        candidate = self.candidates.schema
+        found = StructType([housed.schema["id"]]).add("neighbour_id", candidate["id"].dataType)
+        found.add("distance", "double").add("neighbour_label", candidate["label"].dataType).add("reach", "double")
+        pairs = self._meet(plans.withColumn("block", F.explode("blocks")).drop("blocks"), search.find, found)
         if exclude_self:
             pairs = pairs.where(F.col("id") != F.col("neighbour_id"))
         return top_per_group(pairs, ["id"], [at_decimals(F.col("distance")), "neighbour_id"], self.k)
@@ -120,111 +112,95 @@ class NeighbourIndexModel(FittedStage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.search(dataset)
 
-    def _meet(
-        self,
-        queries: DataFrame,
-        compare: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: StructType,
-        whole_cell: bool,
-    ) -> DataFrame:
-        """Compare each query with every block of its `cell`, or with just one of them."""
-        (visitors,) = _per_cell(queries, len(self.pivots), F.count("*"))
-        query_blocks, candidate_blocks = self._blocks(visitors), self._blocks(self.sizes)
-        met = _every_block(candidate_blocks) if whole_cell else _own_block(candidate_blocks)
-        left = queries.withColumn("query_block", _own_block(query_blocks)).withColumn("candidate_block", met)
-        right = self.candidates.withColumn("candidate_block", _own_block(candidate_blocks))
-        right = right.withColumn("query_block", _every_block(query_blocks))
-        keys = ("cell", "query_block", "candidate_block")
-        return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, schema)
-
-    def _blocks(self, rows_per_cell: np.ndarray) -> Column:
-        """How many blocks the row's cell is cut into."""
-        return F.lit(np.maximum(1, np.ceil(rows_per_cell / self.block_rows)).astype(np.int32))[F.col("cell")]
+    def _home_block(self) -> Column:
+        """The block of a row, which takes a pseudo-random place in its cell's stretch of the line."""
+        start, size = (F.lit(values)[F.col("cell")] for values in (np.cumsum(self.sizes) - self.sizes, self.sizes))
+        return F.floor((start + F.pmod(F.xxhash64("id"), F.greatest(size, F.lit(1)))) / self.block_rows)
+
+    def _meet(self, visitors: DataFrame, compare: Comparison, schema: StructType) -> DataFrame:
+        """Compare each party of a `block`'s visitors with a copy of that block."""
+        (crowds,) = _totals_by(visitors, "block", self.sizes.sum() // self.block_rows + 1, F.count("*"))
+        parties = F.lit(np.ceil(crowds / self.block_rows).astype(np.int32))[F.col("block")]
+        visited = self.candidates.withColumn("block", self._home_block()).where(parties > 0)
+        copies = visited.withColumn("party", F.explode(F.sequence(F.lit(0), parties - 1)))
+        grouped = visitors.withColumn("party", F.pmod(F.hash("id"), parties)).groupBy("block", "party")
+        return grouped.cogroup(copies.groupBy("block", "party")).applyInArrow(
+            lambda party, block: compare(party, block) if party.num_rows else pa.table({}), schema
+        )
 
 
 def _in_cells(examples: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Add the nearest pivot as `cell`, and the `distance` to it."""
-    placed = KMeansModel(pivots, pivots, inertia=math.nan).transform(examples)
-    return placed.withColumnRenamed("cluster", "cell").withColumn("features", vectors())
-
-
-def _per_cell(rows: DataFrame, cells: int, *aggregates: Column) -> np.ndarray:
-    """One array per aggregate, with 0 for cells without rows."""
-    figures = np.zeros((len(aggregates), cells))
-    for cell, *values in rows.groupBy("cell").agg(*aggregates).collect():
-        figures[:, cell] = values
-    return figures
-
-
-def _own_block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("id"), blocks).cast("int")
-
-
-def _every_block(blocks: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), blocks - 1))
-
-
-def _plan_visits(
-    queries: pa.Table, candidates: pa.Table, wanted: int, pivots: np.ndarray, radii: np.ndarray, reach: float
-) -> pa.Table:
-    """Give each query of one cell a `horizon` that has enough candidates within it, and the cells it `visits`."""
-    if not queries.num_rows:
-        return pa.table({})
-    points, home = as_matrix(queries["features"]), queries["cell"][0].as_py()
-    horizons = np.full(len(points), np.inf)
-    if candidates.num_rows >= wanted:
-        _, _, distances = _nearest_pairs(points, as_matrix(candidates["features"]), wanted, horizons)
-        horizons = distances.reshape(-1, wanted).max(axis=1) + 2 * TOLERANCE
-
-    # A cell lies within its radius of its pivot, and beyond the plane halfway between that and the home pivot.
-    to_pivots = squared_distances(points, pivots)
-    separations = np.sqrt(squared_lengths(pivots - pivots[home]))
-    noise = _noise(points)[:, None] + _noise(pivots)
-    beyond_plane = (to_pivots - to_pivots[:, [home]] - noise) / np.maximum(2 * separations, TOLERANCE)
-    beyond_radius = np.sqrt(np.maximum(to_pivots - noise, 0)) - radii
-    reaches = np.maximum(beyond_plane, 0) / horizons[:, None]
-    rows, cells = np.nonzero((reaches <= reach) & (beyond_radius < horizons[:, None]))
-    offsets = np.searchsorted(rows, np.arange(len(points) + 1)).astype(np.int32)
-    visits = pa.MapArray.from_arrays(offsets, cells.astype(np.int32), reaches[rows, cells])
-    return pa.table({"id": queries["id"], "features": queries["features"], "horizon": horizons, "visits": visits})
-
-
-def _find(queries: pa.Table, candidates: pa.Table, wanted: int) -> pa.Table:
-    """Each query's nearest few within one block and within its horizon."""
-    if not queries.num_rows or not candidates.num_rows:
-        return pa.table({})
-    candidates = candidates.sort_by("id")
-    points, others = as_matrix(queries["features"]), as_matrix(candidates["features"])
-    rows, columns, distances = _nearest_pairs(points, others, wanted, queries["horizon"].to_numpy())
-    return pa.table(
-        {
-            "id": queries["id"].take(rows),
-            "neighbour_id": candidates["id"].take(columns),
-            "distance": distances,
-            "neighbour_label": candidates["label"].take(columns),
-            "reach": queries["reach"].take(rows),
-        }
-    )
-
-
-def _nearest_pairs(points: np.ndarray, others: np.ndarray, wanted: int, horizons: np.ndarray) -> list[np.ndarray]:
-    """The indices and exact distances of each point's nearest others, ordered by point; ties go to the earlier other.
-
-    A matrix product shortlists the pairs that can qualify, and only those are measured exactly.
-    """
-    last, pairs = min(wanted, len(others)) - 1, []
-    for start in range(0, len(points), _CHUNK_ROWS):
-        chunk = slice(start, start + _CHUNK_ROWS)
-        squares = squared_distances(points[chunk], others)
-        limits = np.minimum(np.sqrt(np.partition(squares, last, axis=1)[:, last]), horizons[chunk]) + 2 * TOLERANCE
-        rows, columns = np.nonzero(squares <= (limits**2 * (1 + 1e-12) + _noise(points[chunk]))[:, None])
-        distances = np.sqrt(squared_lengths(points[start + rows] - others[columns]))
-        order = np.lexsort((np.rint(distances * 1e9), rows))
-        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted]
-        pairs.append((start + rows[kept], columns[kept], distances[kept]))
-    return [np.concatenate(part) for part in zip(*pairs)]
-
-
-def _noise(points: np.ndarray) -> np.ndarray:
-    """A generous bound on the floating-point error that each point adds to `squared_distances`."""
-    return 1e-13 * (1 + squared_lengths(points))
+    cell, distance = placement(pivots, pivots)
+    return examples.withColumns({"cell": cell, "distance": distance, "features": vectors()})
+
+
+def _totals_by(rows: DataFrame, index: str, length: int, *aggregates: Column) -> np.ndarray:
+    """One array per aggregate, with 0 where no row has that index."""
+    totals = np.zeros((len(aggregates), length))
+    for position, *values in rows.groupBy(index).agg(*aggregates).collect():
+        totals[:, position] = values
+    return totals
+
+
+@dataclass(frozen=True)
+class _Search:
+    """What a task does with one party of queries and one block of candidates."""
+
+    cells: Cells
+    sizes: np.ndarray
+    block_rows: int
+    wanted: int
+    reach: float
+
+    def plan(self, party: pa.Table, block: pa.Table) -> pa.Table:
+        """Give each query its `horizon`, and the `blocks` that it has to visit."""
+        points, homes = as_matrix(party["features"]), party["cell"].to_numpy()
+        horizons = self._horizons(points, homes, block)
+        # One entry for each piece of a cell, with the block that holds it.
+        ends = np.cumsum(self.sizes)
+        pieces = np.union1d(ends[ends < ends[-1]], np.arange(0, ends[-1], self.block_rows))
+        cells, blocks = np.searchsorted(ends, pieces, side="right"), pieces // self.block_rows
+        visits = [
+            np.unique(blocks[reaches <= self.reach])
+            for chunk in np.array_split(np.arange(len(points)), math.ceil(len(points) / CHUNK_ROWS))
+            for reaches in self.cells.reaches(points[chunk], homes[chunk], horizons[chunk], cells)
+        ]
+        plans = party.select(["id", "features", "cell"]).append_column("horizon", pa.array(horizons))
+        return plans.append_column("blocks", pa.array(visits, pa.list_(pa.int64())))
+
+    def find(self, party: pa.Table, block: pa.Table) -> pa.Table:
+        """Each query's nearest few among those cells of the block that are within its reach."""
+        if not block.num_rows:
+            return pa.table({})
+        block = block.sort_by("id")
+        points, others = as_matrix(party["features"]), as_matrix(block["features"])
+        horizons, cells = party["horizon"].to_numpy(), block["cell"].to_numpy()
+        present, pairs = np.unique(cells), []
+        for cell, reaches in zip(present, self.cells.reaches(points, party["cell"].to_numpy(), horizons, present).T):
+            guests, members = np.flatnonzero(reaches <= self.reach), np.flatnonzero(cells == cell)
+            if len(guests):
+                rows, columns, distances = nearest_pairs(points[guests], others[members], self.wanted, horizons[guests])
+                pairs.append((guests[rows], members[columns], distances, reaches[guests[rows]]))
+        if not pairs:
+            return pa.table({})
+        rows, columns, distances, reaches = keep_nearest(self.wanted, *map(np.concatenate, zip(*pairs)))
+        return pa.table(
+            {
+                "id": party["id"].take(rows),
+                "neighbour_id": block["id"].take(columns),
+                "distance": distances,
+                "neighbour_label": block["label"].take(columns),
+                "reach": reaches,
+            }
+        )
+
+    def _horizons(self, points: np.ndarray, homes: np.ndarray, block: pa.Table) -> np.ndarray:
+        """How far each query must look within its home cell. Where that is too small, the horizon is infinite."""
+        horizons, cells = np.full(len(points), np.inf), block["cell"].to_numpy()
+        for home in np.unique(homes):
+            residents, members = homes == home, block["features"].filter(cells == home)
+            if len(members) >= self.wanted:
+                *_, distances = nearest_pairs(points[residents], as_matrix(members), self.wanted, horizons[residents])
+                horizons[residents] = distances.reshape(-1, self.wanted).max(axis=1) + 2 * TOLERANCE
+        return horizons

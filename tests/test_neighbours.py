@@ -74,3 +74,11 @@ def test_approximate_neighbours_are_complete_and_mostly_the_true_ones(spark, med
     assert (found["order_id"] != found["neighbour_order_id"]).all()
     seventh = [nearest(point, points, 7, without=index)[1][-1] for index, point in enumerate(points)]
     assert (found["distance"] <= np.repeat(seventh, 7) + 1e-6).mean() >= 0.9
+
+
+def test_blocks_so_small_that_some_are_empty(spark):
+    points = awkward_points()[:40]
+    index = NeighbourIndex(3, cell_rows=5, max_block_rows=1).fit(examples_of(spark, points[:25]))
+    found = index.search(examples_of(spark, points[25:]))
+    expected = [neighbour for point in points[25:] for neighbour in nearest(point, points[:25], 3)[0]]
+    assert [neighbour for *_, neighbour in rows_of(found, "id", "rank", "neighbour_id")] == expected
