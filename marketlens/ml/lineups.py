@@ -22,18 +22,19 @@ from marketlens.ml.svr import KernelSVR
 Lineup = Mapping[str, Estimator]
 
 _BOOSTING = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1}
+# Several forests are grown at once, and at Spark's default their histograms could fill a small executor.
+_FOREST = {"maxMemoryInMB": 24}
 
 
 def classifiers(seed: int = SEED, forest_depth: int = 10) -> dict[str, Estimator]:
     """The seven churn classifiers."""
+    forest = RandomForestClassifier(
+        **_FOREST, numTrees=100, featureSubsetStrategy="sqrt", maxDepth=forest_depth, maxBins=64, seed=seed
+    )
     return {
         "LogisticRegression": PenalisedLogistic(),
         "DecisionTree": _on_single_precision(DecisionTreeClassifier(maxDepth=30, maxBins=256, seed=seed)),
-        "RandomForest": _on_single_precision(
-            RandomForestClassifier(
-                numTrees=100, featureSubsetStrategy="sqrt", maxDepth=forest_depth, maxBins=64, seed=seed
-            )
-        ),
+        "RandomForest": _on_single_precision(forest),
         "GradientBoosting": _on_single_precision(GBTClassifier(**_BOOSTING, maxBins=128, seed=seed)),
         "SVM": CalibratedLinearSVM(seed=seed),
         "KNN": NeighbourVote(seed=seed),
@@ -43,13 +44,12 @@ def classifiers(seed: int = SEED, forest_depth: int = 10) -> dict[str, Estimator
 
 def regressors(seed: int = SEED, forest_depth: int = 6) -> dict[str, Estimator]:
     """The five delivery regressors. Each further level of the forest doubles the histograms that it shuffles."""
+    forest = RandomForestRegressor(
+        **_FOREST, numTrees=200, featureSubsetStrategy="all", maxDepth=forest_depth, minInstancesPerNode=5, seed=seed
+    )
     return {
         "LinearRegression": LeastSquares(),
-        "RandomForestRegressor": _on_single_precision(
-            RandomForestRegressor(
-                numTrees=200, featureSubsetStrategy="all", maxDepth=forest_depth, minInstancesPerNode=5, seed=seed
-            )
-        ),
+        "RandomForestRegressor": _on_single_precision(forest),
         "GradientBoostingRegressor": _on_single_precision(GBTRegressor(**_BOOSTING, seed=seed)),
         "SVR": KernelSVR(seed=seed),
         "KNNRegressor": NeighbourMean(seed=seed),

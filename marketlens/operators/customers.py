@@ -47,7 +47,7 @@ def latest(rows: DataFrame, column: str) -> Column:
 
 
 def recency_days(as_of: Column) -> Column:
-    """Whole days from `last_purchase` to `as_of`."""
+    """Whole days from `last_purchase` to `as_of`. It is never null, so cleaning leaves it a whole number."""
     return or_zero(whole_days(F.col("last_purchase"), as_of))
 
 

@@ -74,7 +74,9 @@ def order_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
     'inserted' for an order that only updates have ever mentioned, and 'updated' otherwise.
     """
     newest = top_per_group(valid_updates(updates), ["order_id"], [F.desc("updated_at"), F.desc("update_id")], 1)
-    applied = current.select(
+    # Narrowing the orders first spares them a shuffle whenever the batch's keys are few enough to broadcast.
+    mentioned = current.join(updates.select("order_id").distinct(), "order_id", "left_semi")
+    applied = mentioned.select(
         "order_id", F.col("customer_id").alias("previous_customer_id"), "last_updated_at", "last_update_id", "outcome"
     )
     is_newer = F.struct("updated_at", "update_id") > F.struct("last_updated_at", "last_update_id")

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any, TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -45,7 +46,8 @@ def shared_folder(spark: SparkSession) -> str:
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
             folder = tempfile.mkdtemp(prefix="marketlens-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        if context.getCheckpointDir() is None:
+        in_use = context.getCheckpointDir()
+        if not in_use or urlparse(folder).path not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -18,7 +18,7 @@ from marketlens.plans.churn.models import churn_logistic_regression, churn_pca_c
 from marketlens.plans.delivery.jobs import delivery_estimation_job
 from marketlens.plans.delivery.risk import score_open_orders
 from marketlens.plans.recommendation.datasets import purchase_history
-from marketlens.plans.recommendation.jobs import product_recommendation_job
+from marketlens.plans.recommendation.jobs import customer_offers_job, product_recommendation_job
 from marketlens.plans.upkeep.refresh import CHURN, DELIVERY, RECOMMENDATION, WORKLOADS, refresh_job, result_headlines
 from marketlens.sources.results import ResultStore
 from tests.exhaustive import score_every_candidate
@@ -83,6 +83,7 @@ def test_recommendation_job_offers_what_its_written_clusters_imply(spark, odd_di
     everyone, _ = score_every_candidate(enrich_history(units, catalogue), catalogue)
     columns = ["customer_unique_id", "rank", "product_id", "recommendation_score"]
     assert rows_of(offers, *columns) == [offer for offer in everyone if offer[0] in biggest]
+    assert rows_of(customer_offers_job(spark, odd_dir), *columns) == everyone
 
 
 def test_study_summary_agrees_with_its_tables(spark, small_dir, tmp_path):

@@ -11,7 +11,9 @@ from marketlens.operators.sampling import assign_folds, train_test_split, unifor
 from marketlens.plans.churn.datasets import churn_split
 from marketlens.plans.churn.profile import churn_split_balance
 from marketlens.plans.delivery.datasets import delivery_split
-from tests.support import assert_same_rows, defined_rows, indexed, rows_of
+from tests.support import assert_same_rows, defined_rows, indexed, rows_of, settings
+
+MANY_SLICES = {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def labelled(spark, size, partitions=3):
@@ -27,14 +29,17 @@ def test_running_totals_cross_slices_of_a_hot_group(spark):
     table = pd.DataFrame(
         {"id": range(900), "shop": random.choice(list("aaaabcd"), 900), "amount": random.integers(-5, 9, 900)}
     )
-    summed = indexed(running_totals(spark.createDataFrame(table), ["shop"], ["id"], {"sum": F.col("amount")}), "id")
+    with settings(spark, MANY_SLICES):
+        summed = indexed(running_totals(spark.createDataFrame(table), ["shop"], ["id"], {"sum": F.col("amount")}), "id")
     by_shop = table.groupby("shop")["amount"]
     assert list(summed["running_sum"]) == list(by_shop.cumsum())
     assert list(summed["total_sum"]) == list(by_shop.transform("sum"))
 
 
 def test_rows_are_numbered_without_groups(spark):
-    assert rows_of(number_rows(spark.range(50), [], [F.desc("id")])) == [(key, 49 - key, 50) for key in range(50)]
+    with settings(spark, MANY_SLICES):
+        numbered = rows_of(number_rows(spark.range(50), [], [F.desc("id")]))
+    assert numbered == [(key, 49 - key, 50) for key in range(50)]
 
 
 @pytest.mark.parametrize("size", [1, 7, 15, 1_003])
