@@ -37,6 +37,13 @@ def show_result(spark: SparkSession, output_dir: str, table: str, lookup: str |
     return preview(rows, rows.columns[0], lookup=lookup)
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} has no '='")
+    return name, value
+
+
 COMMANDS: dict[str, Callable] = {
     "ingest": ingest_job,
     "kpis": workload_kpis,
@@ -68,7 +75,7 @@ _OPTIONS = {
     "output_dir": {"help": "folder of results and models", "required": True},
     "file_names": {
         "nargs": "+",
-        "type": lambda text: text.split("=", 1),
+        "type": _pair,
         "metavar": "TABLE=FILE",
         "help": "source files that are not named after their table",
     },
@@ -99,7 +106,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     job = COMMANDS[options["command"]]
     try:
-        outcome = job(build_session(options["master"]), **_arguments_for(job, options))
+        spark = build_session(options["master"], dict(options["conf"]))
+        outcome = job(spark, **_arguments_for(job, options))
     except (ValueError, FileNotFoundError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -113,6 +121,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketlens", description="Marketplace analytics on Spark.")
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
+    parser.add_argument("--conf", action="append", default=[], type=_pair, metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)

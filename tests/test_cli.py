@@ -6,7 +6,7 @@ from tests.marketplace import made_up_marketplace, write_rows
 
 @pytest.fixture(autouse=True)
 def use_test_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
