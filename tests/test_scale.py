@@ -4,14 +4,15 @@ import re
 
 import pytest
 
+from marketlens.ml.batches import repeated_sums
 from marketlens.plans.churn import datasets as churn
 from marketlens.plans.delivery import datasets as delivery
 from marketlens.plans.recommendation import datasets as recommendation
 from marketlens.plans.reports import overview
-from marketlens.runtime import broadcast_if_small
+from marketlens.runtime import broadcast_if_small, materialize
 from marketlens.sources.marketplace import read_tables
 from tests.marketplace import made_up_marketplace, write_tables
-from tests.support import settings
+from tests.support import examples_of, settings
 
 # Makes a few thousand rows count as large, without the help of the library's own session settings.
 AS_IF_LARGE = {
@@ -81,3 +82,25 @@ def test_only_tables_of_a_checked_size_are_broadcast(spark, capsys, monkeypatch,
     with settings(spark, AS_IF_LARGE):
         plan = executed_plan(spark.range(50).join(broadcast_if_small(spark.range(size)), "id"), capsys)
     assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
+def lose_cached_blocks(spark):
+    """Drop every block that executors have cached, as their loss would."""
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
+def test_stored_rows_need_neither_their_source_nor_any_executor(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "source"))
+    stored = materialize(spark.read.parquet(str(tmp_path / "source")))
+    for part in (tmp_path / "source").glob("*.parquet"):
+        part.unlink()
+    lose_cached_blocks(spark)
+    assert stored.groupBy().sum().first()[0] == 4_950
+
+
+def test_a_fit_goes_on_after_its_cache_is_lost(spark):
+    with repeated_sums(examples_of(spark, [[1, 2], [3, 4]])) as sums:
+        for _ in range(2):
+            assert list(sums(lambda features: features.sum(axis=0))) == [4, 6]
+            lose_cached_blocks(spark)
