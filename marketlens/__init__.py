@@ -1,3 +1,10 @@
 """Marketplace analytics on Spark: churn, product recommendation and delivery estimation."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the functions they need, so executors do not have to have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,15 +8,9 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-import marketlens
-
-# Tasks carry the few functions they need, so executors do not have to have the package installed.
-cloudpickle.register_pickle_by_value(marketlens)
-
 CHUNK_ROWS = 2_048
 FAN_IN = 32
 

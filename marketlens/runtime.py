@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketlens.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
 MAX_CONCURRENT_ACTIONS = 12
@@ -28,6 +30,8 @@ MAX_CONCURRENT_ACTIONS = 12
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+# Small row groups, measured after every row, keep tables with large cells splittable and cheap to buffer.
+_STAGING_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _folder_lock = threading.Lock()
 
@@ -63,6 +67,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like `materialize`, but as a Parquet table: compact, of known size, and readable column by column.
+
+    Unless the caller manages a new `path` of its own, the table goes when the application ends.
+    """
+    spark = rows.sparkSession
+    target = path or work_folder(spark)
+    rows.write.options(**_STAGING_OPTIONS).parquet(target)
+    if path is None:
+        Location(spark, target).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(target)
+
+
 def fits_broadcast(row_count: float) -> bool:
     """Whether so many narrow rows can be sent to every executor."""
     return row_count <= MAX_BROADCAST_ROWS

@@ -46,3 +46,7 @@ class Location:
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the file or folder removed when the Spark application ends."""
+        self._system.deleteOnExit(self._path)
