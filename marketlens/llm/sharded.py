@@ -27,7 +27,7 @@ PARTS = "part bigint, entries bigint, data binary"
 Columns = list[np.ndarray]
 
 _MESSAGES = "question int, shard bigint, part bigint, data binary"
-_COLUMN_HEADER = struct.Struct("<cBI")
+_COLUMN_HEADER = "<cBI"
 
 
 @dataclass(frozen=True)
@@ -44,14 +44,14 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     header, planes = [bytes([len(columns)])], []
     for column in map(np.ascontiguousarray, columns):
         width = (int(column.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
-        header.append(_COLUMN_HEADER.pack(column.dtype.kind.encode(), width, len(column)))
+        header.append(struct.pack(_COLUMN_HEADER, column.dtype.kind.encode(), width, len(column)))
         planes.append(column.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
     return b"".join(header) + pa.compress(b"".join(planes), "zstd", asbytes=True)
 
 
 def unpack(data: bytes) -> Columns:
-    body = 1 + data[0] * _COLUMN_HEADER.size
-    layout = list(_COLUMN_HEADER.iter_unpack(data[1:body]))
+    body = 1 + data[0] * struct.calcsize(_COLUMN_HEADER)
+    layout = list(struct.iter_unpack(_COLUMN_HEADER, data[1:body]))
     size = sum(width * length for _, width, length in layout)
     planes = np.frombuffer(pa.decompress(memoryview(data)[body:], size, "zstd", asbytes=True), np.uint8)
     columns = []
