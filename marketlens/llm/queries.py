@@ -8,14 +8,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.corpus import read_corpus_table
+from marketlens.llm.corpus import fold, read_corpus_table
+from marketlens.llm.embedding_dedup import near_duplicate_vectors
 from marketlens.llm.exact_dedup import exact_duplicates
+from marketlens.llm.jaccard_join import JaccardJoin
+from marketlens.llm.katz import KatzModel
 from marketlens.llm.packing import pack_documents
+from marketlens.llm.quality import QualityModel
+from marketlens.llm.suffix_dedup import remaining_bytes, repeated_spans
 from marketlens.llm.tokenizer import AutomatonTokenizer, encode_and_decode, tokenizer_path
+from marketlens.llm.toxicity import ToxicityModel
+from marketlens.llm.url_filter import HostReputation, Rule, page_outcomes
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 DOCUMENT_END_ID = 1
+LANGUAGE_MODEL_ORDER = 2
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -38,6 +52,58 @@ def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = LANGUAGE_MODEL_ORDER) -> DataFrame:
+    """Each document's log10 probability under a Katz model of the corpus. One seventh is `held_out` of training."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), fold(7) == 2
+    model = KatzModel.fit(documents.where(~held_out), order)
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    return model.score(documents).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. The labels of one fifth are `held_out` of training."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), fold(5) == 0
+    model = ToxicityModel.fit_documents(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page, by the manual rules or else by how its host's labelled pages turned out."""
+    pages, documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("pages", "documents", "labels"))
+    return HostReputation.fit(page_outcomes(pages, documents, labels)).judge(pages, URL_RULES)
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by chains of pairs that share at least nine tenths of their three-word shingles."""
+    return JaccardJoin(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9).components()
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by their text, ignoring the case of A to Z. The largest id of each group stays."""
     return exact_duplicates(read_corpus_table(spark, data_dir, "documents"), stays="largest", ignore_ascii_case=True)
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of one label grouped by chains of pairs with a cosine of at least 0.98."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.98, within="label")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeated string of 400 bytes goes, and the SHA-256 of what is left."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return remaining_bytes(documents, repeated_spans(documents, min_bytes=400)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality. The labels of one third are `held_out` of training."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), fold(3) == 1
+    model = QualityModel.fit(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", "predicted")
