@@ -3,7 +3,8 @@
 A sentence is a bag of terms and is as toxic as its worst term, so one insult shows however long
 the text around it. Training is multiple-instance learning (Andrews, Tsochantaridis and Hofmann,
 2003): every term of a clean sentence is a negative example, and a toxic sentence is represented by
-its witness, the term that speaks most against it. No word list is involved.
+its witness, the term that speaks most against it. No word list is involved. Where labelled documents
+show that offending terms also have innocent uses, a small share of a text's terms is forgiven.
 
 The kernel tolerates inserted characters ("idxiot"). Terms are also read with their punctuation
 dropped ("i.d.i.o.t"), and runs of single letters as one term ("i d i o t").
@@ -11,7 +12,8 @@ dropped ("i.d.i.o.t"), and runs of single letters as one term ("i d i o t").
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +36,8 @@ PROVEN_EVIDENCE = 0.7
 SENTENCE_END = r"(?<=[.!?])\s+|\n"
 # The log-odds of a score per unit of margin.
 SCORE_SLOPE = 4.0
+CLEAN_MARGIN = -1.0
+TOLERANCES = (0.0, 0.001, 0.002, 0.004, 0.008)
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,10 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """A text has the margin of its worst term, once the share `tolerance` of its terms has been forgiven."""
+
     svm: LandmarkSvm
+    tolerance: float = 0.0
 
     @classmethod
     def fit_sentences(cls, sentences: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -66,7 +73,7 @@ class ToxicityModel:
         rows = sentences.select(or_empty(F.col("text")).alias("text"), F.col("label").cast("int")).dropna()
         witnesses = _witnesses(rows, training)
         if not witnesses:
-            return cls(LandmarkSvm(training.kernel, pa.array([], pa.string()), np.zeros(0), -1.0))
+            return cls(LandmarkSvm(training.kernel, pa.array([], pa.string()), np.zeros(0), CLEAN_MARGIN))
         with Scratch() as scratch:
             clean = scratch.keep(_row_counts(rows, split_terms, "string").where("clean > toxic"))
             negatives = _top_terms(clean, F.col("clean"), training.negatives)
@@ -97,26 +104,23 @@ class ToxicityModel:
 
             sentences = sample.select(F.explode(F.split("text", SENTENCE_END)).alias("text"), "label")
             toxic = scratch.keep(sentences.where("label = 1").mapInArrow(incriminated, "text string, label int"))
-            return cls.fit_sentences(sentences.where("label = 0").union(toxic), training)
+            svm = cls.fit_sentences(sentences.where("label = 0").union(toxic), training).svm
+            return cls(svm, _best_tolerance(svm, sample))
 
     def score_of(self, text: Column) -> Column:
-        """From 0 to 1, for the worst sentence of the whole text. A text without terms scores 0."""
-        svm = self.svm
+        """From 0 to 1, judged on the whole text."""
+        svm, tolerance = self.svm, self.tolerance
 
         @F.arrow_udf("double")
         def score(strings: pa.Array) -> pa.Array:
-            worst = np.full(len(strings), -np.inf)
-            for portion in slices(strings, CHUNK_BYTES):
-                vocabulary, rows, terms = split_terms(strings[portion])
-                np.maximum.at(worst[portion], rows, svm.margins(vocabulary)[terms])
-            return pa.array((1 + np.tanh(SCORE_SLOPE * worst / 2)) / 2)
+            return pa.array((1 + np.tanh(SCORE_SLOPE * _text_margins(svm, strings, [tolerance])[0] / 2)) / 2)
 
         return score(or_empty(text))
 
     def score(self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """`doc_id`, `score`, and `predicted`, which is 1 from a score of 0.5, for every row that has an id.
 
-        Only the text decides. Null and empty texts score 0, and repeated rows are answered each time.
+        Only the text decides. Null and empty texts score as clean ones, and repeated rows are answered each time.
         """
         scored = texts(documents, id_column, text_column).select("doc_id", self.score_of(F.col("text")).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -150,6 +154,36 @@ def split_terms(strings: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return terms.dictionary, np.repeat(rows, counts), terms.indices.to_numpy()[ranges(offsets[word], counts)]
 
 
+def _text_margins(svm: LandmarkSvm, strings: pa.Array, tolerances: Sequence[float]) -> np.ndarray:
+    """One row of margins for each tolerance. None is below `CLEAN_MARGIN`."""
+    worst = np.full((len(tolerances), len(strings)), CLEAN_MARGIN)
+    for portion in slices(strings, CHUNK_BYTES):
+        vocabulary, rows, terms = split_terms(strings[portion])
+        lengths, margins = np.bincount(rows), svm.margins(vocabulary)[terms]
+        suspect = np.flatnonzero(margins > CLEAN_MARGIN)
+        suspect = suspect[np.lexsort((-margins[suspect], rows[suspect]))]
+        rows, margins = rows[suspect], margins[suspect]
+        worse_terms = ranges(0, np.bincount(rows))
+        for found, tolerance in zip(worst[:, portion], tolerances):
+            deciding = worse_terms == np.floor(tolerance * lengths[rows])
+            found[rows[deciding]] = margins[deciding]
+    return worst
+
+
+def _best_tolerance(svm: LandmarkSvm, sample: DataFrame) -> float:
+    """The smallest tolerance whose number of errors is within chance of the lowest."""
+
+    def count_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wrong = (_text_margins(svm, batch["text"], TOLERANCES) >= 0) != batch["label"].to_numpy()
+            yield pa.record_batch({"tolerance": TOLERANCES, "errors": wrong.sum(axis=1)})
+
+    counted = sample.mapInArrow(count_errors, "tolerance double, errors bigint")
+    errors = dict(counted.groupBy("tolerance").sum("errors").collect())
+    fewest = min(errors.values(), default=0)
+    return min((share for share in errors if errors[share] <= fewest + 2 * math.sqrt(fewest + 1)), default=0.0)
+
+
 def _clues(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each term and of its short substrings, which let the forms of one insult pool their evidence."""
     data, bounds = flat_bytes(pc.binary_join_element_wise(" ", vocabulary, " ", ""))
