@@ -19,21 +19,24 @@ def outcomes(host, pages, bad):
     return [(f"http://{host}/{n}", n < bad) for n in range(pages)]
 
 
-@pytest.fixture(scope="module")
-def reputation(spark):
+def uniform_domains():
     rows = [(None, True), ("no scheme", True), ("http://www.good0.test/", None)]
     for n in range(12):
         rows += outcomes(f"www.good{n}.test", 40, n % 4) + outcomes(f"blog.good{n}.test", 30, n % 3)
     for n in range(5):
         rows += outcomes(f"shop{n}.spam.test", 30, 28)
-    rows += outcomes("unlucky.good1.test", 2, 2) + outcomes("hacked.good2.test", 400, 390)
+    return rows
+
+
+@pytest.fixture(scope="module")
+def reputation(spark):
+    rows = uniform_domains() + outcomes("unlucky.good1.test", 2, 2) + outcomes("hacked.good2.test", 400, 390)
     return HostReputation.fit(spark.createDataFrame(rows, OUTCOMES))
 
 
 def test_evidence_is_weighed_against_the_domain(spark, reputation):
     verdicts = {
         "shop1.spam.test": "block",
-        "unseen.spam.test": "block",
         "hacked.good2.test": "block",
         "www.good2.test": "allow",
         "unlucky.good1.test": "allow",
@@ -45,6 +48,13 @@ def test_evidence_is_weighed_against_the_domain(spark, reputation):
     assert all(0 <= row.bad_rate_bound < row.bad_rate < 1 for row in found)
 
 
+def test_an_unseen_host_shares_its_domains_fate_only_where_hosts_resemble_their_domains(spark, reputation):
+    unseen = pages_of(spark, ["http://unseen.spam.test/"])
+    alike = HostReputation.fit(spark.createDataFrame(uniform_domains(), OUTCOMES))
+    certain, doubtful = (model.judge(unseen).first() for model in (alike, reputation))
+    assert (certain.verdict, doubtful.verdict) == ("block", "allow") and doubtful.bad_rate > 0.9
+
+
 def test_rates_shrink_level_by_level(reputation):
     prior = reputation.overall_rate
     for level, name in ("suffix", "test"), ("domain", "good1.test"), ("host", "unlucky.good1.test"):
