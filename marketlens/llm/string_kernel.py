@@ -62,7 +62,8 @@ class SubsequenceKernel:
             row, feature, weights = self.features(strings[portion])
             first, after = (np.searchsorted(known, feature, side, by_feature) for side in ("left", "right"))
             own, theirs = owners(after - first), by_feature[ranges(first, after - first)]
-            np.add.at(values[portion].ravel(), row[own] * len(landmarks) + column[theirs], weights[own] * known_weights[theirs])
+            cells = row[own] * len(landmarks) + column[theirs]
+            np.add.at(values[portion].ravel(), cells, weights[own] * known_weights[theirs])
         return values
 
 
@@ -77,17 +78,26 @@ class LandmarkSvm:
 
     @classmethod
     def fit(
-        cls, kernel: SubsequenceKernel, strings: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: pa.Array
+        cls,
+        kernel: SubsequenceKernel,
+        strings: pa.Array,
+        signs: np.ndarray,
+        costs: np.ndarray,
+        landmarks: pa.Array,
+        bias: float = 0.0,
     ) -> LandmarkSvm:
-        """Minimise the squared hinge loss, with each example's own cost, in the span of the landmarks."""
+        """Minimise the squared hinge loss, with each example's own cost, in the span of the landmarks.
+
+        The `bias` is given rather than learned: it is the margin of a string that is unlike all examples.
+        """
         eigenvalues, eigenvectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
         whitening = eigenvectors[:, eigenvalues > 1e-6] / np.sqrt(eigenvalues[eigenvalues > 1e-6])
-        embedded = np.ones((len(strings), whitening.shape[1] + 1))
+        embedded = np.empty((len(strings), whitening.shape[1]))
         for portion in slices(strings, _PORTION_BYTES):
-            embedded[portion, :-1] = kernel.matrix(strings[portion], landmarks) @ whitening
+            embedded[portion] = kernel.matrix(strings[portion], landmarks) @ whitening
         embedded *= signs[:, None]
-        weights = _minimise_squared_hinge(embedded, costs)
-        return cls(kernel, landmarks, whitening @ weights[:-1], float(weights[-1]))
+        weights = _minimise_squared_hinge(embedded, 1 - signs * bias, costs)
+        return cls(kernel, landmarks, whitening @ weights, bias)
 
     def margins(self, strings: pa.Array) -> np.ndarray:
         """The landmarks are first summed into one weight per subsequence, so their number costs nothing here."""
@@ -101,19 +111,20 @@ class LandmarkSvm:
         return margins
 
 
-def _minimise_squared_hinge(signed: np.ndarray, costs: np.ndarray) -> np.ndarray:
+def _minimise_squared_hinge(signed: np.ndarray, targets: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Newton's method, which ends after finitely many steps on this piecewise quadratic."""
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights / 2 + costs @ np.maximum(1 - signed @ weights, 0) ** 2
+        return weights @ weights / 2 + costs @ np.maximum(targets - signed @ weights, 0) ** 2
 
     weights = np.zeros(signed.shape[1])
     for _ in range(_MAX_NEWTON_STEPS):
-        violating = signed @ weights < 1
+        violating = signed @ weights < targets
         scale = np.sqrt(2 * costs[violating])
         scaled = signed[violating]
         scaled *= scale[:, None]
-        step = np.linalg.solve(np.eye(len(weights)) + scaled.T @ scaled, scaled.T @ scale) - weights
+        hessian = np.eye(len(weights)) + scaled.T @ scaled
+        step = np.linalg.solve(hessian, scaled.T @ (scale * targets[violating])) - weights
         before = objective(weights)
         while (after := objective(weights + step)) > before:
             step /= 2

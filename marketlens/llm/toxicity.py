@@ -31,12 +31,14 @@ from marketlens.llm.words import hash_ranges
 CHUNK_BYTES = 8 << 20
 MAX_TERM_CHARACTERS = 64
 CLUE_BYTES = 5
-WITNESSES_PER_ROW = 3
+WITNESSES_PER_DOCUMENT = 3
 PROVEN_EVIDENCE = 0.7
 SENTENCE_END = r"(?<=[.!?])\s+|\n"
 # The log-odds of a score per unit of margin.
 SCORE_SLOPE = 4.0
 CLEAN_MARGIN = -1.0
+# Nearly all of a vocabulary is harmless, so a term that resembles no example lies well on the clean side.
+UNFAMILIAR_MARGIN = -3.0
 TOLERANCES = (0.0, 0.001, 0.002, 0.004, 0.008)
 
 
@@ -50,7 +52,7 @@ class Training:
     max_suspects: int = 100_000
     max_witnesses: int = 384
     negatives: int = 1_500
-    mining_passes: int = 2
+    mining_passes: int = 3
     landmarks: int = 768
     cost: float = 30.0
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -68,20 +70,22 @@ class ToxicityModel:
         """Learn from all rows of `text` and a 0/1 `label`; rows with a null label are passed over.
 
         Negative examples start as the commonest clean terms. Each mining pass then scores the whole
-        clean vocabulary and adds the terms that fare worst. Without toxic rows, nothing is toxic.
+        clean vocabulary and adds the terms that fare worst, until none is new and on the wrong side.
+        Without toxic rows, nothing is toxic.
         """
         rows = sentences.select(or_empty(F.col("text")).alias("text"), F.col("label").cast("int")).dropna()
-        witnesses = _witnesses(rows, training)
+        witnesses = _witnesses(rows, 1, training)
         if not witnesses:
             return cls(LandmarkSvm(training.kernel, pa.array([], pa.string()), np.zeros(0), CLEAN_MARGIN))
         with Scratch() as scratch:
             clean = scratch.keep(_row_counts(rows, split_terms, "string").where("clean > toxic"))
-            negatives = _top_terms(clean, F.col("clean"), training.negatives)
-            svm = _fit_svm(witnesses, negatives, training)
+            rankings = [_top_terms(clean, F.col("clean"), training.negatives)]
+            svm = _fit_svm(witnesses, negatives := _interleaved(rankings), training)
             for _ in range(training.mining_passes):
-                hardest = _top_terms(clean, _margin(svm, F.col("item")), training.negatives)
-                negatives = _interleaved(hardest, negatives)
-                svm = _fit_svm(witnesses, negatives, training)
+                rankings.append(_top_terms(clean, _margin(svm, F.col("item")), training.negatives))
+                if {term for term, margin in rankings[-1].items() if margin > CLEAN_MARGIN / 2} <= set(negatives):
+                    break
+                svm = _fit_svm(witnesses, negatives := _interleaved(rankings), training)
         return cls(svm)
 
     @classmethod
@@ -94,8 +98,10 @@ class ToxicityModel:
         some document are toxic, and the others are not used.
         """
         with Scratch() as scratch:
-            sample = scratch.keep(labelled_sample(documents, labels, label_column, training.max_rows).drop("doc_id"))
-            witnesses = pa.array(_witnesses(sample, training).keys(), pa.string())
+            # Copies of a text are no further evidence against its rare words.
+            sample = labelled_sample(documents, labels, label_column, training.max_rows).drop("doc_id").distinct()
+            sample = scratch.keep(sample)
+            witnesses = pa.array(_witnesses(sample, WITNESSES_PER_DOCUMENT, training).keys(), pa.string())
 
             def incriminated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for chunk in text_chunks(batches, CHUNK_BYTES):
@@ -103,8 +109,8 @@ class ToxicityModel:
                     yield chunk.take(np.unique(rows[pc.is_in(vocabulary, witnesses).to_numpy(False)[terms]]))
 
             sentences = sample.select(F.explode(F.split("text", SENTENCE_END)).alias("text"), "label")
-            toxic = scratch.keep(sentences.where("label = 1").mapInArrow(incriminated, "text string, label int"))
-            svm = cls.fit_sentences(sentences.where("label = 0").union(toxic), training).svm
+            toxic = sentences.where("label = 1").mapInArrow(incriminated, "text string, label int").distinct()
+            svm = cls.fit_sentences(sentences.where("label = 0").union(scratch.keep(toxic)), training).svm
             return cls(svm, _best_tolerance(svm, sample))
 
     def score_of(self, text: Column) -> Column:
@@ -216,10 +222,10 @@ def _row_counts(rows: DataFrame, split: Callable[[pa.Array], tuple], item_type:
     return partial_counts.groupBy("item").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def _witnesses(rows: DataFrame, training: Training) -> dict[str, int]:
+def _witnesses(rows: DataFrame, per_row: int, training: Training) -> dict[str, int]:
     """The terms that are witnesses of toxic rows, with the number of those rows.
 
-    A row's witness is the term with its strongest clue. The next few terms count too if their clues are beyond doubt.
+    A row's witness is the term with its strongest clue. Up to `per_row` count if their clues are beyond doubt.
     """
     # Two imagined clean rows keep a clue that was seen just once or twice from outranking a proven one.
     evidence = (F.col("toxic") / (F.col("toxic") + F.col("clean") + 2)).alias("evidence")
@@ -235,16 +241,16 @@ def _witnesses(rows: DataFrame, training: Training) -> dict[str, int]:
             rank = np.minimum.reduceat(places, offsets[:-1])[term]
             row, rank, term = np.unique(np.stack([row, rank, term])[:, rank < len(suspects)], axis=1)
             place = ranges(0, np.bincount(row))
-            chosen = (place == 0) | (place < WITNESSES_PER_ROW) & (rank < proven)
+            chosen = (place == 0) | (place < per_row) & (rank < proven)
             yield pa.record_batch({"term": vocabulary.take(term[chosen])})
 
     named = rows.where(F.col("label") > 0).mapInArrow(strongest, "term string").groupBy("term").count()
     return dict(named.orderBy(F.desc("count"), "term").limit(training.max_witnesses).collect())
 
 
-def _top_terms(counts: DataFrame, measure: Column, limit: int) -> list[str]:
+def _top_terms(counts: DataFrame, measure: Column, limit: int) -> dict[str, float]:
     ranked = counts.select("item", measure.alias("measure")).orderBy(F.desc("measure"), "item").limit(limit)
-    return [row.item for row in ranked.collect()]
+    return dict(ranked.collect())
 
 
 def _margin(svm: LandmarkSvm, term: Column) -> Column:
@@ -255,7 +261,7 @@ def _margin(svm: LandmarkSvm, term: Column) -> Column:
     return margins(term)
 
 
-def _interleaved(*rankings: list[str]) -> list[str]:
+def _interleaved(rankings: list[dict[str, float]]) -> list[str]:
     ranked = sorted((place, term) for ranking in rankings for place, term in enumerate(ranking))
     return list(dict.fromkeys(term for _, term in ranked))
 
@@ -272,4 +278,5 @@ def _fit_svm(witnesses: dict[str, int], negatives: list[str], training: Training
     signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
     costs = training.cost * np.append(list(positives.values()), np.ones(len(negatives)))
     landmarks = pa.array([*witnesses, *negatives][: training.landmarks])
-    return LandmarkSvm.fit(training.kernel, pa.array([*positives, *negatives]), signs, costs, landmarks)
+    examples = pa.array([*positives, *negatives])
+    return LandmarkSvm.fit(training.kernel, examples, signs, costs, landmarks, UNFAMILIAR_MARGIN)

@@ -71,6 +71,12 @@ def test_held_out_documents_are_classified(spark, model):
     assert rows_of(model.score(documents_of(spark, rows)), "doc_id", "predicted") == [(row[0], row[2]) for row in rows]
 
 
+def test_words_unlike_any_example_are_clean(spark, model):
+    rng = random.Random(3)
+    rows = [(n, " ".join("".join(rng.choices("aehijqyzñø", k=7)) for _ in range(500))) for n in range(20)]
+    assert max(score for _, score, _ in rows_of(model.score(documents_of(spark, rows)))) < 0.05
+
+
 def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
     # Deliberately corrupted spellings, made up for the test.
     disguises = ["snarxfwit", "blocckgub", "DRIB7NOZ", "s.n.a.r.f.w.i.t", "d r i b n o z", "ko,dribnoz", "snarfwits"]
