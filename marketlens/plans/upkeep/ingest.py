@@ -26,10 +26,10 @@ def ingest_job(
     fails the job before anything is written, and a malformed value fails its table. Afterwards,
     `output_dir` can serve as the data folder of the other jobs.
     """
-    renamed = dict(file_names)
-    if unknown := renamed.keys() - set(SOURCE_TABLES):
+    files = {name: f"{name}.csv" for name in SOURCE_TABLES} | dict(file_names)
+    if unknown := files.keys() - set(SOURCE_TABLES):
         raise ValueError(f"Not source tables: {', '.join(sorted(unknown))}")
-    tables = map_concurrently(spark, lambda name: read_table(spark, data_dir, name, renamed.get(name)), SOURCE_TABLES)
+    tables = map_concurrently(spark, lambda name: read_table(spark, data_dir, name, files[name]), SOURCE_TABLES)
     store = ResultStore(spark, output_dir)
     store.write_all(tables, "parquet")
     return stack({name: column_shapes(rows) for name, rows in store.read_all(SOURCE_TABLES).items()}, "table_name")

@@ -2,59 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import csv
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import nan_to_null
 from marketlens.functions.times import parse_timestamp
-
-# A file up to this size is read by one task without checking whether it could be split.
-MAX_UNSPLIT_BYTES = 128 * 1024 * 1024
+from marketlens.sources.csv_records import read_records
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_NUMBER_TYPES = ("int", "bigint", "double")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of UTF-8 files. Text is kept as it is, and numbers keep full precision."""
-    rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    rows.write.options(**_DIALECT, header=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a file or folder, matching `types` to columns by header name rather than by position.
 
     Declared columns come first, in the order of `types`. Any others follow as numbers if all their
     values are, and otherwise as text; finding that out takes one more scan. Empty fields and NaN
-    become null, and a value that does not fit its type fails the job that reads it.
+    become null, blank lines are skipped, and line ends within quotes are kept as they are. A value
+    that does not fit its type fails the job that reads it. Files of any size are read alike, in parallel.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=not _splittable(spark, path, max_unsplit_bytes))
-
-    def scan(infer_types: bool) -> DataFrame:
-        raw = reader.csv(path, inferSchema=infer_types, enforceSchema=False, mode="FAILFAST")
-        return raw.toDF(*(name.removeprefix(_BYTE_ORDER_MARK) for name in raw.columns))
-
-    texts = scan(infer_types=False)
-    kinds = {name: kind for name, kind in (types or {}).items() if name in texts.columns}
-    if len(kinds) < len(texts.columns):
-        for name, kind in scan(infer_types=True).dtypes:
-            kinds.setdefault(name, kind if kind in ("int", "bigint", "double") else "string")
+    header, records = read_records(spark, path)
+    names = next(csv.reader([header.removeprefix(_BYTE_ORDER_MARK)]))
+    names = [name or f"_c{place}" for place, name in enumerate(names)]
+    layout = ", ".join(f"_{place} string" for place in range(len(names)))
+    fields = F.from_csv("record", layout, {**_DIALECT, "mode": "FAILFAST"})
+    # As a generator the parse runs once per record. Catalyst would repeat a projection in every later filter.
+    texts = records.where(F.col("record").rlike(r"\S")).select(F.inline(F.array(fields))).toDF(*names)
+    kinds = {name: kind for name, kind in (types or {}).items() if name in names}
+    kinds |= _inferred_types(texts, [name for name in names if name not in kinds])
     return texts.select(*(_typed(name, kind, path) for name, kind in kinds.items()))
 
 
-def _splittable(spark: SparkSession, path: str, max_unsplit_bytes: int) -> bool:
-    """Whether the files should, and safely can, be divided among tasks at their line ends.
+def _inferred_types(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    def narrowest(text: Column) -> Column:
+        fitting = {kind: F.every(F.when(text.isNotNull(), text.try_cast(kind).isNotNull())) for kind in _NUMBER_TYPES}
+        return F.coalesce(*(F.when(fits, kind) for kind, fits in fitting.items()), F.lit("string"))
 
-    A quoted field that spans lines leaves an odd number of quotes on its first line. Looking for
-    one is itself a parallel scan, which pays off only when some file is too large for one task.
-    """
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    if sizes.where(F.col("length") > max_unsplit_bytes).isEmpty():
-        return False
-    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    return dict(zip(names, texts.agg(*(narrowest(F.col(f"`{name}`")) for name in names)).first())) if names else {}
 
 
 def _typed(name: str, kind: str, path: str) -> Column:

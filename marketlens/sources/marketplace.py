@@ -31,6 +31,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str, file_name: str |
         if not ingested.has(table):
             raise FileNotFoundError(f"{folder.path} holds no table {table}")
         rows = ingested.read(table)
+    elif not (folder / found).exists():
+        raise FileNotFoundError(f"{folder.path} holds no {found}")
     elif found.endswith(".parquet"):
         rows = spark.read.parquet(f"{folder.path}/{found}")
     else:
