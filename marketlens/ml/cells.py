@@ -1,71 +1,176 @@
-"""The geometry that a neighbour search needs inside one task: cells around pivots, and nearest pairs of two blocks."""
+"""The geometry that a neighbour search needs inside one task: trees of boxes, and the nearest pairs in one block."""
 
 from __future__ import annotations
 
+import heapq
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from marketlens.functions.numbers import TOLERANCE
 from marketlens.ml.batches import squared_distances, squared_lengths
 
-# How many distances are held at once.
-_CHUNK_PAIRS = 200_000
+# A query's first horizon comes from about so many cells around it.
+_HOME_CELLS = 8
+_MAX_LOOSE_PAIRS = 500_000
 
 
-@dataclass(frozen=True)
-class Cells:
-    """Each cell holds the points that are nearest to its pivot, and has none beyond its radius."""
+class Splits(NamedTuple):
+    """A binary tree. Node i sends a point to node `child[i]`, or to the next if its `feature` exceeds the `threshold`.
 
-    pivots: np.ndarray
-    radii: np.ndarray
+    Leaves have child 0.
+    """
 
-    def reaches(self, points: np.ndarray, homes: np.ndarray, horizons: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """For each point and each of `cells`: the share of the point's horizon at which that cell can begin.
+    feature: np.ndarray
+    threshold: np.ndarray
+    child: np.ndarray
 
-        A cell lies beyond the plane halfway between its pivot and that of the point's home cell.
-        Above 1, nothing in the cell is within the horizon.
-        """
-        pivots = self.pivots[cells]
-        to_pivots = squared_distances(points, pivots) - _noise(points)[:, None] - _noise(pivots)
-        to_home = squared_lengths(points - self.pivots[homes])[:, None]
-        separations = np.sqrt(squared_distances(self.pivots[homes], pivots) + _noise(pivots))
-        to_planes = np.maximum(to_pivots - to_home, 0) / (2 * separations)
-        overlaps = np.sqrt(np.maximum(to_pivots, 0)) - self.radii[cells] <= horizons[:, None]
-        return np.where(overlaps, to_planes / horizons[:, None], np.inf)
+    def route(self, points: np.ndarray, passable: np.ndarray | bool = True) -> np.ndarray:
+        """Each point's leaf, or the first node on its way that is not `passable`."""
+        nodes, goes_on = np.zeros(len(points), np.int64), (self.child > 0) & passable
+        while len(moving := np.flatnonzero(goes_on[nodes])):
+            at = nodes[moving]
+            nodes[moving] = self.child[at] + (points[moving, self.feature[at]] > self.threshold[at])
+        return nodes
+
+
+def grow_tree(points: np.ndarray, leaf_rows: float, max_leaves: float = math.inf) -> tuple[Splits, list[np.ndarray]]:
+    """Split the largest leaf again and again at the mean of its most scattered feature. Also gives each node's rows.
+
+    Indicators count double, because a split on one puts a whole unit of distance between its sides.
+    """
+    weights = 1 + _are_indicators(points)
+    members, splits, waiting = [np.arange(len(points))], [(0, 0.0, 0)], [(-len(points), 0)]
+    while waiting and -waiting[0][0] > leaf_rows and len(members) < 2 * max_leaves - 1:
+        node = heapq.heappop(waiting)[1]
+        own = points[members[node]]
+        mean, highest = own.mean(axis=0), own.max(axis=0)
+        scatter = np.where(own.min(axis=0) < highest, np.abs(own - mean).mean(axis=0) * weights, -1)
+        if scatter[feature := scatter.argmax()] < 0:
+            continue
+        threshold = np.clip(mean[feature], own[:, feature].min(), np.nextafter(highest[feature], -np.inf))
+        splits[node] = feature, threshold, len(members)
+        for side in own[:, feature] <= threshold, own[:, feature] > threshold:
+            heapq.heappush(waiting, (-side.sum(), len(members)))
+            members.append(members[node][side])
+            splits.append((0, 0.0, 0))
+    return Splits(*map(np.array, zip(*splits))), members
+
+
+class BoxGaps:
+    """Distances from points to boxes. The part that indicators add is one matrix product for all boxes."""
+
+    def __init__(self, points: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+        flags = _are_indicators(points)
+        if_unset, if_set = ((np.clip(value, low[:, flags], high[:, flags]) - value) ** 2 for value in (0, 1))
+        self._of_flags = if_set @ points[:, flags].T + if_unset @ (1 - points[:, flags].T)
+        self._points, self._low, self._high = (np.ascontiguousarray(rows[:, ~flags]) for rows in (points, low, high))
+
+    def __call__(self, rows: np.ndarray, box: int) -> np.ndarray:
+        points = self._points[rows]
+        points -= np.minimum(np.maximum(points, self._low[box]), self._high[box])
+        return np.sqrt(squared_lengths(points) + self._of_flags[box][rows])
+
+
+class Pairs(NamedTuple):
+    """Queries, candidates, their exact distances, and the gaps between the queries and the candidates' cells."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    distances: np.ndarray
+    gaps: np.ndarray
 
 
-def nearest_pairs(points: np.ndarray, others: np.ndarray, wanted: int, horizons: np.ndarray) -> list[np.ndarray]:
-    """Each point's `wanted` nearest others within its horizon, as arrays of point, other and exact distance.
+@dataclass(frozen=True)
+class BlockSearch:
+    """Finds, for each fold below `views`, the `wanted` nearest candidates of a block that lie outside that fold.
 
-    A matrix product shortlists the pairs that can qualify, and only those are measured exactly.
+    A cell is skipped if it begins beyond `reach` times a query's horizon: the distance within which
+    the query is known to have enough neighbours. Horizons shrink as neighbours turn up.
     """
-    step, pairs = max(1, _CHUNK_PAIRS // len(others)), []
-    doubled, lengths = -2 * others.T, squared_lengths(others)
-    for start in range(0, len(points), step):
-        chunk = points[start : start + step]
-        # A point's own squared length is the same along its row, so it is moved into the limit.
-        partial, own = chunk @ doubled, squared_lengths(chunk)
-        partial += lengths
-        limits = horizons[start : start + step]
-        if len(others) > wanted:
-            last_wanted = np.partition(partial, wanted - 1, axis=1)[:, wanted - 1] + own
-            limits = np.minimum(limits, np.sqrt(np.maximum(last_wanted, 0)))
-        squared_limits = (limits + 2 * TOLERANCE) ** 2 * (1 + 1e-12) + _noise(chunk)
-        rows, columns = np.divmod(np.flatnonzero(partial <= (squared_limits - own)[:, None]), len(others))
-        distances = np.sqrt(squared_lengths(chunk[rows] - others[columns]))
-        pairs.append(keep_nearest(wanted, start + rows, columns, distances))
-    return [np.concatenate(part) for part in zip(*pairs)]
-
-
-def keep_nearest(wanted: int, *pairs: np.ndarray) -> list[np.ndarray]:
-    """Cut arrays of point, other, distance and more to each point's nearest. Ties go to the earlier other."""
-    rows, columns, distances = pairs[:3]
-    order = np.lexsort((columns, np.rint(distances * 1e9), rows))
-    place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-    return [part[order[place < wanted]] for part in pairs]
-
-
-def _noise(points: np.ndarray) -> np.ndarray:
-    """A generous bound on the floating-point error that each point adds to a matrix product of distances."""
-    return 1e-13 * (1 + squared_lengths(points))
+
+    wanted: int
+    cell_rows: int
+    views: int = 1
+    reach: float = 1.0
+
+    def __call__(
+        self, points: np.ndarray, horizons: np.ndarray, others: np.ndarray, folds: np.ndarray
+    ) -> tuple[Pairs, np.ndarray, np.ndarray]:
+        """The pairs by query and distance, the final horizons, and how many candidates each query was compared with.
+
+        Ties go to the earlier candidate.
+        """
+        splits, members = grow_tree(others, self.cell_rows)
+        low, high = (np.array([end(others[own], axis=0) for own in members]) for end in (np.min, np.max))
+        gaps_to = BoxGaps(points, low, high)
+        horizons, compared = horizons.copy(), np.zeros(len(points), np.int64)
+        nearest = np.full((len(points), self.views, self.wanted), np.inf)
+
+        # A query that came without a horizon may skip nothing within the one it gets, until it has its neighbours.
+        unbounded, reach = np.flatnonzero(np.isinf(horizons)), np.where(np.isinf(horizons), 1.0, self.reach)
+        homes = splits.route(points[unbounded], np.array([len(own) for own in members]) > _HOME_CELLS * self.cell_rows)
+        for home in np.unique(homes):
+            guests, own = unbounded[homes == home], members[home]
+            at_most = np.sqrt(squared_distances(points[guests], others[own]) + _noise(points[guests], others[own]))
+            horizons[guests] = _horizon(self._merged(nearest[guests], at_most, folds[own]))
+            compared[guests] += len(own)
+
+        found, loose = [Pairs(*np.zeros((2, 0), np.int64), *np.zeros((2, 0)))], 0
+        unvisited = [(0, np.arange(len(points)))]
+        while unvisited:
+            node, guests = unvisited.pop()
+            gaps = gaps_to(guests, node)
+            close = gaps <= reach[guests] * horizons[guests]
+            guests, gaps, own = guests[close], gaps[close], members[node]
+            if len(guests) and splits.child[node]:
+                unvisited += [(splits.child[node] + side, guests) for side in (0, 1)]
+            elif len(guests):
+                compared[guests] += len(own)
+                rows, columns, distances = _within(points[guests], others[own], horizons[guests])
+                found.append(Pairs(guests[rows], own[columns], distances, gaps[rows]))
+                lucky, rows = np.unique(guests[rows], return_inverse=True)
+                table = np.full((len(lucky), len(own)), np.inf)
+                table[rows, columns] = distances
+                nearest[lucky] = self._merged(nearest[lucky], table, folds[own])
+                proven = _horizon(nearest[lucky])
+                horizons[lucky], reach[lucky[np.isfinite(proven)]] = np.minimum(horizons[lucky], proven), self.reach
+                if (loose := loose + len(rows)) > _MAX_LOOSE_PAIRS:
+                    found, loose = [self._needed(found, folds)], 0
+        return self._needed(found, folds), horizons, compared
+
+    def _merged(self, nearest: np.ndarray, distances: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        visible = np.where(folds != np.arange(self.views)[:, None], distances[:, None, :], np.inf)
+        return np.sort(np.concatenate([nearest, visible], axis=2), axis=2)[:, :, : self.wanted]
+
+    def _needed(self, found: list[Pairs], folds: np.ndarray) -> Pairs:
+        pairs = Pairs(*map(np.concatenate, zip(*found)))
+        order = np.lexsort((pairs.columns, np.rint(pairs.distances * 1e9), pairs.rows))
+        needed = np.zeros(len(order), bool)
+        for view in range(self.views):
+            visible = np.flatnonzero(folds[pairs.columns[order]] != view)
+            rows = pairs.rows[order[visible]]
+            needed[visible] |= np.arange(len(rows)) - np.searchsorted(rows, rows) < self.wanted
+        return Pairs(*(column[order[needed]] for column in pairs))
+
+
+def _within(points: np.ndarray, others: np.ndarray, horizons: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A matrix product shortlists the pairs that can lie within the horizons, and only those are measured exactly."""
+    rows, columns = np.nonzero(squared_distances(points, others) <= horizons[:, None] ** 2 + _noise(points, others))
+    return rows, columns, np.sqrt(squared_lengths(points[rows] - others[columns]))
+
+
+def _horizon(nearest: np.ndarray) -> np.ndarray:
+    """A little beyond the last wanted distance, so that candidates that tie with it are still seen."""
+    return nearest[:, :, -1].max(axis=1) * (1 + 1e-12) + 2 * TOLERANCE
+
+
+def _noise(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """A generous bound on the floating-point error of `squared_distances`."""
+    return 1e-13 * (1 + squared_lengths(points)[:, None] + squared_lengths(others).max())
+
+
+def _are_indicators(points: np.ndarray) -> np.ndarray:
+    return ((points == 0) | (points == 1)).all(axis=0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,21 @@ from marketlens.ml.neighbour_search import NeighbourIndex, NeighbourIndexModel
 from marketlens.ml.stages import with_score
 
 
+class NeighbourPredictor(NeighbourIndexModel):
+    """A model that sums up an example's neighbours."""
+
+    def transform_without_each_fold(self, dataset: DataFrame, folds: int) -> DataFrame:
+        """Each row once per fold `left_out`, as a model fitted without that fold would predict it. It searches once."""
+        return dataset.join(self._estimates(self.search_without_each_fold(dataset, folds), "id", "left_out"), "id")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.join(self._estimates(self.search(dataset), "id"), "id", "left")
+
+    @abstractmethod
+    def _estimates(self, neighbours: DataFrame, *keys: str) -> DataFrame:
+        """One `prediction` for the neighbours under each key."""
+
+
 @dataclass(eq=False)
 class NeighbourVote(NeighbourIndex):
     """Scores an example by the share of class 1 among its `k` nearest neighbours."""
@@ -22,10 +38,9 @@ class NeighbourVote(NeighbourIndex):
         return self._build(NeighbourVoteModel, dataset)
 
 
-class NeighbourVoteModel(NeighbourIndexModel):
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        votes = self.search(dataset).groupBy("id").agg(F.avg("neighbour_label").alias("score"))
-        return with_score(dataset.join(votes, "id", "left"), F.col("score"))
+class NeighbourVoteModel(NeighbourPredictor):
+    def _estimates(self, neighbours: DataFrame, *keys: str) -> DataFrame:
+        return with_score(neighbours.groupBy(*keys).agg(F.avg("neighbour_label").alias("score")), F.col("score"))
 
 
 @dataclass(eq=False)
@@ -41,10 +56,10 @@ class NeighbourMean(NeighbourIndex):
         return self._build(NeighbourMeanModel, dataset)
 
 
-class NeighbourMeanModel(NeighbourIndexModel):
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+class NeighbourMeanModel(NeighbourPredictor):
+    def _estimates(self, neighbours: DataFrame, *keys: str) -> DataFrame:
         label, distance = F.col("neighbour_label"), F.col("distance")
         weight = F.try_divide(F.lit(1.0), distance)
         of_twins = F.avg(F.when(at_decimals(distance) == 0, label))
         estimate = F.coalesce(of_twins, F.try_divide(F.sum(weight * label), F.sum(weight)))
-        return dataset.join(self.search(dataset).groupBy("id").agg(estimate.alias("prediction")), "id", "left")
+        return neighbours.groupBy(*keys).agg(estimate.alias("prediction"))

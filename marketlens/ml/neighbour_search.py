@@ -1,48 +1,45 @@
 """Nearest-neighbour joins between two tables of feature vectors.
 
-Candidates are divided into cells around pivots (after Lu, Shen, Chen and Ooi, 2012). A query first
-looks into its own cell, which gives it a horizon: a distance within which it is sure to find enough
-neighbours. It is then compared only with the cells that come within that horizon.
+The candidates lie in a tree of bounding boxes, which is itself kept in DataFrames. A node has up to
+`fan_out` children, and its leaves are blocks that fit in a task. A query first searches the block
+that it falls in, which gives it a horizon: a distance within which it is sure to have enough
+neighbours. It then walks down the tree, one join per level, into the boxes within that horizon.
 
-For shipping, the cells are lined up and cut into blocks of equal size, so small cells share a block
-and a crowded one spans several. The queries that visit a block are cut into parties of that size
-too, and a task always compares one party with one block.
+The rows that visit a node are cut into parties, and a task always holds one party and one node. So
+nothing in a task or in the application grows with the tables.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
 
 from marketlens.defaults import SEED
-from marketlens.functions.numbers import TOLERANCE, at_decimals
-from marketlens.ml.batches import CHUNK_ROWS, RowSums, as_matrix, vectors
-from marketlens.ml.cells import Cells, keep_nearest, nearest_pairs
-from marketlens.ml.examples import sample_features
-from marketlens.ml.kmeans import placement, refine
+from marketlens.functions.numbers import at_decimals
+from marketlens.ml.batches import as_matrix, vectors
+from marketlens.ml.cells import BlockSearch, BoxGaps, Splits, grow_tree
 from marketlens.ml.stages import FittedStage, Learner
 from marketlens.operators.ranking import top_per_group
-from marketlens.operators.sampling import uniform_sample
-from marketlens.runtime import materialize
+from marketlens.operators.sampling import lottery_draw, uniform_sample
+from marketlens.runtime import broadcast_if_small, small_frame, spread_by, stage
 
-CELL_ROWS = 1_024
-# Pivots travel with every task, so their number is limited. Beyond it, cells grow.
-MAX_CELLS = 4_096
-# Larger blocks mean fewer copies of each query. Small tables still get a few blocks, to be searched in parallel.
-MAX_BLOCK_ROWS = 32_768
-MIN_BLOCKS = 8
-CALIBRATION_QUERIES = 1_000
+CELL_ROWS = 32
+BLOCK_ROWS = 8_192
+PARTY_ROWS = 4_096
+FAN_OUT = 64
+SAMPLE_ROWS_PER_CHILD = 64
 
-_PIVOT_ITERATIONS = 2
-
-Comparison = Callable[[pa.Table, pa.Table], pa.Table]
+_ROOT = 0
+_NO_FOLD = -1
+_ROUTERS = "node bigint, feature array<bigint>, threshold array<double>, child array<bigint>"
+_BOXES = "node bigint, child bigint, rows bigint, low array<double>, high array<double>, is_block boolean"
 
 
 @dataclass(eq=False)
@@ -51,156 +48,204 @@ class NeighbourIndex(Learner):
 
     k: int
     cell_rows: int = CELL_ROWS
-    max_block_rows: int = MAX_BLOCK_ROWS
+    max_block_rows: int = BLOCK_ROWS
+    fan_out: int = FAN_OUT
     seed: int = SEED
 
     def _fit(self, dataset: DataFrame) -> NeighbourIndexModel:
         return self._build(NeighbourIndexModel, dataset)
 
     def _build(self, model: type[NeighbourIndexModel], dataset: DataFrame) -> NeighbourIndexModel:
-        examples = dataset.select("id", "features", "label")
-        cells = min(MAX_CELLS, math.ceil(examples.count() / self.cell_rows))
-        pivots = refine(RowSums(examples), [sample_features(examples, cells, self.seed)], _PIVOT_ITERATIONS)[0].means
-
-        # Ties go to the smaller id, so of any number of equal vectors only the first k can be
-        # anyone's neighbours, or k + 1 if the query is one of them and is to be left out.
-        contenders = top_per_group(examples, ["features"], ["id"], self.k + 1).drop("rank")
-        candidates = materialize(_in_cells(contenders, pivots))
-        sizes, radii = _totals_by(candidates, "cell", len(pivots), F.count("*"), F.max("distance"))
-        block_rows = min(self.max_block_rows, max(self.cell_rows, math.ceil(sizes.sum() / MIN_BLOCKS)))
-        return model(self.k, block_rows, candidates.drop("distance"), pivots, sizes.astype(int), radii)
+        fold = F.coalesce(*(["fold"] if "fold" in dataset.columns else []), F.lit(_NO_FOLD)).alias("fold")
+        examples = dataset.select("id", "features", "label", fold)
+        # Ties go to the smaller id, so of any number of equal vectors in a fold only the first k can
+        # be anyone's neighbours, or k + 1 if the query is one of them and is to be left out.
+        contenders = top_per_group(examples, ["features", "fold"], ["id"], self.k + 1)
+        rows = stage(contenders.select("id", vectors(), "label", "fold", F.lit(_ROOT).cast("bigint").alias("node")))
+        if not (count := rows.count()):
+            raise ValueError("There are no rows to learn from.")
+
+        spark = dataset.sparkSession
+        routers, boxes, blocks = [small_frame(spark, [], _ROUTERS)], [small_frame(spark, [], _BOXES)], []
+        crowded = small_frame(spark, [(_ROOT, count)] if count > self.max_block_rows else [], "node long, rows long")
+        while not crowded.isEmpty():
+            routers.append(stage(self._routers(rows.join(crowded, "node"))))
+            routed = _route(rows, routers[-1])
+            boxes.append(stage(_bounding_boxes(routed, self.max_block_rows)))
+            crowded = broadcast_if_small(boxes[-1].where("NOT is_block").selectExpr("child AS node", "rows"))
+            blocks.append(routed.join(crowded, "node", "left_anti").drop("parent"))
+            rows = routed.join(crowded, "node", "left_semi").drop("parent")
+        tables = (reduce(DataFrame.unionByName, parts) for parts in (blocks or [rows], routers, boxes))
+        return model(self.k, self.cell_rows, len(blocks), *tables)
+
+    def _routers(self, rows: DataFrame) -> DataFrame:
+        """How each node divides its rows, learned from a sample. The sample affects only the speed of a search."""
+        fan_out, block_rows = self.fan_out, self.max_block_rows
+
+        def learn(key: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
+            points = as_matrix(sample.sort_by("id")["features"])
+            splits, _ = grow_tree(points, 0.8 * block_rows * len(points) / key[1].as_py(), fan_out)
+            return pa.table({"node": [key[0]], **{name: [values] for name, values in splits._asdict().items()}})
+
+        # So many rows that they cannot all be copies of one vector.
+        size = SAMPLE_ROWS_PER_CHILD * max(fan_out, 2 * self.k + 2)
+        sample = rows.where(lottery_draw("id", self.seed) * F.col("rows") <= size)
+        return sample.groupBy("node", "rows").applyInArrow(learn, _ROUTERS)
 
 
 @dataclass(eq=False)
 class NeighbourIndexModel(FittedStage):
-    """The `candidates` with their cells, and each cell's pivot, size and radius."""
+    """The `candidates` with their blocks, and for the inner nodes of all `levels` their `routers` and `boxes`."""
 
     k: int
-    block_rows: int
+    cell_rows: int
+    levels: int
     candidates: DataFrame
-    pivots: np.ndarray
-    sizes: np.ndarray
-    radii: np.ndarray
+    routers: DataFrame
+    boxes: DataFrame
 
     def search(self, queries: DataFrame, exclude_self: bool = False, reach: float = 1.0) -> DataFrame:
         """Each query `id` with its k nearest candidates: `rank`, `neighbour_id`, `distance`, `neighbour_label`.
 
         Distances are Euclidean and compared at nine decimals; ties go to the smaller id. The search
-        is exact at a `reach` of 1. A smaller reach also skips cells that begin further off than
-        that share of the horizon: far cheaper, but it may miss some true neighbours. Each row's own
-        `reach` is the smallest at which it would have been found.
+        is exact at a `reach` of 1. A smaller reach also skips boxes that begin further off than
+        that share of the horizon: cheaper, but it may miss some true neighbours. `gap` is how far
+        from the query the neighbour's box begins.
         """
-        search = _Search(Cells(self.pivots, self.radii), self.sizes, self.block_rows, self.k + exclude_self, reach)
-        housed = materialize(_in_cells(queries.select("id", "features"), self.pivots).drop("distance"))
-
-        planned = StructType([*housed.schema]).add("horizon", "double").add("blocks", ArrayType(LongType()))
-        plans = materialize(self._meet(housed.withColumn("block", self._home_block()), search.plan, planned))
-
-        candidate = self.candidates.schema
-        found = StructType([housed.schema["id"]]).add("neighbour_id", candidate["id"].dataType)
-        found.add("distance", "double").add("neighbour_label", candidate["label"].dataType).add("reach", "double")
-        pairs = self._meet(plans.withColumn("block", F.explode("blocks")).drop("blocks"), search.find, found)
+        pairs = self._pairs(queries, BlockSearch(self.k + exclude_self, self.cell_rows, reach=max(reach, 1e-9)))
         if exclude_self:
             pairs = pairs.where(F.col("id") != F.col("neighbour_id"))
-        return top_per_group(pairs, ["id"], [at_decimals(F.col("distance")), "neighbour_id"], self.k)
-
-    def reach_for(self, recall: float, queries: DataFrame, exclude_self: bool = False, seed: int = SEED) -> float:
-        """The smallest reach that finds a share of the true neighbours, judged by an exact search for a sample."""
-        exact = self.search(uniform_sample(queries, "id", CALIBRATION_QUERIES, seed + 1), exclude_self)
-        return exact.agg(F.percentile("reach", recall)).first()[0] or 0.0
+        return self._nearest(pairs, "id")
+
+    def search_without_each_fold(self, queries: DataFrame, folds: int) -> DataFrame:
+        """What `search` would give if the candidates of the fold `left_out` were missing, for all folds at once."""
+        pairs = self._pairs(queries, BlockSearch(self.k, self.cell_rows, views=folds))
+        views = pairs.withColumn("left_out", F.explode(F.lit(list(range(folds))))).where("left_out != neighbour_fold")
+        return self._nearest(views, "id", "left_out")
+
+    def reach_for(
+        self,
+        recall: float,
+        queries: DataFrame,
+        exclude_self: bool = False,
+        confidence: float = 0.999,
+        seed: int = SEED,
+    ) -> float:
+        """A reach that finds at least the share `recall` of all true neighbours, with the given confidence.
+
+        It aims halfway between `recall` and 1 on an exact search for a sample of the queries, which
+        is as large as Hoeffding's inequality demands for that margin.
+        """
+        if recall >= 1:
+            return 1.0
+        margin = (1 - recall) / 2
+        size = math.ceil(-math.log1p(-confidence) / (2 * margin**2))
+        exact = self.search(uniform_sample(queries, "id", size, seed + 1), exclude_self)
+        reach = F.try_divide(F.col("gap"), F.max("distance").over(Window.partitionBy("id")))
+        return exact.withColumn("reach", reach).agg(F.percentile("reach", recall + margin)).first()[0] or 0.0
+
+    def comparisons(self, queries: DataFrame) -> int:
+        """How many distances an exact search computes."""
+        return self._visits(queries, BlockSearch(self.k, self.cell_rows)).agg(F.sum("compared")).first()[0] or 0
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.search(dataset)
 
-    def _home_block(self) -> Column:
-        """The block of a row, which takes a pseudo-random place in its cell's stretch of the line."""
-        start, size = (F.lit(values)[F.col("cell")] for values in (np.cumsum(self.sizes) - self.sizes, self.sizes))
-        return F.floor((start + F.pmod(F.xxhash64("id"), F.greatest(size, F.lit(1)))) / self.block_rows)
-
-    def _meet(self, visitors: DataFrame, compare: Comparison, schema: StructType) -> DataFrame:
-        """Compare each party of a `block`'s visitors with a copy of that block."""
-        (crowds,) = _totals_by(visitors, "block", self.sizes.sum() // self.block_rows + 1, F.count("*"))
-        parties = F.lit(np.ceil(crowds / self.block_rows).astype(np.int32))[F.col("block")]
-        visited = self.candidates.withColumn("block", self._home_block()).where(parties > 0)
-        copies = visited.withColumn("party", F.explode(F.sequence(F.lit(0), parties - 1)))
-        grouped = visitors.withColumn("party", F.pmod(F.hash("id"), parties)).groupBy("block", "party")
-        return grouped.cogroup(copies.groupBy("block", "party")).applyInArrow(
-            lambda party, block: compare(party, block) if party.num_rows else pa.table({}), schema
-        )
-
-
-def _in_cells(examples: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Add the nearest pivot as `cell`, and the `distance` to it."""
-    cell, distance = placement(pivots, pivots)
-    return examples.withColumns({"cell": cell, "distance": distance, "features": vectors()})
-
-
-def _totals_by(rows: DataFrame, index: str, length: int, *aggregates: Column) -> np.ndarray:
-    """One array per aggregate, with 0 where no row has that index."""
-    totals = np.zeros((len(aggregates), length))
-    for position, *values in rows.groupBy(index).agg(*aggregates).collect():
-        totals[:, position] = values
-    return totals
-
-
-@dataclass(frozen=True)
-class _Search:
-    """What a task does with one party of queries and one block of candidates."""
-
-    cells: Cells
-    sizes: np.ndarray
-    block_rows: int
-    wanted: int
-    reach: float
-
-    def plan(self, party: pa.Table, block: pa.Table) -> pa.Table:
-        """Give each query its `horizon`, and the `blocks` that it has to visit."""
-        points, homes = as_matrix(party["features"]), party["cell"].to_numpy()
-        horizons = self._horizons(points, homes, block)
-        # One entry for each piece of a cell, with the block that holds it.
-        ends = np.cumsum(self.sizes)
-        pieces = np.union1d(ends[ends < ends[-1]], np.arange(0, ends[-1], self.block_rows))
-        cells, blocks = np.searchsorted(ends, pieces, side="right"), pieces // self.block_rows
-        visits = [
-            np.unique(blocks[reaches <= self.reach])
-            for chunk in np.array_split(np.arange(len(points)), math.ceil(len(points) / CHUNK_ROWS))
-            for reaches in self.cells.reaches(points[chunk], homes[chunk], horizons[chunk], cells)
-        ]
-        plans = party.select(["id", "features", "cell"]).append_column("horizon", pa.array(horizons))
-        return plans.append_column("blocks", pa.array(visits, pa.list_(pa.int64())))
-
-    def find(self, party: pa.Table, block: pa.Table) -> pa.Table:
-        """Each query's nearest few among those cells of the block that are within its reach."""
-        if not block.num_rows:
-            return pa.table({})
-        block = block.sort_by("id")
-        points, others = as_matrix(party["features"]), as_matrix(block["features"])
-        horizons, cells = party["horizon"].to_numpy(), block["cell"].to_numpy()
-        present, pairs = np.unique(cells), []
-        for cell, reaches in zip(present, self.cells.reaches(points, party["cell"].to_numpy(), horizons, present).T):
-            guests, members = np.flatnonzero(reaches <= self.reach), np.flatnonzero(cells == cell)
-            if len(guests):
-                rows, columns, distances = nearest_pairs(points[guests], others[members], self.wanted, horizons[guests])
-                pairs.append((guests[rows], members[columns], distances, reaches[guests[rows]]))
-        if not pairs:
-            return pa.table({})
-        rows, columns, distances, reaches = keep_nearest(self.wanted, *map(np.concatenate, zip(*pairs)))
-        return pa.table(
-            {
-                "id": party["id"].take(rows),
-                "neighbour_id": block["id"].take(columns),
-                "distance": distances,
-                "neighbour_label": block["label"].take(columns),
-                "reach": reaches,
-            }
-        )
-
-    def _horizons(self, points: np.ndarray, homes: np.ndarray, block: pa.Table) -> np.ndarray:
-        """How far each query must look within its home cell. Where that is too small, the horizon is infinite."""
-        horizons, cells = np.full(len(points), np.inf), block["cell"].to_numpy()
-        for home in np.unique(homes):
-            residents, members = homes == home, block["features"].filter(cells == home)
-            if len(members) >= self.wanted:
-                *_, distances = nearest_pairs(points[residents], as_matrix(members), self.wanted, horizons[residents])
-                horizons[residents] = distances.reshape(-1, self.wanted).max(axis=1) + 2 * TOLERANCE
-        return horizons
+    def _nearest(self, pairs: DataFrame, *keys: str) -> DataFrame:
+        return top_per_group(pairs, keys, [at_decimals(F.col("distance")), "neighbour_id"], self.k)
+
+    def _pairs(self, queries: DataFrame, search: BlockSearch) -> DataFrame:
+        return self._visits(queries, search).select("id", F.inline("found"))
+
+    def _visits(self, queries: DataFrame, search: BlockSearch) -> DataFrame:
+        """One row for each query and block that it has searched, with what it `found` there."""
+        housed = stage(queries.select("id", vectors(), F.lit(_ROOT).cast("bigint").alias("node")))
+        for _ in range(self.levels):
+            housed = _route(housed, self.routers).drop("parent")
+        at_home = stage(self._search_blocks(housed.withColumn("horizon", F.lit(math.inf)), search))
+        if not self.levels:
+            return at_home
+
+        walking = at_home.select("id", "features", "horizon", F.col("node").alias("home"))
+        walking, arrived = walking.withColumn("node", F.lit(_ROOT).cast("bigint")), []
+        for _ in range(self.levels):
+            descend = partial(_descend, reach=search.reach)
+            below = stage(_meet(walking, self.boxes, descend, f"{walking.schema.toDDL()}, is_block boolean"))
+            arrived.append(below.where("is_block AND node != home").drop("is_block", "home"))
+            walking = below.where("NOT is_block").drop("is_block")
+        return at_home.unionByName(self._search_blocks(reduce(DataFrame.union, arrived), search))
+
+    def _search_blocks(self, visitors: DataFrame, search: BlockSearch) -> DataFrame:
+        types = dict(self.candidates.dtypes)
+        neighbour = f"neighbour_id {types['id']}, neighbour_label {types['label']}, neighbour_fold int"
+        found = f"found array<struct<{neighbour}, distance double, gap double>>"
+        schema = f"{visitors.schema.toDDL()}, compared bigint, {found}"
+        return _meet(visitors, self.candidates, partial(_search_block, search=search), schema)
+
+
+def _meet(visitors: DataFrame, hosts: DataFrame, handle: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Hand each party of a `node`'s stored visitors, with a copy of the node's rows in `hosts`, to `handle`."""
+    crowds = broadcast_if_small(visitors.groupBy("node").agg(F.ceil(F.count("*") / PARTY_ROWS).alias("parties")))
+    parties = visitors.join(crowds, "node").withColumn("party", F.pmod(F.xxhash64("id"), "parties")).drop("parties")
+    copies = hosts.join(crowds, "node").withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)))
+    left, right = (spread_by(side, "node", "party").groupBy("node", "party") for side in (parties, copies))
+    return left.cogroup(right).applyInArrow(
+        lambda party, host: handle(party.drop_columns("party"), host) if party.num_rows else pa.table({}), schema
+    )
+
+
+def _route(rows: DataFrame, routers: DataFrame) -> DataFrame:
+    """Move stored rows from their `node`, now `parent`, to one of its children. Rows in a block stay there."""
+
+    def choose(party: pa.Table, router: pa.Table) -> pa.Table:
+        if not router.num_rows:
+            return party.append_column("leaf", pa.nulls(party.num_rows, pa.int64()))
+        splits = Splits(*(router[name][0].values.to_numpy() for name in Splits._fields))
+        return party.append_column("leaf", pa.array(splits.route(as_matrix(party["features"]))))
+
+    chosen = _meet(rows, routers, choose, f"{rows.schema.toDDL()}, leaf bigint")
+    child = F.when(F.col("leaf").isNull(), F.col("node")).otherwise(F.xxhash64("node", "leaf"))
+    return stage(chosen.withColumns({"parent": F.col("node"), "node": child}).drop("leaf"))
+
+
+def _bounding_boxes(routed: DataFrame, block_rows: int) -> DataFrame:
+    def partial_boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = as_matrix(batch["features"])
+            _, first, group, rows = np.unique_all(batch["node"].to_numpy())
+            ordered, starts = points[np.argsort(group)], np.cumsum(rows) - rows
+            ends = [list(end.reduceat(ordered, starts)) for end in (np.minimum, np.maximum)]
+            keys = [batch[name].take(first) for name in ("parent", "node")]
+            yield pa.record_batch([*keys, rows, *ends], ["node", "child", "rows", "low", "high"])
+
+    sides = (
+        routed.mapInArrow(partial_boxes, _BOXES.rpartition(",")[0])
+        .select("node", "child", "rows", F.posexplode(F.arrays_zip("low", "high")))
+        .groupBy("node", "child", "pos")
+        .agg(F.sum("rows").alias("rows"), F.min("col.low").alias("low"), F.max("col.high").alias("high"))
+        .groupBy("node", "child", "rows")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "low", "high"))).alias("sides"))
+    )
+    is_block = (F.col("rows") <= block_rows) | (F.col("sides.low") == F.col("sides.high"))
+    return sides.select("node", "child", "rows", "sides.low", "sides.high", is_block.alias("is_block"))
+
+
+def _descend(party: pa.Table, boxes: pa.Table, reach: float) -> pa.Table:
+    """Each query once for every child of its node that is within its reach."""
+    gaps_to = BoxGaps(as_matrix(party["features"]), *(np.stack(boxes[end].to_numpy()) for end in ("low", "high")))
+    gaps = np.array([gaps_to(np.arange(party.num_rows), box) for box in range(boxes.num_rows)])
+    box, row = np.nonzero(gaps <= reach * party["horizon"].to_numpy())
+    moved = party.take(row).drop_columns("node").append_column("node", boxes["child"].take(box))
+    return moved.append_column("is_block", boxes["is_block"].take(box))
+
+
+def _search_block(party: pa.Table, block: pa.Table, search: BlockSearch) -> pa.Table:
+    block = block.sort_by("id").combine_chunks()
+    folds = block["fold"].to_numpy() if search.views > 1 else np.full(block.num_rows, _NO_FOLD)
+    points, others = as_matrix(party["features"]), as_matrix(block["features"])
+    pairs, horizons, compared = search(points, party["horizon"].to_numpy(), others, folds)
+    fields = {f"neighbour_{name}": block[name].chunk(0).take(pairs.columns) for name in ("id", "label", "fold")}
+    found = pa.record_batch(fields | {"distance": pairs.distances, "gap": pairs.gaps}).to_struct_array()
+    offsets = np.searchsorted(pairs.rows, np.arange(party.num_rows + 1)).astype(np.int32)
+    results = {"horizon": horizons, "compared": compared, "found": pa.ListArray.from_arrays(offsets, found)}
+    return pa.table(dict(zip(party.column_names, party.columns)) | results)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import product
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.defaults import FOLDS
 from marketlens.ml.lineups import Lineup
+from marketlens.ml.neighbour_search import NeighbourIndex
 from marketlens.operators import classification, regression
 from marketlens.operators.ranking import leaderboard
 from marketlens.operators.reshape import stack
@@ -63,20 +63,24 @@ def cross_validate(lineup: Lineup, train: DataFrame, folds: int, measure: Measur
     """Fit each model afresh without each `fold` of `train`, and measure it on that fold and on the fitted rows.
 
     One row per model: `train_rows`, then over the folds `cv_<metric>_mean`, `cv_<metric>_std` (the
-    population's) and `train_<metric>_mean`.
+    population's) and `train_<metric>_mean`. Neighbour models serve all folds from one search.
     """
 
-    def trial(model_and_fold: tuple[str, int]) -> list[tuple]:
+    def trial(model_and_fold: tuple[str, int | None]) -> list[tuple]:
         name, fold = model_and_fold
-        held_out = F.col("fold") == fold
-        model = lineup[name].copy().fit(train.where(~held_out))
-        figures = measure(predict(model, train).withColumn("held_out", held_out), ["held_out"])
+        if fold is None:
+            predictions = lineup[name].copy().fit(train).transform_without_each_fold(train, folds)
+        else:
+            model = lineup[name].copy().fit(train.where(F.col("fold") != fold))
+            predictions = predict(model, train).withColumn("left_out", F.lit(fold))
+        figures = measure(predictions.withColumn("held_out", F.expr("fold = left_out")), ["left_out", "held_out"])
         return [(name, *row) for row in figures.select("held_out", *metrics).collect()]
 
     spark, train_rows = train.sparkSession, train.count()
     if train_rows < folds:
         raise ValueError(f"{train_rows} training rows are too few for {folds} folds.")
-    trials = map_concurrently(spark, trial, product(lineup, range(folds))).values()
+    runs = {name: [None] if isinstance(model, NeighbourIndex) else range(folds) for name, model in lineup.items()}
+    trials = map_concurrently(spark, trial, [(name, fold) for name in runs for fold in runs[name]]).values()
     schema = ", ".join(["model string", "held_out boolean", *(f"{metric} double" for metric in metrics)])
     summaries = [F.lit(train_rows).cast("bigint").alias("train_rows")]
     for metric in metrics:

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.ml.knn import NeighbourMean
 from marketlens.ml.neighbour_search import NeighbourIndex
@@ -23,10 +24,11 @@ def awkward_points():
 
 
 @pytest.mark.parametrize(("cell_rows", "block_rows", "exclude_self"), [(12, 500, False), (150, 40, True)])
-def test_search_equals_measuring_every_pair(spark, cell_rows, block_rows, exclude_self):
+def test_search_equals_measuring_every_pair(spark, monkeypatch, cell_rows, block_rows, exclude_self):
+    monkeypatch.setattr("marketlens.ml.neighbour_search.PARTY_ROWS", 150)
     points = awkward_points()
     examples = examples_of(spark, points)
-    found = NeighbourIndex(4, cell_rows, block_rows).fit(examples).search(examples, exclude_self)
+    found = NeighbourIndex(4, cell_rows, block_rows, fan_out=6).fit(examples).search(examples, exclude_self)
     expected = [
         (key, rank, neighbour, pytest.approx(distance))
         for key, point in enumerate(points)
@@ -82,3 +84,20 @@ def test_blocks_so_small_that_some_are_empty(spark):
     found = index.search(examples_of(spark, points[25:]))
     expected = [neighbour for point in points[25:] for neighbour in nearest(point, points[:25], 3)[0]]
     assert [neighbour for *_, neighbour in rows_of(found, "id", "rank", "neighbour_id")] == expected
+
+
+def test_one_search_serves_every_fold(spark):
+    points = awkward_points()
+    examples = examples_of(spark, points).withColumn("fold", (F.col("id") % 3).cast("int"))
+    found = NeighbourIndex(4, cell_rows=8, max_block_rows=100).fit(examples).search_without_each_fold(examples, 3)
+    outside = [np.flatnonzero(np.arange(len(points)) % 3 != fold) for fold in range(3)]
+    expected = [kept[at] for point in points for kept in outside for at in nearest(point, points[kept], 4)[0]]
+    assert [neighbour for *_, neighbour in rows_of(found, "id", "left_out", "rank", "neighbour_id")] == expected
+
+
+def test_ten_times_the_orders_need_far_less_than_a_hundred_times_the_comparisons(spark, medium_dir, large_dir):
+    per_query = []
+    for folder in medium_dir, large_dir:
+        examples = examples_of(spark, feature_matrix("delivery_features", folder, "order_id"))
+        per_query.append(NeighbourIndex(7).fit(examples).comparisons(examples.where("id < 500")) / 500)
+    assert per_query[1] < 3 * per_query[0] and per_query[1] < 0.07 * examples.count()
