@@ -3,7 +3,7 @@ WITH folds AS (
     -- The CRC-32 of the id's digits, bit by bit.
     SELECT doc_id,
            xor(list_reduce(
-               flatten([[(ascii(digit) >> place) & 1 FOR place IN range(8)] FOR digit IN string_split(doc_id::TEXT, '')]),
+               flatten([[(ascii(digit) >> n) & 1 FOR n IN range(8)] FOR digit IN string_split(doc_id::TEXT, '')]),
                lambda crc, next: xor(crc >> 1, (xor(crc, next) & 1) * 3988292384),
                4294967295
            ), 4294967295) % 7 = 2 AS held_out

@@ -1,16 +1,19 @@
 -- uses: document_words
-WITH RECURSIVE shingles AS (
-    SELECT doc_id,
-           unnest(list_distinct([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))])) AS shingle
+WITH RECURSIVE placed AS (
+    SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM document_words
-    WHERE len(words) > 0
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward) AS shingle
+    FROM placed
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(total - 2, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
     FROM shingles a JOIN shingles b USING (shingle)
     GROUP BY ALL
-), links AS (
+), links AS MATERIALIZED (
     SELECT one, other
     FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * common >= 90 * (a.n_shingles + b.n_shingles - common)

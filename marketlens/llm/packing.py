@@ -111,9 +111,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 20
 
     A short sequence is padded to `sequence_length`, unless its own length is a power of two.
     """
-    gathered = pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("all")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    gathered = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("all"))
     used = F.col("n_tokens")
     ids = F.aggregate("all", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece["ids"]))
     length = F.when(F.bit_count(used) == 1, used).otherwise(sequence_length)

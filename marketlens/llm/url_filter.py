@@ -52,7 +52,7 @@ def parse_urls(pages: DataFrame, url_column: str = "url", *kept: Column) -> Data
     is_nested = name.rlike(rf"\.({'|'.join(COUNTRY_SECOND_LEVELS)})\.[a-z][a-z]$")
 
     def last_labels(count: int) -> Column:
-        return F.when(is_nested, F.substring_index(name, ".", -count - 1)).otherwise(F.substring_index(name, ".", -count))
+        return F.call_function("substring_index", name, F.lit("."), -count - is_nested.cast("int"))
 
     return located.withColumns(
         {
@@ -85,14 +85,15 @@ class HostReputation:
                 members = hosts.groupBy(F.col(level).alias("member"), F.col(parent or level).alias("name"))
                 members = scratch.keep(members.agg(*summed, F.count("*").alias("hosts")))
                 if parent:
-                    priors = posteriors[parent].select("name", F.col("rate").alias("prior"), F.col("hosts").alias("load"))
+                    priors = posteriors[parent].selectExpr("name", "rate AS prior", "hosts AS load")
                     members = join_groups(members, priors, ["name"], "load", "member")
                 else:
                     members = members.withColumn("prior", F.lit(overall))
                 strength = strengths[level] = _prior_strength(members)
                 weight = (F.col("pages") + strength).alias("weight")
                 rate = ((F.col("bad") + strength * F.col("prior")) / weight).alias("rate")
-                posteriors[level] = keep(members.select(F.col("member").alias("name"), "hosts", "pages", "bad", rate, weight))
+                posterior = members.select(F.col("member").alias("name"), "hosts", "pages", "bad", rate, weight)
+                posteriors[level] = keep(posterior)
         return cls(overall, strengths, posteriors)
 
     def judge(
@@ -161,7 +162,8 @@ def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) ->
 
     is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
     verdicts = labels.select("doc_id", is_bad.alias("bad")).dropna()
-    labelled = texts(documents).where(F.col("text") != "").select("doc_id", content(F.col("text"))).join(verdicts, "doc_id")
+    contents = texts(documents).where(F.col("text") != "").select("doc_id", content(F.col("text")))
+    labelled = contents.join(verdicts, "doc_id")
     article = F.regexp_extract("html", r"(?s)<article>(?:<h1>.*?</h1>)?(.*)</article>", 1)
     shown = pages.select("url", content(F.regexp_replace(article, r"<[^<>]*>|&#?\w+;", "")))
     return shown.join(keep(labelled.groupBy("content").agg(F.max("bad").alias("bad"))), "content").drop("content")

@@ -61,5 +61,6 @@ def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, b
 
 def test_other_column_names_and_an_empty_table(spark, byte_tokenizer):
     renamed = spark.createDataFrame([(3, prose(random.Random(0), 5), 0)], "number int, body string, doc_id int")
-    assert rows_of(pack_documents(renamed, byte_tokenizer, 1, id_column="number", text_column="body"), "doc_id") == [(3,)]
+    pieces = pack_documents(renamed, byte_tokenizer, 1, id_column="number", text_column="body")
+    assert rows_of(pieces, "doc_id") == [(3,)]
     assert pack_documents(documents_of(spark, []), byte_tokenizer, 1).collect() == []

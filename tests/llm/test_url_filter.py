@@ -107,7 +107,8 @@ def test_pages_take_the_labels_of_the_documents_that_they_show(spark):
     documents = documents_of(spark, [(1, "Tea & cake.\nMore."), (2, "Buy now"), (3, "Unlabelled"), (4, None)])
     labels = spark.createDataFrame([(1, 1, 0), (2, 0, None), (4, 0, 0)], "doc_id long, quality int, toxic int")
     articles = {"a": "<h1>Tea</h1><p>Tea &amp; cake.</p><p>More.</p>", "b": "<p>Buy now", "c": "Unlabelled"}
-    pages = [*((url, f"<nav>x</nav><article>{body}</article>") for url, body in articles.items()), ("d", None), ("e", "")]
+    pages = [(url, f"<nav>x</nav><article>{body}</article>") for url, body in articles.items()]
+    pages += [("d", None), ("e", "")]
     found = page_outcomes(spark.createDataFrame(pages, "url string, html string"), documents, labels)
     assert rows_of(found) == [("a", False), ("b", True)]
 
