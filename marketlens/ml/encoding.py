@@ -14,6 +14,7 @@ from marketlens.ml.stages import FittedStage, Learner
 from marketlens.operators.reshape import number_columns, text_columns, to_long
 from marketlens.runtime import concurrently
 
+MAX_LEVELS_SETTING = "spark.marketlens.maxLevels"
 MAX_LEVELS = 5_000
 
 
@@ -23,14 +24,15 @@ class FeatureEncoder(Learner):
 
     Numbers are scaled by their population standard deviation, where Spark's `StandardScaler` would
     use the sample's. With `drop_first`, each category's smallest level gets no indicator. A null
-    category counts as `missing_level`, if that is given.
+    category counts as `missing_level`, if that is given. More than `max_levels` levels in all are
+    refused, as they usually mean an id column; the session setting `MAX_LEVELS_SETTING` is its default.
     """
 
     numbers: Sequence[str] = ()
     categories: Sequence[str] = ()
     drop_first: bool = True
     missing_level: str | None = None
-    max_levels: int = MAX_LEVELS
+    max_levels: int | None = None
 
     @classmethod
     def of_columns(cls, rows: DataFrame, exclude: Collection[str]) -> FeatureEncoder:
@@ -54,10 +56,11 @@ class FeatureEncoder(Learner):
         }
 
     def _levels(self, dataset: DataFrame) -> dict[str, list[str]]:
+        limit = self.max_levels or int(dataset.sparkSession.conf.get(MAX_LEVELS_SETTING, str(MAX_LEVELS)))
         texts = dataset.select(*(_level(name, self.missing_level).alias(name) for name in self.categories))
-        found = to_long(texts, self.categories, "string").dropna().distinct().take(self.max_levels + 1)
-        if len(found) > self.max_levels:
-            raise ValueError(f"{', '.join(self.categories)} have more than {self.max_levels} levels to encode.")
+        found = to_long(texts, self.categories, "string").dropna().distinct().take(limit + 1)
+        if len(found) > limit:
+            raise ValueError(f"{', '.join(self.categories)} have more than {limit} levels; see {MAX_LEVELS_SETTING}.")
         first = 1 if self.drop_first else 0
         levels = {name: sorted(level for column, level in found if column == name)[first:] for name in self.categories}
         return {name: kept for name, kept in levels.items() if kept}

@@ -17,41 +17,50 @@ from marketlens.ml.knn import NeighbourMean, NeighbourVote
 from marketlens.ml.linear import LeastSquares, PenalisedLogistic
 from marketlens.ml.stages import FittedStage
 from marketlens.ml.svm import CalibratedLinearSVM
-from marketlens.ml.svr import KernelSVR
+from marketlens.ml.svr import LANDMARKS, KernelSVR
 
 Lineup = Mapping[str, Estimator]
 
-_BOOSTING = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1}
+CHURN_FOREST_DEPTH = 14
+DELIVERY_FOREST_DEPTH = 10
+LEARNING_RATE = 0.1
+
+_BOOSTING = {"maxIter": 100, "maxDepth": 3}
 # Several forests are grown at once, and at Spark's default their histograms could fill a small executor.
 _FOREST = {"maxMemoryInMB": 24}
 
 
-def classifiers(seed: int = SEED, forest_depth: int = 10) -> dict[str, Estimator]:
+def classifiers(seed: int = SEED, forest_depth: int = CHURN_FOREST_DEPTH) -> dict[str, Estimator]:
     """The seven churn classifiers."""
     forest = RandomForestClassifier(
         **_FOREST, numTrees=100, featureSubsetStrategy="sqrt", maxDepth=forest_depth, maxBins=64, seed=seed
     )
+    boosting = GBTClassifier(**_BOOSTING, stepSize=LEARNING_RATE, maxBins=128, seed=seed)
     return {
         "LogisticRegression": PenalisedLogistic(),
         "DecisionTree": _on_single_precision(DecisionTreeClassifier(maxDepth=30, maxBins=256, seed=seed)),
         "RandomForest": _on_single_precision(forest),
-        "GradientBoosting": _on_single_precision(GBTClassifier(**_BOOSTING, maxBins=128, seed=seed)),
+        "GradientBoosting": _on_single_precision(boosting),
         "SVM": CalibratedLinearSVM(seed=seed),
         "KNN": NeighbourVote(seed=seed),
         "NaiveBayes": GaussianNaiveBayes(),
     }
 
 
-def regressors(seed: int = SEED, forest_depth: int = 6) -> dict[str, Estimator]:
+def regressors(
+    seed: int = SEED, forest_depth: int = DELIVERY_FOREST_DEPTH, landmarks: int = LANDMARKS
+) -> dict[str, Estimator]:
     """The five delivery regressors. Each further level of the forest doubles the histograms that it shuffles."""
     forest = RandomForestRegressor(
-        **_FOREST, numTrees=200, featureSubsetStrategy="all", maxDepth=forest_depth, minInstancesPerNode=5, seed=seed
+        **_FOREST, numTrees=200, featureSubsetStrategy="all", maxDepth=forest_depth, seed=seed
     )
+    # Spark fits each tree to the gradient of the squared error, which is twice the residual.
+    boosting = GBTRegressor(**_BOOSTING, stepSize=LEARNING_RATE / 2, seed=seed)
     return {
         "LinearRegression": LeastSquares(),
         "RandomForestRegressor": _on_single_precision(forest),
-        "GradientBoostingRegressor": _on_single_precision(GBTRegressor(**_BOOSTING, seed=seed)),
-        "SVR": KernelSVR(seed=seed),
+        "GradientBoostingRegressor": _on_single_precision(boosting),
+        "SVR": KernelSVR(landmarks=landmarks, seed=seed),
         "KNNRegressor": NeighbourMean(seed=seed),
     }
 

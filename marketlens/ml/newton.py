@@ -7,6 +7,7 @@ such as the folds of one model, can share each pass.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
 import numpy as np
@@ -17,6 +18,10 @@ from marketlens.ml.batches import RowSums
 Terms = Callable[..., np.ndarray]
 
 
+class NotConvergedWarning(UserWarning):
+    """A fit used up its passes and gives the best weights that it had found."""
+
+
 def with_intercept(design: np.ndarray) -> np.ndarray:
     """The design with a last column of ones."""
     return np.column_stack([design, np.ones(len(design))])
@@ -39,6 +44,7 @@ def minimise(
     """For each row of `start`, the weights w that minimise that problem's summed loss plus w'(penalty)w / 2.
 
     A problem is solved once its next step promises to gain less than `tolerance` of its objective.
+    Running out of passes before that is reported by a `NotConvergedWarning`.
     """
     weights, steps = start.astype(float), np.zeros(start.shape)
     objectives, gains = np.full(len(start), np.inf), np.full(len(start), np.inf)
@@ -55,7 +61,8 @@ def minimise(
                 gains[problem] /= 4
         unsolved = [problem for problem in unsolved if gains[problem] > tolerance * max(1.0, objectives[problem])]
         if not unsolved:
-            break
+            return weights
+    warnings.warn(f"The fit has not converged in {max_iterations} passes.", NotConvergedWarning, stacklevel=2)
     return weights
 
 

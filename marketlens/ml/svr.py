@@ -14,6 +14,8 @@ from marketlens.ml.moments import feature_moments
 from marketlens.ml.newton import free_intercept, loss_terms, minimise, with_intercept
 from marketlens.ml.stages import FittedStage, Learner
 
+LANDMARKS = 384
+
 # The corners of the loss are smoothed over this share of the target's standard deviation.
 _SMOOTHING = 0.01
 
@@ -30,8 +32,8 @@ class KernelSVR(Learner):
 
     cost: float = 10.0
     epsilon: float = 0.1
-    landmarks: int = 384
-    max_iterations: int = 50
+    landmarks: int = LANDMARKS
+    max_iterations: int = 500
     tolerance: float = 2e-4
     seed: int = SEED
 

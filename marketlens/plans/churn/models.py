@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.ml.experiment import Experiment, Split
 from marketlens.ml.explain import feature_importance
-from marketlens.ml.lineups import Lineup, choose, classifiers
+from marketlens.ml.lineups import CHURN_FOREST_DEPTH, Lineup, choose, classifiers
 from marketlens.ml.pca import PrincipalComponents
 from marketlens.ml.validation import cross_validate_classifiers, fit_all, predict, predict_all
 from marketlens.operators.classification import METRICS, roc_area, scorecard
@@ -42,9 +42,9 @@ def on_principal_components(experiment: Experiment, feature_names: list[str]) ->
     return Experiment(materialize(pca.fit(experiment.train).leading(count).transform(experiment.examples))), count
 
 
-def churn_scores(spark: SparkSession, data_dir: str, model: str, split: Split = Split()) -> DataFrame:
+def churn_scores(spark: SparkSession, data_dir: str, model: str, split: Split = Split(), **settings: int) -> DataFrame:
     """Fit the named classifier on the training customers and score every customer."""
-    estimator = choose(classifiers(split.seed), model)
+    estimator = choose(classifiers(split.seed, **settings), model)
     experiment = encoded_customers(spark, data_dir).experiment(split)
     return _per_customer(predict(estimator.fit(experiment.train), experiment.examples))
 
@@ -59,9 +59,9 @@ def churn_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_scores(spark, data_dir, "DecisionTree")
 
 
-def churn_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_random_forest(spark: SparkSession, data_dir: str, forest_depth: int = CHURN_FOREST_DEPTH) -> DataFrame:
     """Every customer's churn probability under a forest of 100 trees."""
-    return churn_scores(spark, data_dir, "RandomForest")
+    return churn_scores(spark, data_dir, "RandomForest", forest_depth=forest_depth)
 
 
 def churn_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:

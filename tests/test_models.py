@@ -7,16 +7,17 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
 from marketlens.ml.bayes import GaussianNaiveBayes
-from marketlens.ml.encoding import nominal
+from marketlens.ml.encoding import MAX_LEVELS_SETTING, FeatureEncoder, nominal
 from marketlens.ml.knn import NeighbourMean, NeighbourVote
 from marketlens.ml.linear import LeastSquares, PenalisedLogistic
-from marketlens.ml.lineups import classifiers
+from marketlens.ml.lineups import classifiers, regressors
+from marketlens.ml.newton import NotConvergedWarning
 from marketlens.ml.svm import CalibratedLinearSVM
 from marketlens.ml.svr import KernelSVR
 from marketlens.ml.validation import cross_validate_classifiers, cross_validate_regressors, predict
 from marketlens.operators.sampling import assign_folds
 from tests.exhaustive import least_squares, naive_bayes
-from tests.support import assert_same_rows, examples_of, indexed
+from tests.support import assert_same_rows, examples_of, indexed, settings
 
 RANDOM = np.random.default_rng(5)
 FEATURES = np.column_stack([RANDOM.normal(size=(400, 3)), RANDOM.random((400, 5)) < 0.05])
@@ -133,3 +134,30 @@ def test_classifier_cross_validation_flags_a_memorising_tree(spark):
     accuracies = [((score > 0.5) == CLASSES)[folds == fold].mean() for fold, score in enumerate(scores)]
     assert results.loc["NaiveBayes", "cv_accuracy_mean"] == pytest.approx(np.mean(accuracies))
     assert results.loc["DecisionTree", "verdict"] == "overfit"
+
+
+def test_a_boosting_step_moves_a_residual_of_one_by_a_tenth(spark):
+    # The first stump takes the large effect and leaves residuals of -1 and 1 for the second.
+    examples = examples_of(spark, [[0, 0], [0, 1], [1, 0], [1, 1]], [0, 2, 10, 12])
+    boosting = regressors()["GradientBoostingRegressor"].getStages()[-1].setParams(maxIter=2, maxDepth=1)
+    assert list(outputs(boosting.fit(examples), examples)["prediction"]) == pytest.approx([0.9, 1.1, 10.9, 11.1])
+
+
+def test_a_forest_can_give_one_row_a_leaf_and_its_depth_can_be_set(spark):
+    examples = examples_of(spark, np.arange(8)[:, None], [0, 0, 0, 100, 0, 0, 0, 0])
+    fits = (regressors(forest_depth=depth)["RandomForestRegressor"].fit(examples) for depth in (1, 4))
+    shallow, deep = (outputs(forest, examples)["prediction"][3] for forest in fits)
+    assert shallow < 45 < 55 < deep
+
+
+def test_kernel_regression_says_when_it_has_not_converged(spark):
+    with pytest.warns(NotConvergedWarning, match="2 passes"):
+        KernelSVR(landmarks=20, max_iterations=2).fit(examples_of(spark, FEATURES, TARGETS))
+
+
+def test_the_limit_on_levels_is_a_session_setting(spark):
+    rows = spark.range(5_001).selectExpr("string(id) AS shop")
+    with pytest.raises(ValueError, match=MAX_LEVELS_SETTING):
+        FeatureEncoder(categories=["shop"]).fit(rows)
+    with settings(spark, {MAX_LEVELS_SETTING: "6000"}):
+        assert len(FeatureEncoder(categories=["shop"]).fit(rows).feature_names) == 5_000
