@@ -21,7 +21,7 @@ from marketlens.operators.updates import (
     unchanged_orders,
 )
 from marketlens.plans.churn.datasets import FACT_TABLES, facts_of
-from marketlens.runtime import broadcast_if_small, concurrently, fits_broadcast, materialize, work_folder
+from marketlens.runtime import broadcast_if_small, concurrently, materialize, with_size, work_folder
 from marketlens.sources.keyed_table import KeyedTable
 from marketlens.sources.marketplace import Tables, read_table, read_tables
 from marketlens.sources.results import ResultStore
@@ -73,10 +73,8 @@ def refresh_customers(activity: KeyedTable, tables: Tables, orders: DataFrame, c
     merged = orders.join(changes, "order_id", "left_anti").unionByName(changes.select(orders.columns))
     their_orders = materialize(merged.join(identities, "customer_id", "left_semi").select(*ORDER_COLUMNS))
     scope = {**tables, "market_orders": their_orders, "customers": identities}
-    # Picking out their items, payments and reviews first pays off only if that takes no shuffle.
-    if fits_broadcast(their_orders.count()):
-        wanted = F.broadcast(their_orders.select("order_id"))
-        scope |= {name: tables[name].join(wanted, "order_id", "left_semi") for name in _ORDER_DETAILS}
+    wanted = with_size(their_orders.select("order_id"), their_orders.count())
+    scope |= {name: tables[name].join(wanted, "order_id", "left_semi") for name in _ORDER_DETAILS}
     refreshed = materialize(customer_activity(facts_of(scope)))
     activity.upsert(refreshed, delete=affected.join(refreshed, CUSTOMER, "left_anti"))
 

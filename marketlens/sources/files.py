@@ -35,14 +35,18 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        draft = self._path.suffix(".draft")
-        stream = self._system.create(draft, False)
+        draft = Location(self._spark, f"{self.path}.draft")
+        draft.rewrite_text(text)
+        if not self._system.rename(draft._path, self._path):
+            raise OSError(f"Could not create {self.path}")
+
+    def rewrite_text(self, text: str) -> None:
+        """Give a small file new content in place."""
+        stream = self._system.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path):
-            raise OSError(f"Could not create {self.path}")
 
     def remove(self) -> None:
         self._system.delete(self._path, True)

@@ -16,14 +16,18 @@ class KeyedTable:
     """One row per key, stored as a full copy plus the batches of changes made since.
 
     A batch writes only the rows that it changes, and appears whole or not at all. Once
-    `max_change_batches` have piled up they are folded into a new full copy, which keeps reads cheap.
+    `max_change_batches` have piled up they are merged into one, which keeps reads cheap. The full
+    copy is rewritten only when the changes have reached `max_changed_share` of its rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, max_change_batches: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, max_change_batches: int = 16, max_changed_share: float = 0.25
+    ) -> None:
         self.spark = spark
         self.path = path
         self.key = key
         self.max_change_batches = max_change_batches
+        self.max_changed_share = max_changed_share
         self._folder = VersionedFolder(spark, path)
 
     def exists(self) -> bool:
@@ -49,9 +53,13 @@ class KeyedTable:
 
         full_copy, batches = self._live_versions()
         if len(batches) >= self.max_change_batches:
-            self.replace(self.read())
-            # The copy that was just superseded stays, because readers may still be using it.
-            self._folder.discard_own_before(full_copy.number)
+            latest = self._latest_changes(batches)
+            if latest.count() >= self.max_changed_share * self._scan(full_copy).count():
+                self.replace(self.read())
+            else:
+                self._publish(latest, full=False, merged=True)
+            # What was just superseded stays, because readers may still be using it.
+            self._folder.discard_own_before(batches[-1].number, but=[full_copy.number])
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
@@ -59,23 +67,31 @@ class KeyedTable:
         rows = self._scan(full_copy)
         if not batches:
             return rows
-        changes = stack({batch.number: self._scan(batch) for batch in batches}, "_version")
+        untouched = rows.join(self._changes(batches).select(self.key), self.key, "left_anti")
+        changed = self._latest_changes(batches).where(~F.col(_DELETED))
+        return untouched.select(rows.columns).unionByName(changed.select(rows.columns))
+
+    def _changes(self, batches: list[Version]) -> DataFrame:
+        return stack({batch.number: self._scan(batch) for batch in batches}, "_version")
+
+    def _latest_changes(self, batches: list[Version]) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
-        latest = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(_DELETED))
-        untouched = rows.join(changes.select(self.key), self.key, "left_anti")
-        return untouched.select(rows.columns).unionByName(latest.select(rows.columns))
+        return self._changes(batches).withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_version")
 
-    def _publish(self, rows: DataFrame, full: bool) -> None:
-        self._folder.publish(rows.write.parquet, full=full, types=dict(rows.dtypes))
+    def _publish(self, rows: DataFrame, full: bool, merged: bool = False) -> None:
+        # In key order, a file's statistics let a lookup skip most of it.
+        writer = rows.sortWithinPartitions(self.key).write
+        self._folder.publish(writer.parquet, full=full, merged=merged, types=dict(rows.dtypes))
 
     def _scan(self, version: Version) -> DataFrame:
         return self.spark.read.schema(as_ddl(version.manifest["types"])).parquet(version.path)
 
     def _live_versions(self) -> tuple[Version, list[Version]]:
-        """The newest full copy, and the change batches after it."""
-        batches = []
+        """The newest full copy, and the change batches after it, back to the newest merged one."""
+        batches: list[Version] = []
         for version in self._folder.newest_first():
             if version.manifest["full"]:
                 return version, batches
-            batches.append(version)
+            if not (batches and batches[-1].manifest.get("merged")):
+                batches.append(version)
         raise FileNotFoundError(f"Nothing complete has been written to {self.path}")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from marketlens.sources.files import Location
 
 MANIFEST = "_manifest.json"
+POINTER = "_CURRENT"
 
 _VERSION_NAME = re.compile(r"v([0-9]{6,})")
 
@@ -64,12 +65,16 @@ class VersionedFolder:
             return version
         raise FileNotFoundError(f"Nothing complete has been written to {self._folder.path}")
 
-    def discard_own_before(self, number: int) -> None:
-        """Remove the versions below `number` that this very object wrote.
+    def point_to(self, version: Version) -> None:
+        """Name a version's subfolder in the file `POINTER`, for tools that do not look at manifests."""
+        (self._folder / POINTER).rewrite_text(version.path.rpartition("/")[2])
+
+    def discard_own_before(self, number: int, but: Collection[int] = ()) -> None:
+        """Remove the versions below `number` that this very object wrote, `but` for some.
 
         What earlier runs wrote is never removed; that is for the storage's retention rule.
         """
-        for superseded in [written for written in self._written_here if written < number]:
+        for superseded in [written for written in self._written_here if written < number and written not in but]:
             self._written_here.pop(superseded).remove()
 
     def _numbers(self) -> list[int]:
