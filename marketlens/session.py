@@ -18,6 +18,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job runs hundreds of distinct stages, and the default cache would compile many of them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams drop no late row, so their state grows with the keys and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -9,12 +9,13 @@ from marketlens.defaults import CHURN_DAYS
 from marketlens.operators.customers import CUSTOMER, last_purchases, with_churn
 from marketlens.sources.keyed_table import KeyedTable
 from marketlens.sources.marketplace import read_table
-from marketlens.streaming.feed import Feed
+from marketlens.streaming.feed import Feed, fixed_side
 
 
 def follow_customer_churn(spark: SparkSession, orders: Feed, output_dir: str, data_dir: str) -> StreamingQuery:
     """Keep each customer's order count and last purchase as orders arrive. Customers come from `data_dir`."""
-    activity = last_purchases(orders.read(spark, "market_orders"), read_table(spark, data_dir, "customers"))
+    customers = fixed_side(read_table(spark, data_dir, "customers"), "customer_id")
+    activity = last_purchases(orders.read(spark, "market_orders"), customers)
     return orders.keep_current(_activity(spark, output_dir), activity)
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.runtime import small_frame
+from marketlens.runtime import fits_broadcast, materialize, shuffle_partitions, small_frame, spread_by, work_folder
+from marketlens.sources.files import Location
 from marketlens.sources.keyed_table import KeyedTable
 from marketlens.sources.marketplace import without_nan
 from marketlens.sources.schemas import SCHEMAS, as_ddl
@@ -30,17 +34,33 @@ class Feed:
         reader = spark.readStream.schema(as_ddl(SCHEMAS[table])).option("maxFilesPerTrigger", self.files_per_batch)
         return without_nan(reader.parquet(self.folder))
 
-    def keep_current(self, table: KeyedTable, aggregates: DataFrame) -> StreamingQuery:
-        """Upsert each batch's changed aggregates. A batch that is replayed after a stop writes the same rows again."""
+    def keep_current(
+        self, table: KeyedTable, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda changed: changed
+    ) -> StreamingQuery:
+        """Upsert each batch's new or changed rows. A batch that is replayed after a stop writes the same rows again.
+
+        `finish` gets those rows as an ordinary table, and so can do what a stream cannot.
+        """
         if not table.exists():
-            table.replace(small_frame(table.spark, [], aggregates.schema))
-        writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-        return self._start(writer, table.path)
+            table.replace(finish(small_frame(table.spark, [], rows.schema)))
+        writer = rows.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(finish(changed)))
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return writer.option("checkpointLocation", f"{table.path}_progress").trigger(**trigger).start()
 
-    def append_to(self, path: str, rows: DataFrame) -> StreamingQuery:
-        """Append rows to a Parquet table, each exactly once."""
-        return self._start(rows.writeStream.format("parquet").option("path", path), path)
 
-    def _start(self, writer: DataStreamWriter, table_path: str) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{table_path}_progress").trigger(**trigger).start()
+def fixed_side(rows: DataFrame, key: str) -> DataFrame:
+    """Store a table that every batch of a stream is joined to by `key`, so that no batch shuffles or sorts it.
+
+    A small table is broadcast. A large one is bucketed and sorted by the key once, and lasts as long
+    as the application.
+    """
+    spark, stored = rows.sparkSession, materialize(rows)
+    if fits_broadcast(stored.count()):
+        return F.broadcast(stored)
+    folder, name = Location(spark, work_folder(spark)), f"marketlens_{uuid.uuid4().hex}"
+    # Rows are dealt as the buckets are, so each bucket is a single sorted file, whose order scans may then trust.
+    writer = spread_by(stored, key).write.bucketBy(shuffle_partitions(spark), key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=folder.path)
+    folder.remove_at_exit()
+    spark.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
+    return spark.table(name)

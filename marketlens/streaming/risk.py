@@ -10,11 +10,10 @@ from marketlens.operators.updates import valid_updates
 from marketlens.plans.delivery.datasets import CONTENT_TABLES, centroids_of, contents_of
 from marketlens.plans.delivery.risk import PRODUCTION_MODEL, RISK_COLUMNS, WORKLOAD, risk_of
 from marketlens.runtime import concurrently, materialize
+from marketlens.sources.keyed_table import KeyedTable
 from marketlens.sources.marketplace import read_tables
 from marketlens.sources.results import ResultStore
-from marketlens.streaming.feed import Feed
-
-_TABLE = "live_delay_risk"
+from marketlens.streaming.feed import Feed, fixed_side
 
 
 def follow_delay_risk(
@@ -22,22 +21,30 @@ def follow_delay_risk(
 ) -> StreamingQuery:
     """Score each valid update of an open order once, with the production model saved in `output_dir`.
 
-    The model, and the baskets and places from `data_dir`, are read when the job starts. The model
-    must score each row on its own, which all but the nearest-neighbour model do.
+    The model, and the baskets and places from `data_dir`, are read when the job starts.
     """
     tables = read_tables(spark, data_dir, [*CONTENT_TABLES, "customers", "geolocation"])
-    pipeline, contents, centroids = concurrently(
+    pipeline, *known = concurrently(
         spark,
         lambda: ResultStore(spark, output_dir).load_model(WORKLOAD, PRODUCTION_MODEL),
-        lambda: materialize(contents_of(tables)),
+        lambda: fixed_side(tables["customers"], "customer_id"),
+        lambda: fixed_side(contents_of(tables), "order_id"),
         lambda: centroids_of(tables),
     )
+
+    def score(batch: DataFrame) -> DataFrame:
+        # A model may read its input more than once, and the batch must pass the stream's state only once.
+        described = materialize(describe_orders(materialize(batch), *known))
+        return risk_of(described, pipeline, "update_id", threshold_days).select("update_id", "order_id", *RISK_COLUMNS)
+
     under_way = open_orders(valid_updates(updates.read(spark, "order_updates"))).dropDuplicates(["update_id"])
-    described = describe_orders(under_way, tables["customers"], contents, centroids)
-    risks = risk_of(described, pipeline, "update_id", threshold_days)
-    return updates.append_to(f"{output_dir}/{_TABLE}", risks.select("update_id", "order_id", *RISK_COLUMNS))
+    return updates.keep_current(_risks(spark, output_dir), under_way, score)
 
 
 def current_delay_risk(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per scored update, superseded ones included."""
-    return spark.read.parquet(f"{output_dir}/{_TABLE}")
+    return _risks(spark, output_dir).read()
+
+
+def _risks(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/live_delay_risk", "update_id")

@@ -7,27 +7,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.numbers import total
-from marketlens.operators.orders import delivered_items
+from marketlens.operators.orders import delivered_orders
 from marketlens.sources.keyed_table import KeyedTable
 from marketlens.sources.marketplace import read_table
-from marketlens.streaming.feed import Feed
+from marketlens.streaming.feed import Feed, fixed_side
 
 
 def follow_product_sales(spark: SparkSession, items: Feed, output_dir: str, data_dir: str) -> StreamingQuery:
     """Keep each product's delivered sales as units arrive. The orders in `data_dir` tell which are delivered."""
-    units = delivered_items(items.read(spark, "order_items"), read_table(spark, data_dir, "market_orders"))
+    units = items.read(spark, "order_items")
+    delivered = delivered_orders(read_table(spark, data_dir, "market_orders")).select("order_id")
     # A best seller's orders would outgrow one state value. Each pair is its own state key instead,
     # and passes on one marker row when it is first seen.
-    first_sightings = units.select("product_id", "order_id").dropDuplicates()
+    first_sightings = units.select("product_id", "order_id").dropDuplicates().withColumn("is_first", F.lit(True))
     sales = (
-        units.select("product_id", "price", "freight_value")
+        units.select("product_id", "order_id", "price", "freight_value")
         .unionByName(first_sightings, allowMissingColumns=True)
+        .join(fixed_side(delivered, "order_id"), "order_id")
         .groupBy("product_id")
         .agg(
             F.avg("price").alias("avg_price"),
             total("price").alias("total_revenue"),
             F.avg("freight_value").alias("avg_freight"),
-            F.count("order_id").alias("total_orders"),
+            F.count("is_first").alias("total_orders"),
             F.count("price").alias("total_items_sold"),
         )
     )

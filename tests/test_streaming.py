@@ -1,6 +1,7 @@
 """Each stream must end with the batch result, though its files arrive shuffled and the job is restarted."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from marketlens.plans.delivery.risk import RISK_COLUMNS, score_open_orders, trai
 from marketlens.streaming import churn, orders, risk, sales
 from marketlens.streaming.feed import Feed
 from tests.marketplace import made_up_marketplace, write_rows, write_tables
-from tests.support import assert_same_rows, defined_rows
+from tests.support import assert_same_rows, defined_rows, settings
 
 
 @pytest.fixture
@@ -58,8 +59,37 @@ def test_customer_churn(spark, odd_dir, stream):
     assert_same_rows(churn.current_customer_churn(spark, output), defined_rows("customer_churn", odd_dir))
 
 
-def test_each_open_update_is_scored_once_as_an_order_would_be(spark, odd_dir, stream, tmp_path):
-    train_production_model(spark, odd_dir, str(tmp_path / "output"))
+@pytest.mark.parametrize(
+    ("table", "follow", "read", "definition"),
+    [
+        ("order_items", sales.follow_product_sales, sales.current_product_sales, "product_sales"),
+        ("market_orders", churn.follow_customer_churn, churn.current_customer_churn, "customer_churn"),
+    ],
+)
+def test_a_large_fixed_table_is_joined_once_and_never_shuffled(
+    spark, odd_dir, tmp_path, monkeypatch, capsys, table, follow, read, definition
+):
+    monkeypatch.setattr("marketlens.runtime.MAX_BROADCAST_ROWS", 0)
+    arrivals = write_tables(tmp_path / "arrivals", {table: made_up_marketplace()[table]})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        query = follow(spark, Feed(arrivals), str(tmp_path), odd_dir)
+        query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == plan.count("Bucketed: true") == 1
+    fixed_branch = [line for line in plan.partition("Join")[2].splitlines()[1:] if not line.lstrip().startswith(":")]
+    assert "Bucketed: true" in "".join(fixed_branch) and not re.search("Exchange|Sort", "".join(fixed_branch))
+    assert_same_rows(read(spark, str(tmp_path)), defined_rows(definition, odd_dir))
+    assert all("rocksdbPutCount" in state.customMetrics for state in query.lastProgress.stateOperators)
+
+
+@pytest.mark.parametrize(
+    "model", ["LinearRegression", "RandomForestRegressor", "GradientBoostingRegressor", "SVR", "KNNRegressor"]
+)
+def test_each_open_update_is_scored_once_as_an_order_would_be(spark, odd_dir, stream, tmp_path, monkeypatch, model):
+    train_production_model(spark, odd_dir, str(tmp_path / "output"), model)
+    if model == "LinearRegression":
+        monkeypatch.setattr("marketlens.runtime.MAX_BROADCAST_ROWS", 0)
     output = stream("order_updates", risk.follow_delay_risk, odd_dir)
 
     # The same updates as orders of their own, each with a copy of its order's items.
