@@ -11,7 +11,7 @@ from marketlens.defaults import CHURN_DAYS
 from marketlens.functions.numbers import flag, or_zero, ratio_or_zero, total
 from marketlens.functions.times import wall_clock, whole_days
 from marketlens.operators.orders import PURCHASED_AT, delivered_orders, orders_with_customers
-from marketlens.runtime import materialize
+from marketlens.runtime import stage_wide
 
 CUSTOMER = "customer_unique_id"
 
@@ -79,7 +79,10 @@ def with_recency(activity: DataFrame, as_of: Column) -> DataFrame:
 
 def customer_rfm(facts: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """`customer_activity` with recency, measured to `as_of` or else to the latest purchase of anyone."""
-    return with_recency(customer_activity(facts), wall_clock(as_of) if as_of else latest(facts, PURCHASED_AT))
+    if as_of:
+        return with_recency(customer_activity(facts), wall_clock(as_of))
+    activity = stage_wide(customer_activity(facts))
+    return with_recency(activity, latest(activity, "last_purchase"))
 
 
 def usual_payment() -> Column:
@@ -115,7 +118,7 @@ def labelled_customers(
 ) -> DataFrame:
     """The stored customer table before cleaning: measures, habits, churn label and share of late deliveries."""
     activity = customer_activity(facts, usual_payment())
-    measures = materialize(activity.join(customer_diversity(facts, items, products), CUSTOMER, "left"))
+    measures = stage_wide(activity.join(customer_diversity(facts, items, products), CUSTOMER, "left"))
     (as_of,) = measures.agg(F.max("last_purchase")).first()
     recent = with_recency(measures, wall_clock(as_of))
     return recent.select(

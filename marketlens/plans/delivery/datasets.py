@@ -11,7 +11,7 @@ from marketlens.operators.cleaning import CleanTable, clean_missing
 from marketlens.operators.deliveries import DESCRIPTION_COLUMNS, OUTCOME_COLUMNS
 from marketlens.operators.products import translate_categories
 from marketlens.operators.profiling import describe_approximately
-from marketlens.runtime import broadcast_if_small, materialize
+from marketlens.runtime import broadcast_if_small, materialize, stage_wide
 from marketlens.sources.marketplace import Tables, read_table, read_tables
 from marketlens.sources.results import ResultStore
 
@@ -50,7 +50,7 @@ def raw_deliveries(tables: Tables) -> DataFrame:
 
 def delivery_table(tables: Tables) -> CleanTable:
     """`raw_deliveries`, cleaned column by column: a missing distance is filled in, not recomputed."""
-    return clean_missing(materialize(raw_deliveries(tables)), "order_id")
+    return clean_missing(stage_wide(raw_deliveries(tables)), "order_id")
 
 
 def delivery_outcomes(tables: Tables) -> DataFrame:

@@ -9,7 +9,7 @@ from marketlens.ml.experiment import EncodedTable
 from marketlens.operators import preferences, products
 from marketlens.operators.cleaning import CleanTable, clean_missing
 from marketlens.operators.reshape import number_columns
-from marketlens.runtime import materialize
+from marketlens.runtime import stage_wide
 from marketlens.sources.marketplace import Tables, read_tables
 
 PRODUCT_TABLES = ("products", "category_translations", "order_items", "market_orders", "order_reviews")
@@ -31,7 +31,7 @@ CLUSTERING_MEASURES = (
 def product_table(tables: Tables) -> CleanTable:
     """One cleaned row per known product that has been sold and delivered."""
     sold = products.sold_products(*(tables[name] for name in PRODUCT_TABLES))
-    return clean_missing(materialize(sold), "product_id")
+    return clean_missing(stage_wide(sold), "product_id")
 
 
 def units_of(tables: Tables) -> DataFrame:

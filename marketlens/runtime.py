@@ -19,7 +19,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from marketlens.sources.files import Location
 
@@ -80,6 +80,13 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(target)
 
 
+def stage_wide(rows: DataFrame) -> DataFrame:
+    """`stage` a table whose columns are read a few at a time, without forgetting which numbers are never null."""
+    certain = [field.name for field in rows.schema if not field.nullable and isinstance(field.dataType, NumericType)]
+    stored = stage(rows)
+    return stored.withColumns({name: F.coalesce(name, F.lit(0)) for name in certain}) if certain else stored
+
+
 def fits_broadcast(row_count: float) -> bool:
     """Whether so many narrow rows can be sent to every executor."""
     return row_count <= MAX_BROADCAST_ROWS

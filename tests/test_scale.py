@@ -1,10 +1,14 @@
 """The shapes that plans must keep to work on large and skewed tables."""
 
 import re
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.ml.batches import repeated_sums
+from marketlens.operators.customers import customer_rfm
+from marketlens.operators.recommend import recommend
 from marketlens.plans.churn import datasets as churn
 from marketlens.plans.delivery import datasets as delivery
 from marketlens.plans.recommendation import datasets as recommendation
@@ -33,6 +37,10 @@ def executed_plan(rows, capsys):
     return capsys.readouterr().out
 
 
+def split_keys(plan):
+    return set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan))
+
+
 @pytest.fixture(scope="module")
 def skewed_dir(spark, tmp_path_factory):
     """Tables in several files each, in which one order also holds a third of the items."""
@@ -58,12 +66,35 @@ def test_joins_on_hot_keys_are_split(spark, skewed_dir, capsys, monkeypatch, que
     monkeypatch.setattr("marketlens.runtime.MAX_BROADCAST_ROWS", 0)
     with settings(spark, AS_IF_LARGE):
         plan = executed_plan(query(spark, skewed_dir), capsys)
-    assert set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan)) >= hot_keys
+    assert split_keys(plan) >= hot_keys
+
+
+def test_recommendation_joins_split_best_sellers_and_crowded_shelves(spark, skewed_dir, capsys, monkeypatch):
+    monkeypatch.setattr("marketlens.runtime.MAX_BROADCAST_ROWS", 0)
+    tables = read_tables(spark, skewed_dir)
+    catalogue = recommendation.product_table(tables).rows.withColumn("cluster", F.lit(0))
+    with settings(spark, AS_IF_LARGE):
+        history = recommendation.enriched_history(tables, catalogue)
+        assert "product_id" in split_keys(executed_plan(history, capsys))
+        plan = executed_plan(recommend(materialize(history), catalogue), capsys).partition("Initial Plan")[0]
+    assert "product_id" in split_keys(plan)
+    assert re.search(r"Join\(skew=true\) \[shelf#\d+, [^\]]*parent", plan)
+    assert not re.search(r"Join \[shelf#\d+, [^\]]*parent", plan)
+
+
+def rfm_as_of_a_date(spark, data_dir):
+    return customer_rfm(churn.order_facts(spark, data_dir), datetime(2025, 1, 1))
 
 
 @pytest.mark.parametrize(
     "query",
-    [churn.customer_rfm, delivery.order_baskets, delivery.order_primary_choices, overview.monthly_order_volume],
+    [
+        churn.customer_rfm,
+        rfm_as_of_a_date,
+        delivery.order_baskets,
+        delivery.order_primary_choices,
+        overview.monthly_order_volume,
+    ],
 )
 def test_aggregates_need_no_window_no_python_and_no_product_of_tables(spark, odd_dir, capsys, query):
     assert not re.search("Window|Python|InArrow|Cartesian|NestedLoop", executed_plan(query(spark, odd_dir), capsys))
@@ -76,6 +107,11 @@ def test_filters_and_column_choices_reach_the_scans(spark, odd_dir, capsys):
     assert not re.search("ReadSchema.*(review_comment|seller_id|customer_city)", plan)
 
 
+def test_passes_over_a_cleaned_table_read_only_their_own_columns(spark, odd_dir, capsys):
+    delivery.delivery_dataset(spark, odd_dir).agg(F.avg("distance_km")).explain("formatted")
+    assert re.findall("ReadSchema: (.*)", capsys.readouterr().out) == ["struct<distance_km:double>"]
+
+
 @pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (11, False)])
 def test_only_tables_of_a_checked_size_are_broadcast(spark, capsys, monkeypatch, size, is_broadcast):
     monkeypatch.setattr("marketlens.runtime.MAX_BROADCAST_ROWS", 10)
