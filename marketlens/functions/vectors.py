@@ -11,8 +11,8 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def dot(vector: Column | str, weights: np.ndarray) -> Column:
-    """The inner product of a vector column with fixed weights. The zeros of a sparse vector cost nothing."""
+def dot(vector: Column | str, weights: np.ndarray | Column) -> Column:
+    """The inner product of a vector column with an array of weights. The zeros of a sparse vector cost nothing."""
     stored, factors = F.unwrap_udt(vector), F.lit(weights)
     # A dense vector has no indices, so all weights apply to it.
     matching = F.coalesce(F.transform(stored["indices"], lambda index: factors[index]), factors)

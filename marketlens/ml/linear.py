@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import DataFrame
 
 from marketlens.functions.vectors import dot
-from marketlens.ml.moments import feature_moments
+from marketlens.ml.moments import Moments, feature_moments
 from marketlens.ml.stages import FittedStage, Learner
 
 # A combination of unit-variance features with less variance than this counts as constant.
@@ -40,7 +40,11 @@ class LeastSquares(Learner):
     """
 
     def _fit(self, dataset: DataFrame) -> LinearModel:
-        moments = feature_moments(dataset, "label")
+        return self.solve(feature_moments(dataset, "label"))
+
+    @staticmethod
+    def solve(moments: Moments) -> LinearModel:
+        """The fit for the moments of the features followed by the label."""
         used = np.flatnonzero(moments.varies[:-1])
         slopes = np.zeros(len(moments.mean) - 1)
         slopes[used] = _smallest_solution(moments.covariance[np.ix_(used, used)], moments.covariance[used, -1])

@@ -18,6 +18,13 @@ class Moments:
     mean: np.ndarray
     covariance: np.ndarray
 
+    @classmethod
+    def of_products(cls, sums: np.ndarray) -> Moments:
+        """From the summed `products` of all rows."""
+        count = sums[0, 0]
+        mean = sums[0, 1:] / count
+        return cls(int(count), mean, sums[1:, 1:] / count - np.outer(mean, mean))
+
     @property
     def variance(self) -> np.ndarray:
         return np.diag(self.covariance)
@@ -30,12 +37,10 @@ class Moments:
 
 def feature_moments(examples: DataFrame, *columns: str) -> Moments:
     """The moments of the features, followed by any further number `columns`."""
+    return Moments.of_products(RowSums(examples, *columns)(products))
 
-    def products(features: np.ndarray, *others: np.ndarray) -> np.ndarray:
-        variables = np.column_stack([np.ones(len(features)), features, *others])
-        return variables.T @ variables
 
-    sums = RowSums(examples, *columns)(products)
-    count = sums[0, 0]
-    mean = sums[0, 1:] / count
-    return Moments(int(count), mean, sums[1:, 1:] / count - np.outer(mean, mean))
+def products(features: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """The sums of all products of two variables, the first variable being the constant 1."""
+    variables = np.column_stack([np.ones(len(features)), features, *others])
+    return variables.T @ variables
