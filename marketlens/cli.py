@@ -13,14 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.ml.experiment import Split
 from marketlens.operators.profiling import preview
+from marketlens.plans.churn.forecast import churn_forecast_job
 from marketlens.plans.churn.jobs import churn_prediction_job, churn_study_job, score_customers
+from marketlens.plans.delivery.backtest import delivery_risk_backtest
 from marketlens.plans.delivery.datasets import delivery_export_job
 from marketlens.plans.delivery.jobs import delivery_estimation_job
 from marketlens.plans.delivery.risk import score_open_orders, train_production_model
-from marketlens.plans.recommendation.jobs import customer_offers_job, product_recommendation_job
+from marketlens.plans.recommendation.backtest import recommendation_backtest
+from marketlens.plans.recommendation.jobs import customer_offers_job, offers_from_results, product_recommendation_job
 from marketlens.plans.reports.overview import workload_kpis
+from marketlens.plans.upkeep.headlines import stored_headlines
 from marketlens.plans.upkeep.ingest import ingest_job
-from marketlens.plans.upkeep.refresh import refresh_job, result_headlines
+from marketlens.plans.upkeep.refresh import refresh_job
 from marketlens.plans.upkeep.updates import customer_rfm_refresh, order_update_merge, order_update_validation
 from marketlens.session import build_session
 from marketlens.sources.results import ResultStore
@@ -49,15 +53,19 @@ COMMANDS: dict[str, Callable] = {
     "kpis": workload_kpis,
     "churn": churn_prediction_job,
     "churn-study": churn_study_job,
+    "churn-forecast": churn_forecast_job,
     "score-customers": score_customers,
     "recommendation": product_recommendation_job,
     "offers": customer_offers_job,
+    "offers-for": offers_from_results,
+    "backtest-offers": recommendation_backtest,
     "delivery": delivery_estimation_job,
+    "backtest-delivery": delivery_risk_backtest,
     "export-deliveries": delivery_export_job,
     "train-delivery-model": train_production_model,
     "score-open-orders": score_open_orders,
     "refresh": refresh_job,
-    "headlines": result_headlines,
+    "headlines": stored_headlines,
     "show": show_result,
     "validate-updates": order_update_validation,
     "merge-updates": order_update_merge,
@@ -83,6 +91,9 @@ _OPTIONS = {
     "exclude": {"nargs": "+", "metavar": "COLUMN", "help": "columns not to use as features"},
     "threshold_days": {"type": float, "help": "predicted overshoot beyond which an order is flagged"},
     "model": {"help": "name of the model"},
+    "forest_depth": {"type": int, "help": "most levels of a tree in the random forest"},
+    "landmarks": {"type": int, "help": "rows at which support-vector regression places its kernels"},
+    "named": {"nargs": "+", "metavar": "CUSTOMER", "help": "ids of the customers who get offers"},
     "customers": {"type": int, "help": "how many of the biggest buyers get offers"},
     "n": {"type": int, "help": "offers per customer"},
     "batches": {"type": int, "help": "how many batches the updates are applied in"},

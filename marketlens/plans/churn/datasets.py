@@ -19,6 +19,28 @@ from marketlens.sources.results import ResultStore
 FACT_TABLES = ("market_orders", "customers", "order_items", "order_payments", "order_reviews")
 TABLES = (*FACT_TABLES, "products")
 
+# The columns of the cleaned customer table.
+CUSTOMER_COLUMNS = {
+    CUSTOMER: "string",
+    "recency_days": "bigint",
+    "frequency": "bigint",
+    "monetary_total": "double",
+    "monetary_avg": "double",
+    "avg_freight": "double",
+    "avg_review_score": "double",
+    "review_count": "bigint",
+    "avg_installments": "double",
+    "avg_delivery_days": "double",
+    "late_deliveries": "bigint",
+    "total_items": "bigint",
+    "customer_state": "string",
+    "unique_products": "double",
+    "unique_categories": "double",
+    "most_common_payment": "string",
+    "churn": "int",
+    "late_delivery_ratio": "double",
+}
+
 
 def facts_of(tables: Tables) -> DataFrame:
     """One row per delivered order, from the `FACT_TABLES`."""

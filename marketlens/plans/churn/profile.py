@@ -10,7 +10,7 @@ from marketlens.operators.customers import CUSTOMER
 from marketlens.operators.distributions import histogram
 from marketlens.operators.profiling import describe, preview
 from marketlens.operators.reshape import number_columns, to_long
-from marketlens.plans.churn.datasets import TABLES, churn_split, customer_table, encoded_customers
+from marketlens.plans.churn.datasets import CUSTOMER_COLUMNS, TABLES, churn_split, customer_table, encoded_customers
 from marketlens.sources.marketplace import read_tables
 from marketlens.sources.results import ResultStore
 
@@ -43,8 +43,13 @@ def churn_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_preview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 20, customer: str | None = None
 ) -> DataFrame:
-    """The first `n` customers of the stored `churn_data`, or one `customer`. It is built only if it is missing."""
+    """The first `n` customers of the stored `churn_data`, or one `customer`. It is built only if it is missing.
+
+    Sparse columns that the stored table leaves out come back as nulls.
+    """
     store = ResultStore(spark, output_dir)
     if not store.has("churn_data"):
         store.write("churn_data", customer_table(read_tables(spark, data_dir, TABLES)).rows, "parquet")
-    return preview(store.read("churn_data"), CUSTOMER, n, lookup=customer)
+    stored = store.read("churn_data")
+    absent = {name: F.lit(None).cast(kind) for name, kind in CUSTOMER_COLUMNS.items() if name not in stored.columns}
+    return preview(stored.withColumns(absent).select(*CUSTOMER_COLUMNS), CUSTOMER, n, lookup=customer)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.ml import PipelineModel
@@ -21,19 +22,22 @@ class ResultStore:
 
     Writing under a name replaces what that name held, whole and at once: until the write is
     complete, readers get the previous content. Without `root`, the store lives in a new folder
-    under the session's shared folder.
+    under the session's shared folder. All tables that one store object writes belong to one run.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root or work_folder(spark)).rstrip("/")
+        self._run = uuid.uuid4().hex
         self._folders: dict[str, VersionedFolder] = {}
 
     def write(self, name: str, rows: DataFrame, file_format: str = "csv") -> None:
         """Store a table, with its column types, as `csv` with a header or as `parquet`."""
         writer = _WRITERS[file_format]
         folder = self._folder(name)
-        version = folder.publish(lambda path: writer(rows, path), format=file_format, types=dict(rows.dtypes))
+        manifest = {"format": file_format, "types": dict(rows.dtypes), "run": self._run}
+        version = folder.publish(lambda path: writer(rows, path), **manifest)
+        folder.point_to(version)
         folder.discard_own_before(version.number)
 
     def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "csv") -> None:
@@ -44,6 +48,11 @@ class ResultStore:
         """Whether the table is complete. One that was only half written counts as missing."""
         return self._folder(name).exists()
 
+    def from_one_run(self, names: Iterable[str]) -> bool:
+        """Whether the tables are all complete and fit together. A rerun that stops halfway leaves some that do not."""
+        runs = {self._folder(name).latest().manifest.get("run", "") if self.has(name) else None for name in names}
+        return len(runs) == 1 and None not in runs
+
     def path(self, name: str) -> str:
         """The folder that holds the table's current files, for other tools to read."""
         return self._folder(name).latest().path

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -12,13 +13,12 @@ from pyspark.sql import DataFrame
 
 from marketlens.definitions import sql_definition
 from marketlens.runtime import materialize
-from marketlens.sources.schemas import SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
         return database.sql(statement).to_arrow_table()
 
 

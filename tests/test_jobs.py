@@ -8,6 +8,7 @@ import pytest
 from marketlens.ml.experiment import Split
 from marketlens.ml.lineups import classifiers, regressors
 from marketlens.operators.preferences import enrich_history
+from marketlens.plans.churn.datasets import churn_split
 from marketlens.plans.churn.jobs import (
     churn_prediction_job,
     churn_saved_model_scoring,
@@ -18,11 +19,19 @@ from marketlens.plans.churn.models import churn_logistic_regression, churn_pca_c
 from marketlens.plans.delivery.jobs import delivery_estimation_job
 from marketlens.plans.delivery.risk import score_open_orders
 from marketlens.plans.recommendation.datasets import purchase_history
-from marketlens.plans.recommendation.jobs import customer_offers_job, product_recommendation_job
-from marketlens.plans.upkeep.refresh import CHURN, DELIVERY, RECOMMENDATION, WORKLOADS, refresh_job, result_headlines
+from marketlens.plans.recommendation.jobs import (
+    customer_offers_job,
+    named_customer_offers,
+    offers_from_results,
+    product_recommendation_job,
+)
+from marketlens.plans.upkeep.headlines import stored_headlines
+from marketlens.plans.upkeep.refresh import CHURN, DELIVERY, RECOMMENDATION, WORKLOADS, refresh_job
+from marketlens.runtime import small_frame
 from marketlens.sources.results import ResultStore
-from tests.exhaustive import score_every_candidate
-from tests.support import assert_same_rows, defined_rows, indexed, rows_of
+from tests.exhaustive import logistic, score_every_candidate
+from tests.marketplace import made_up_marketplace
+from tests.support import assert_same_rows, defined_rows, feature_matrix, indexed, rows_of
 
 TWO_FOLDS = Split(folds=2)
 
@@ -61,7 +70,7 @@ def test_delivery_job_deploys_the_regressor_with_the_lowest_error(spark, medium_
     assert np.sqrt((residuals**2).mean()) == pytest.approx(figures["rmse"].min())
     assert len(risks) == defined_rows("delivery_dataset", medium_dir).num_rows
     assert list(risks["delay_risk"]) == list(risks["predicted_delivery_days"] > risks["promised_delivery_days"])
-    headlines = dict(rows_of(result_headlines(spark, str(tmp_path)), "figure", "value"))
+    headlines = stored_headlines(spark, str(tmp_path)).first()
     assert (headlines["deliveries"], headlines["orders_at_risk"]) == (len(risks), risks["delay_risk"].sum())
     assert indexed(score_open_orders(spark, medium_dir, str(tmp_path)), "order_id").notna().all(axis=None)
 
@@ -71,8 +80,8 @@ def test_recommendation_job_offers_what_its_written_clusters_imply(spark, odd_di
     results = RECOMMENDATION.load(ResultStore(spark, tmp_path))
     assert set(results) == {*RECOMMENDATION.required, *RECOMMENDATION.optional}
     assert_same_rows(results["sample_recommendations"], offers)
-    headlines = dict(rows_of(result_headlines(spark, str(tmp_path)), "figure", "value"))
-    assert (headlines["best_k"], headlines["recommendations"]) == (results["product_cluster_summary"].count(), 50)
+    headlines = stored_headlines(spark, str(tmp_path)).first()
+    assert (headlines["best_k"], headlines["offers_made"]) == (results["product_cluster_summary"].count(), 50)
 
     catalogue = results["product_clusters"]
     projection = results["product_pca_projection_3d"]
@@ -85,6 +94,19 @@ def test_recommendation_job_offers_what_its_written_clusters_imply(spark, odd_di
     assert rows_of(offers, *columns) == [offer for offer in everyone if offer[0] in biggest]
     assert rows_of(customer_offers_job(spark, odd_dir), *columns) == everyone
 
+    files, tables = sorted(tmp_path.rglob("*")), made_up_marketplace()
+    updated = {row[1] for row in tables["customers"] if any(update[2] == row[0] for update in tables["order_updates"])}
+    named = named_customer_offers(spark, odd_dir, str(tmp_path))
+    assert rows_of(named, *columns) == [offer for offer in everyone if offer[0] in updated]
+    for_one = offers_from_results(spark, str(tmp_path), [everyone[0][0], "nobody", everyone[0][0]], n=2)
+    assert rows_of(for_one, *columns) == everyone[:2] and sorted(tmp_path.rglob("*")) == files
+
+
+def test_offers_from_results_that_lack_sparse_columns(spark, sparse_dir):
+    named = named_customer_offers(spark, sparse_dir).toArrow()
+    everyone = customer_offers_job(spark, sparse_dir)
+    assert_same_rows(named, everyone.where(everyone.customer_unique_id.isin(named["customer_unique_id"].to_pylist())))
+
 
 def test_study_summary_agrees_with_its_tables(spark, small_dir, tmp_path):
     summary = churn_study_job(spark, small_dir, str(tmp_path), quick_classifiers(), TWO_FOLDS).first()
@@ -105,6 +127,17 @@ def test_without_recency_the_label_is_no_longer_given_away(spark, small_dir):
     assert (indexed(churn_without_recency(spark, small_dir, quick_classifiers()), "model")["auc"] < 0.9).all()
 
 
+def test_without_recency_models_keep_up_with_the_exact_logistic_fit(spark, medium_dir):
+    lineup = {name: classifiers()[name] for name in ("LogisticRegression", "RandomForest", "GradientBoosting", "SVM")}
+    areas = indexed(churn_without_recency(spark, medium_dir, lineup), "model")["auc"]
+    features = feature_matrix("churn_features", medium_dir, "customer_unique_id").drop(columns="recency_days")
+    split = indexed(churn_split(spark, medium_dir), "customer_unique_id")
+    train, churned = (split["subset"] == "train").to_numpy(), (split["churn"] == 1).to_numpy()
+    scores = logistic(features.to_numpy()[train], churned[train], features.to_numpy())
+    exact = (1 + np.sign(scores[~train & churned, None] - scores[~train & ~churned])).mean() / 2
+    assert areas["LogisticRegression"] == pytest.approx(exact, abs=0.01) and (areas >= exact - 0.1).all()
+
+
 def test_saved_scoring_repeats_the_scores_of_the_fitted_model(spark, sparse_dir):
     saved, fitted = churn_saved_model_scoring(spark, sparse_dir), churn_logistic_regression(spark, sparse_dir)
     assert_same_rows(saved.drop("model"), fitted.drop("subset"))
@@ -130,3 +163,36 @@ def test_refresh_runs_only_what_is_missing(spark, tmp_path):
     assert rows_of(report) == sorted([("churn", False, 7), ("delivery", True, 2), ("recommendation", True, 2)] * 3)
     assert refresh_job(spark, "unused", str(tmp_path), workloads).where("rebuilt").isEmpty()
     assert sorted(runs) == ["delivery", "recommendation"]
+
+
+def test_a_rerun_that_stopped_halfway_is_not_ready(spark, tmp_path):
+    ResultStore(spark, tmp_path).write_all(dict.fromkeys([*CHURN.required, *CHURN.optional[:1]], spark.range(1)))
+    rerun = ResultStore(spark, tmp_path)
+    assert CHURN.is_ready(rerun)
+    rerun.write_all(dict.fromkeys(CHURN.required[:2], spark.range(2)))
+    assert not CHURN.is_ready(ResultStore(spark, tmp_path))
+    rerun.write(CHURN.required[2], spark.range(2))
+    assert CHURN.is_ready(rerun) and set(CHURN.load(rerun)) == set(CHURN.required)
+
+
+def test_headlines_by_hand(spark, tmp_path):
+    tables = {
+        "churn_data": ("churn int", [(1,)]),
+        "product_clusters": ("product_id string", [("a",), ("b",), ("c",)]),
+        "product_silhouette_scores": ("k int, silhouette_score double", [(2, None), (4, 0.5), (3, 0.5), (5, 0.1)]),
+        "product_cluster_summary": ("cluster int", [(0,)]),
+        "sample_recommendations": ("rank int", []),
+        "delivery_data": ("delivery_days double, is_late int", [(2.0, 0), (5.0, 1)]),
+        "delivery_metrics": (
+            "model string, rmse double, r2 double",
+            [("A", None, 1.0), ("b", 2.0, 0.3), ("C", 2.0, 0.2)],
+        ),
+        "delivery_cv_results": ("model string", []),
+        "delivery_test_predictions": ("residual double", [(-3.0,), (1.0,)]),
+        "delivery_risk_orders": ("delay_risk int", []),
+    }
+    frames = {name: small_frame(spark, rows, schema) for name, (schema, rows) in tables.items()}
+    ResultStore(spark, tmp_path).write_all(frames)
+    churn, recommendation = (None,) * 4, (3, 3, 0.5, None, 0)
+    delivery = (2, 3.5, 0.5, "C", 2.0, 0.2, 2.0, 0, 0, None)
+    assert rows_of(stored_headlines(spark, str(tmp_path))) == [churn + recommendation + delivery]

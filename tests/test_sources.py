@@ -2,10 +2,14 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from marketlens.plans.churn.datasets import churn_dataset
+from marketlens.plans.churn.profile import result_preview
 from marketlens.plans.delivery.datasets import delivery_export_job
 from marketlens.plans.upkeep.ingest import ingest_job
 from marketlens.runtime import materialize, shared_folder, small_frame
@@ -28,10 +32,15 @@ def failing(rows):
     return rows.withColumn(rows.columns[-1], F.raise_error("stopped").cast(rows.dtypes[-1][1]))
 
 
-@pytest.mark.parametrize("max_unsplit_bytes", [0, 10_000])
-def test_columns_are_matched_by_name_after_a_byte_order_mark(spark, tmp_path, max_unsplit_bytes):
+@pytest.fixture(params=["30", "128m"])
+def any_split_size(spark, request):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+def test_columns_are_matched_by_name_after_a_byte_order_mark(spark, tmp_path, any_split_size):
     text = chr(0xFEFF) + "at,extra,price,units,code\r\n2024-03-10 02:30:00,x,NaN,3.0,007\r\n2024-01-02,,1e3,,\r\n"
-    rows = read_csv(spark, csv_file(tmp_path, text), TYPES, max_unsplit_bytes)
+    rows = read_csv(spark, csv_file(tmp_path, text), TYPES)
     assert rows.columns == [*TYPES, "extra"]
     assert rows_of(rows) == [
         (None, None, 1000, datetime(2024, 1, 2), None),
@@ -54,13 +63,36 @@ def test_a_malformed_value_fails_and_names_its_column(spark, tmp_path, column, t
         read_csv(spark, csv_file(tmp_path, f"{column}\n{text}\n"), TYPES).collect()
 
 
-@pytest.mark.parametrize(("field", "is_split"), [('"a ""quoted"", word"', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, field, is_split):
-    path = csv_file(tmp_path, "code\n" + f"{field}\n" * 500)
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_text_survives_however_a_file_is_split(spark, tmp_path, any_split_size, line_end):
+    quoted = ["x\r\ny", "\n", "end\r", ' a "quoted", word ', '"\n"', "\n".join(["0,looks like a row"] * 6), 'a,"\n,"']
+    fields = [*('"{}"'.format(text.replace('"', '""')) for text in quoted), '5" disk', "#hash"]
+    lines = ["units,code", "   ", *(f"{number},{field}" for number, field in enumerate(fields)), ""]
+    rows = read_csv(spark, csv_file(tmp_path, line_end.join(lines)), TYPES)
+    assert rows_of(rows, "units", "code") == list(enumerate([*quoted, '5" disk', "#hash"]))
+
+
+def test_one_file_with_fields_that_span_lines_is_read_by_many_tasks(spark, tmp_path):
+    path = csv_file(tmp_path, "code\n" + '"two\nlines"\n' * 500)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = read_csv(spark, path, TYPES, max_unsplit_bytes=1_000)
-        assert (rows.rdd.getNumPartitions() > 1) == is_split
-        assert [count for _, count in rows.groupBy("code").count().collect()] == [500]
+        per_task = read_csv(spark, path, TYPES).groupBy("code", F.spark_partition_id()).count().collect()
+    assert {row.code for row in per_task} == {"two\nlines"}
+    assert sum(row["count"] for row in per_task) == 500 and max(row["count"] for row in per_task) < 100
+
+
+@pytest.mark.parametrize(
+    ("texts", "complaint"),
+    [
+        (['code\n"open\n'], "inside a quoted field"),
+        (["code\na\n", "units\n1\n"], "same header"),
+        (["code\na,b\n"], "MALFORMED"),
+    ],
+)
+def test_broken_files_are_refused(spark, tmp_path, texts, complaint):
+    for number, text in enumerate(texts):
+        csv_file(tmp_path, text, f"{number}.csv")
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, str(tmp_path), TYPES).collect()
 
 
 def test_a_missing_required_column_is_named(spark, tmp_path):
@@ -73,6 +105,7 @@ def test_ingested_tables_equal_the_originals(spark, odd_dir, tmp_path):
     originals = read_tables(spark, odd_dir)
     for name, rows in originals.items():
         write_csv(rows.select(rows.columns[::-1]), str(tmp_path / "csv" / f"{name}.csv"))
+    originals["sellers"].limit(1).write.parquet(str(tmp_path / "csv" / "sellers.parquet"))
     report = ingest_job(spark, str(tmp_path / "csv"), str(tmp_path / "typed"))
     assert report.count() == sum(len(rows.columns) for rows in originals.values())
     for name, rows in read_tables(spark, str(tmp_path / "typed")).items():
@@ -102,7 +135,7 @@ def test_a_write_replaces_the_table_but_removes_only_its_own_files(spark, tmp_pa
     store.write("numbers", spark.range(2))
     store.write("numbers", spark.range(3))
     assert store.read("numbers").count() == 3
-    assert sorted(path.name for path in (tmp_path / "numbers").iterdir()) == ["v000001", "v000003"]
+    assert sorted(path.name for path in (tmp_path / "numbers").glob("v*")) == ["v000001", "v000003"]
     assert Path(store.path("numbers")).name == "v000003"
 
 
@@ -140,6 +173,30 @@ def test_keyed_table_follows_a_dictionary_through_folds_and_a_stop(spark, tmp_pa
     assert rows_of(KeyedTable(spark, str(tmp_path), "id").read()) == sorted(expected.items())
 
 
+def test_many_tiny_batches_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", max_change_batches=3)
+    table.replace(spark.range(1_000).withColumn("step", F.lit(0)))
+    for step in range(1, 9):
+        table.upsert(spark.range(step, step + 2).withColumn("step", F.lit(step)), spark.range(500 + step, 501 + step))
+    assert [version.name for version in tmp_path.glob("v*") if pq.read_table(version).num_rows > 100] == ["v000001"]
+    steps = {key: min(key, 8) if key < 10 else 0 for key in range(1_000) if not 500 < key < 509}
+    assert rows_of(KeyedTable(spark, str(tmp_path), "id").read()) == sorted(steps.items())
+
+
+def test_after_two_exports_the_pointer_leads_any_reader_to_each_order_once(spark, odd_dir, tmp_path):
+    orders = [delivery_export_job(spark, odd_dir, str(tmp_path)).count() for _ in range(2)][-1]
+    current = tmp_path / "delivery_data" / (tmp_path / "delivery_data" / "_CURRENT").read_text()
+    counted = duckdb.sql(f"SELECT count(*), count(DISTINCT order_id) FROM '{current}/*.csv'").fetchall()
+    assert current.name == "v000002" and counted == [(orders, orders)]
+
+
+def test_the_preview_restores_sparse_columns(spark, sparse_dir, tmp_path):
+    whole = churn_dataset(spark, sparse_dir, str(tmp_path))
+    shown = result_preview(spark, "unused", str(tmp_path))
+    assert shown.dtypes == [*whole.dtypes, ("position", "int")]
+    assert_same_rows(shown, defined_rows("result_preview", sparse_dir))
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
