@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
 
 def sample_data(size: str) -> str:
     if not os.environ.get("TEST_DATA_DIR"):
-        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
