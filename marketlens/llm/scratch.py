@@ -39,6 +39,13 @@ class Scratch:
         with _releasing_shuffles(spark):
             return stage(rows, folder.path)
 
+    def keep_only(self, rows: DataFrame) -> DataFrame:
+        """`keep` rows in the place of everything stored so far, which they may have been made from."""
+        stored = self.keep(rows)
+        while len(self._made) > 1:
+            self._made.pop(0).remove()
+        return stored
+
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
