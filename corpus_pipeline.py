@@ -72,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *filters, (_, last_stage) = STAGES
     with Scratch() as scratch:
         for _, stage in filters:
-            docs = scratch.keep(stage(spark, docs, sf_dir))
+            docs = scratch.keep_only(stage(spark, docs, sf_dir))
         return keep(last_stage(spark, docs, sf_dir))
 
 
