@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -21,13 +22,15 @@ from marketlens.ml.svr import LANDMARKS, KernelSVR
 
 Lineup = Mapping[str, Estimator]
 
-CHURN_FOREST_DEPTH = 14
-DELIVERY_FOREST_DEPTH = 10
+# Two more levels more than double the time and memory of a fit, and gain about a percent in held-out error.
+CHURN_FOREST_DEPTH = 12
+DELIVERY_FOREST_DEPTH = 8
 LEARNING_RATE = 0.1
 
 _BOOSTING = {"maxIter": 100, "maxDepth": 3}
 # Several forests are grown at once, and at Spark's default their histograms could fill a small executor.
 _FOREST = {"maxMemoryInMB": 24}
+_FOREST_TURNS = threading.BoundedSemaphore(3)
 
 
 def classifiers(seed: int = SEED, forest_depth: int = CHURN_FOREST_DEPTH) -> dict[str, Estimator]:
@@ -39,7 +42,7 @@ def classifiers(seed: int = SEED, forest_depth: int = CHURN_FOREST_DEPTH) -> dic
     return {
         "LogisticRegression": PenalisedLogistic(),
         "DecisionTree": _on_single_precision(DecisionTreeClassifier(maxDepth=30, maxBins=256, seed=seed)),
-        "RandomForest": _on_single_precision(forest),
+        "RandomForest": _ForestPipeline(stages=[SinglePrecision(), forest]),
         "GradientBoosting": _on_single_precision(boosting),
         "SVM": CalibratedLinearSVM(seed=seed),
         "KNN": NeighbourVote(seed=seed),
@@ -58,7 +61,7 @@ def regressors(
     boosting = GBTRegressor(**_BOOSTING, stepSize=LEARNING_RATE / 2, seed=seed)
     return {
         "LinearRegression": LeastSquares(),
-        "RandomForestRegressor": _on_single_precision(forest),
+        "RandomForestRegressor": _ForestPipeline(stages=[SinglePrecision(), forest]),
         "GradientBoostingRegressor": _on_single_precision(boosting),
         "SVR": KernelSVR(landmarks=landmarks, seed=seed),
         "KNNRegressor": NeighbourMean(seed=seed),
@@ -83,5 +86,13 @@ class SinglePrecision(FittedStage):
         return dataset.withColumn("features", array_to_vector(vector_to_array("features", "float32")))
 
 
+class _ForestPipeline(Pipeline):
+    """Waits for its turn, because the application holds every node and its statistics while a forest grows."""
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        with _FOREST_TURNS:
+            return super()._fit(dataset)
+
+
 def _on_single_precision(trees: Estimator) -> Pipeline:
     return Pipeline(stages=[SinglePrecision(), trees])
