@@ -34,7 +34,7 @@ from marketlens.llm.multikey_sort import ByteRows, multikey_quicksort
 from marketlens.llm.scratch import Scratch, keep
 from marketlens.llm.skew import join_groups
 from marketlens.llm.suffix_anchors import ANCHORS, MAX_WINDOW, find_anchors, lead_length
-from marketlens.runtime import shuffle_partitions
+from marketlens.runtime import shuffle_partitions, with_size
 
 BUCKET_SUFFIXES = 30_000
 
@@ -80,7 +80,7 @@ def remaining_bytes(
     documents: DataFrame, spans: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """For every row that has an id: `doc_id`, `n_bytes`, `spans`, and `kept`, the bytes outside the spans."""
-    joined = texts(documents, id_column, text_column).join(spans, "doc_id", "left")
+    joined = texts(documents, id_column, text_column).join(_sized(spans), "doc_id", "left")
     return joined.select(
         "doc_id",
         F.octet_length("text").cast("bigint").alias("n_bytes"),
@@ -98,13 +98,18 @@ def remove_spans(
     if nothing but white space remains of a text that had more. Null texts stay null.
     """
     own_id, own_spans, original = (f"{name}_{uuid.uuid4().hex}" for name in ("id", "spans", "text"))
-    joined = documents.join(spans.toDF(own_id, own_spans), F.col(id_column) == F.col(own_id), "left")
+    joined = documents.join(_sized(spans).toDF(own_id, own_spans), F.col(id_column) == F.col(own_id), "left")
     cut = _without(F.col(text_column), F.col(own_spans), whole_characters=True, min_words=min_words)
     rewritten = joined.withColumns({original: F.col(text_column).rlike(r"\S"), text_column: cut.cast("string")})
     emptied = F.col(original) & ~F.col(text_column).rlike(r"\S")
     return rewritten.where(~F.coalesce(emptied, F.lit(False))).drop(own_id, own_spans, original)
 
 
+def _sized(spans: DataFrame) -> DataFrame:
+    """Few spans are sent to the texts, which saves shuffling the corpus."""
+    return with_size(spans, spans.agg(F.sum(F.size("spans"))).first()[0] or 0)
+
+
 def _shared_anchors(anchors: DataFrame, scratch: Scratch) -> DataFrame:
     """Per document, the `anchors` whose lead may occur elsewhere."""
     led = anchors.where(F.col("fingerprint").isNotNull())
