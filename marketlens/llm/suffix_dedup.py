@@ -21,6 +21,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -177,11 +179,11 @@ def _match_bucket(bucket: pa.RecordBatch, first: str, second: str, last_pass: bo
     is_carried = np.zeros(len(bucket), bool)
     if not last_pass:
         shared = _shared_with_boundary(context[first], heads)
-        distinct = {}
+        reaching = []
         for row in np.flatnonzero((shared >= 0) & (shared + context[second].lengths >= needed)):
             strings = [bucket[name][row].as_py() for name in carried]
-            distinct[strings[0], strings[1][: shared[row]], strings[2]] = row
-        for strings, row in distinct.items():
+            reaching.append((strings[0], strings[1][: shared[row]], strings[2], row))
+        for *strings, row in _widest(reaching):
             is_carried[row] = True
             carried["lead"][row], carried[first][row], carried[second][row] = strings
 
@@ -205,6 +207,18 @@ def _shared_with_boundary(context: ByteRows, heads: np.ndarray) -> np.ndarray:
     return shared
 
 
+def _widest(suffixes: list[tuple]) -> list[tuple]:
+    """Drop each (lead, context, context, row) that another equals but for a longer context, and so stands in for."""
+    for same, longer in (1, 2), (2, 1):
+        ordered = sorted(suffixes, key=itemgetter(0, same, longer))
+        suffixes = [
+            own
+            for own, wider in pairwise(ordered)
+            if (own[0], own[same]) != (wider[0], wider[same]) or not wider[longer].startswith(own[longer])
+        ] + ordered[-1:]
+    return suffixes
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
