@@ -40,6 +40,8 @@ from marketlens.runtime import shuffle_partitions, with_size
 
 BUCKET_SUFFIXES = 30_000
 
+# The context that orders the buckets, the one that they are sorted on, and whether it is the last pass.
+_PASSES = (("behind", "ahead", False), ("ahead", "behind", False), ("behind", "ahead", True))
 _SUFFIXES = "doc_id bigint, position int, lead binary, ahead binary, behind binary"
 _SUFFIX_TYPES = pa.schema(
     {"doc_id": pa.int64(), "position": pa.int32(), "lead": pa.binary(), "ahead": pa.binary(), "behind": pa.binary()}
@@ -71,7 +73,7 @@ def repeated_spans(
         anchors = scratch.keep(corpus.mapInArrow(anchor_all, ANCHORS))
         found = [anchors.where(F.col("fingerprint").isNull())]
         suffixes = scratch.keep(_suffixes(corpus, _shared_anchors(anchors, scratch), lead_length(min_bytes)))
-        for first, second, last_pass in ("behind", "ahead", False), ("ahead", "behind", False), ("behind", "ahead", True):
+        for first, second, last_pass in _PASSES:
             matched = scratch.keep(_sort_and_match(suffixes, first, second, last_pass, min_bytes, bucket_suffixes))
             found.append(matched.where(F.col("end").isNotNull()))
             suffixes = matched.where(F.col("lead").isNotNull()).drop("start", "end")
@@ -125,7 +127,8 @@ def _suffixes(corpus: DataFrame, anchors: DataFrame, lead: int) -> DataFrame:
         for chunk in text_chunks(batches, 4 << 20):
             rows, own = pc.list_parent_indices(chunk["anchors"]), chunk["anchors"].flatten()
             contents = chunk["text"].cast(pa.large_binary()).to_pylist()
-            places = list(zip((contents[row] for row in rows.to_numpy()), *(f.to_numpy().tolist() for f in own.flatten())))
+            offsets = (field.to_numpy().tolist() for field in own.flatten())
+            places = list(zip((contents[row] for row in rows.to_numpy()), *offsets))
             columns = [
                 chunk["doc_id"].take(rows),
                 own.field("position"),
@@ -147,7 +150,7 @@ def _sort_and_match(
         if last_pass:
             runs = sorted_groups(batches, ["lead"])
         else:
-            runs = (batch.slice(at, bucket_suffixes) for batch in batches for at in range(0, len(batch), bucket_suffixes))
+            runs = (rows.slice(at, bucket_suffixes) for rows in batches for at in range(0, len(rows), bucket_suffixes))
         for bucket in regrouped(runs, bucket_suffixes):
             yield _match_bucket(bucket, first, second, last_pass, window)
 
