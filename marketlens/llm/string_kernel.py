@@ -104,7 +104,7 @@ class LandmarkSvm:
         landmark, feature, weights = self.kernel.features(self.landmarks)
         table = np.zeros(1 << FEATURE_BITS, np.float32)
         np.add.at(table, feature, (weights * self.coefficients[landmark]).astype(np.float32))
-        margins = np.full(len(strings), self.bias)
+        margins = np.full(len(strings), self.bias, float)
         for portion in slices(strings, _PORTION_BYTES):
             row, feature, weights = self.kernel.features(strings[portion])
             margins[portion] += np.bincount(row, weights * table[feature], portion.stop - portion.start)

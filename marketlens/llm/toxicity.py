@@ -38,7 +38,7 @@ SENTENCE_END = r"(?<=[.!?])\s+|\n"
 SCORE_SLOPE = 4.0
 CLEAN_MARGIN = -1.0
 # Nearly all of a vocabulary is harmless, so a term that resembles no example lies well on the clean side.
-UNFAMILIAR_MARGIN = -3.0
+UNFAMILIAR_MARGIN = -1.5
 TOLERANCES = (0.0, 0.001, 0.002, 0.004, 0.008)
 
 

@@ -54,7 +54,7 @@ def test_kernel_equals_its_definition():
 
 def test_margins_equal_the_kernel_expansion_and_separate_the_examples():
     words, signs = pa.array([*INSULTS, "snack", "block", "drip", "note"]), np.repeat([1.0, -1.0], 4)
-    svm = LandmarkSvm.fit(SubsequenceKernel(), words, signs, np.full(8, 100.0), words[:6])
+    svm = LandmarkSvm.fit(SubsequenceKernel(), words, signs, np.full(8, 100.0), words[:6], bias=-2.0)
     expansion = svm.kernel.matrix(words, svm.landmarks) @ svm.coefficients + svm.bias
     np.testing.assert_allclose(svm.margins(words), expansion, atol=1e-5)
     assert (signs * expansion > 0.9).all()
