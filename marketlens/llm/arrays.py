@@ -66,6 +66,29 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable `argsort` of 64-bit integers. A plain sort with the places in the low bits is much faster."""
+    place_bits = len(keys).bit_length()
+    places, order = np.arange(len(keys), dtype=np.uint64), None
+    digits = (keys - keys.min(initial=0)).view(np.uint64)
+    while order is None or digits.any():
+        moved = (digits if order is None else digits[order]) << place_bits
+        moved |= places
+        moved.sort()
+        moved &= np.uint64((1 << place_bits) - 1)
+        order = moved.view(np.int64) if order is None else order[moved.view(np.int64)]
+        digits >>= 64 - place_bits
+    return order
+
+
+def distinct_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct 64-bit integer, in ascending order, first occurs, and each key's rank among them."""
+    order = stable_order(keys)
+    heads, ranks = run_heads(keys[order]), np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(heads) - 1
+    return order[heads], ranks
+
+
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of a string or binary array without nulls. The bytes are not copied."""
     if not len(strings):

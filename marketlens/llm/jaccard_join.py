@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from marketlens.llm.arrays import list_array, offsets_of, owners, ranges, run_heads, slices
 from marketlens.llm.components import connected_components
 from marketlens.llm.corpus import texts
+from marketlens.llm.parcels import Columns
 from marketlens.llm.scratch import Scratch, keep
-from marketlens.llm.sharded import Columns, Grouping, ShardedTable, look_up, map_parts, shards_for, text_parts
+from marketlens.llm.sharded import Grouping, ShardedTable, look_up, map_parts, shards_for, text_parts
 from marketlens.llm.shingles import ShingleSets, SizeBands
 from marketlens.llm.skew import assign_blocks, join_groups, map_tiles
 from marketlens.runtime import with_size
@@ -91,9 +92,10 @@ class JaccardJoin:
             unfinished = blocks.where(F.col("block") > 0).select("doc_id", *_CELL)
             if unfinished.count():
                 remaining = self._blocks(_settle_largest(unfinished, found, scratch), scratch)
-                found = connected_components(found.union(self._links(remaining, spanning=True).drop("jaccard")), scratch)
+                further = self._links(remaining, spanning=True).drop("jaccard")
+                found = connected_components(found.union(further), scratch)
             labelled = _with_component(self._described.where(F.col("doc_id") == F.col("representative_id")), found)
-            merged = labelled.where(F.col("component") != F.col("doc_id"))
+            merged = labelled.where((F.col("component") != F.col("doc_id")) | (F.col("copies") > 1))
             classes = keep(merged.select("representative_id", "copies", "component").distinct())
         rows = join_groups(self.membership(), classes, ["representative_id"], "copies", "doc_id", "left")
         return rows.select("doc_id", "n_shingles", F.coalesce("component", "representative_id").alias("component_id"))

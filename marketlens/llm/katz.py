@@ -14,17 +14,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketlens.llm.arrays import list_array, list_sums, offsets_of, ranges, slices
+from marketlens.llm.arrays import distinct_places, list_array, list_sums, offsets_of, ranges, slices
 from marketlens.llm.corpus import texts
+from marketlens.llm.parcels import PARTS, Columns
 from marketlens.llm.scratch import Scratch, keep
 from marketlens.llm.sharded import (
-    PARTS,
-    Columns,
     Grouping,
     ShardedTable,
     as_part,
+    count_entries,
     look_up,
     map_parts,
     shards_for,
@@ -137,7 +136,7 @@ class KatzModel:
             questions.append((self.counts[n], partial(_ngrams, order=n)))
             questions.append((self.contexts[n], lambda block, n=n: _ngrams(block, n)[:-1]))
         discounts, word_total, unknown = self.discounts, self.word_total, self.unknown_probability
-        add_one_total = self.train_tokens + (self.vocabulary.parts.agg(F.sum("entries")).first()[0] or 0) + 1
+        add_one_total = self.train_tokens + count_entries(self.vocabulary.parts) + 1
 
         def evaluate(_: int, block: Columns, answers: list[Columns]) -> pa.RecordBatch:
             doc_ids, lengths, tokens, _, word_counts = block
@@ -193,8 +192,8 @@ def _hashed_block(chunk: pa.RecordBatch) -> Columns:
     lengths = np.concatenate([np.diff(piece.offsets) for piece in pieces])
     hashes = np.insert(np.concatenate([piece.hashes for piece in pieces]).view(np.int64), np.cumsum(lengths), END_HASH)
     del pieces
-    words, tokens = np.unique(hashes, return_inverse=True)
-    return [chunk["doc_id"].to_numpy(), lengths + 1, tokens, words]
+    examples, tokens = distinct_places(hashes)
+    return [chunk["doc_id"].to_numpy(), lengths + 1, tokens, hashes[examples]]
 
 
 def _numbered_blocks(blocks: DataFrame, vocabulary: ShardedTable) -> DataFrame:
@@ -236,7 +235,8 @@ def _count_frequencies(table: ShardedTable) -> dict[int, int]:
     def of_shard(columns: Columns) -> pa.RecordBatch:
         return pa.record_batch(list(np.unique(columns[-1], return_counts=True)), ["seen", "entries"])
 
-    return dict(sorted(map_parts(table.parts, of_shard, "seen long, entries long").groupBy("seen").sum("entries").collect()))
+    by_shard = map_parts(table.parts, of_shard, "seen long, entries long")
+    return dict(sorted(by_shard.groupBy("seen").sum("entries").collect()))
 
 
 def _total_and_spare(total: np.ndarray, given_up: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

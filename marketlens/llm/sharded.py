@@ -2,32 +2,29 @@
 
 One Spark row per entry would make every shuffle several times the size of the corpus. Here a row is
 a *part*: a few compressed integer or float columns with up to some million entries. Tasks combine
-equal keys before they send anything, and Spark shuffles one row per sender and shard. A key that
-fills a third of the corpus therefore costs one entry per part.
+equal keys before they send anything, and Spark shuffles parcels of entries. A key that fills a third
+of the corpus therefore costs one entry per part.
 """
 
 from __future__ import annotations
 
 import math
-import struct
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrays import mix, offsets_of, run_heads, text_chunks
+from marketlens.llm.arrays import distinct_places, mix, run_heads, stable_order, text_chunks
+from marketlens.llm.parcels import PARTS, Columns, Mail, Route, as_rows, pack, stacked, unpack
 
 SHARD_ENTRIES = 1_000_000
-PARTS = "part bigint, entries bigint, data binary"
 
-Columns = list[np.ndarray]
-
-_MESSAGES = "question int, shard bigint, part bigint, data binary"
-_COLUMN_HEADER = "<cBI"
+_MESSAGES = f"{PARTS}, question int"
 
 
 @dataclass(frozen=True)
@@ -39,32 +36,8 @@ class ShardedTable:
     value_types: Sequence[type]
 
 
-def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Compress 64-bit columns of any lengths. Bytes of equal weight lie together, as they compress best so."""
-    header, planes = [bytes([len(columns)])], []
-    for column in map(np.ascontiguousarray, columns):
-        width = (int(column.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
-        header.append(struct.pack(_COLUMN_HEADER, column.dtype.kind.encode(), width, len(column)))
-        planes.append(column.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
-    return b"".join(header) + pa.compress(b"".join(planes), "zstd", asbytes=True)
-
-
-def unpack(data: bytes) -> Columns:
-    body = 1 + data[0] * struct.calcsize(_COLUMN_HEADER)
-    layout = list(struct.iter_unpack(_COLUMN_HEADER, data[1:body]))
-    size = sum(width * length for _, width, length in layout)
-    planes = np.frombuffer(pa.decompress(memoryview(data)[body:], size, "zstd", asbytes=True), np.uint8)
-    columns = []
-    for kind, width, length in layout:
-        column = np.zeros((length, 8), np.uint8)
-        for weight in range(width):
-            column[:, weight], planes = planes[:length], planes[length:]
-        columns.append(column.ravel().view(f"<{kind.decode()}8"))
-    return columns
-
-
 def as_part(number: int, entries: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    return _parts([number], [entries], [pack(columns)])
+    return as_rows([number], [entries], [pack(columns)])
 
 
 def text_parts(texts: DataFrame, max_bytes: int, build: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
@@ -83,9 +56,13 @@ def map_parts(parts: DataFrame, function: Callable[[Columns], pa.RecordBatch], s
     )
 
 
+def count_entries(parts: DataFrame) -> int:
+    return parts.agg(F.sum("entries")).first()[0] or 0
+
+
 def shards_for(parts: DataFrame) -> int:
     """So many shards that the entries of stored `parts` fit in tasks, and that every core has some."""
-    return max(math.ceil(_entries(parts) / SHARD_ENTRIES), parts.sparkSession.sparkContext.defaultParallelism)
+    return max(math.ceil(count_entries(parts) / SHARD_ENTRIES), parts.sparkSession.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)
@@ -99,25 +76,30 @@ class Grouping:
     reducers: Sequence[np.ufunc]
 
     def send(self, keys: Columns, values: Columns) -> pa.RecordBatch:
-        """Inside a task: its entries, combined, as one part for each shard that they belong to."""
-        combined = self._combine(keys, values)
-        return _deal(combined, _shard_of(combined[: len(keys)], self.shards))
+        """Inside a task: its entries, combined, as parcels for the shards that they belong to."""
+        return self._pass_on([*keys, *values], origin=int(keys[-1].sum()), hop=0)
 
     def gather(self, sent: DataFrame, finish: Callable[[int, Columns], Columns] | None = None) -> DataFrame:
         """One part per shard from all that was sent. `finish` may drop entries and change the value columns."""
 
         def merge(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
-            columns = _stacked([unpack(cell.as_py()) for cell in received["data"]])
-            columns = self._combine(columns[: -len(self.reducers)], columns[-len(self.reducers) :])
+            columns = self._combine(Mail.opened(received["data"]).columns)
             if finish:
                 columns = finish(key[0].as_py(), columns)
             return pa.table(as_part(key[0].as_py(), len(columns[0]), columns))
 
-        return sent.groupBy("part").applyInArrow(merge, PARTS)
+        arrived = _relayed(sent, Route.to(self.shards), lambda mail, *relay: self._pass_on(mail.columns, *relay))
+        return arrived.groupBy("part").applyInArrow(merge, PARTS)
 
-    def _combine(self, keys: Columns, values: Columns) -> Columns:
+    def _pass_on(self, entries: Columns, origin: int, hop: int) -> pa.RecordBatch:
+        combined = self._combine(entries)
+        mail = Mail.of(0, _shard_of(combined[: -len(self.reducers)], self.shards), combined)
+        return mail.parcels(Route.to(self.shards), origin, hop)
+
+    def _combine(self, entries: Columns) -> Columns:
+        keys, values = entries[: -len(self.reducers)], entries[-len(self.reducers) :]
         codes = _codes(keys)
-        order = np.argsort(codes)
+        order = stable_order(codes)
         heads = np.flatnonzero(run_heads(codes[order]))
         combined = (reducer.reduceat(value[order], heads) for reducer, value in zip(self.reducers, values, strict=True))
         return [*(key[order[heads]] for key in keys), *combined]
@@ -136,65 +118,89 @@ def look_up(
     with zeros where the table lacks a key.
     """
     askers = [(table.shards, table.value_types, keys_of) for table, keys_of in questions]
+    part_count, entries = parts.agg(F.count("*"), F.sum("entries")).first()
+    # A table that is small beside its askers is copied, so that no shard gets more requests than fit in a task.
+    copies = math.ceil((entries or 1) / (2 * SHARD_ENTRIES) / min(shards for shards, *_ in askers))
+    outward, homeward = Route.to(copies * max(shards for shards, *_ in askers)), Route.to(part_count)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, cell in (row for batch in batches for row in zip(batch["part"], batch["data"])):
-            columns = unpack(cell.as_py())
+        for number, cell in (row for batch in batches for row in zip(batch["part"].to_pylist(), batch["data"])):
+            columns, copy = unpack(cell.as_py()), int(mix(np.array([~number]))[0]) % copies
             for question, (shards, _, keys_of) in enumerate(askers):
-                keys, _ = _distinct(keys_of(columns))
-                dealt = _deal(keys, _shard_of(keys, shards))
-                yield _messages(question, dealt["part"], [number.as_py()] * len(dealt), dealt["data"])
+                keys = _distinct(keys_of(columns))[0]
+                mail = Mail.of(number, _shard_of(keys, shards), keys)
+                yield _about(question, replace(mail, addresses=mail.addresses * copies + copy).parcels(outward, number))
 
     def answer(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
-        question, shard = key[0].as_py(), key[1].as_py()
-        cells = dict(zip(received["part"].to_pylist(), received["data"]))
-        stored = cells.pop(None, None)
-        asked = [unpack(cell.as_py()) for cell in cells.values()]
-        replies = _replies(asked, None if stored is None else unpack(stored.as_py()), askers[question][1])
-        return pa.table(_messages(question, [shard] * len(cells), list(cells), replies))
+        address, question = (field.as_py() for field in key)
+        stored, requests = _own_and_received(received)
+        if not requests.num_rows:
+            return pa.table({})
+        asked = Mail.opened(requests["data"])
+        reply = Mail(asked.senders, asked.addresses, asked.lengths, _values(asked.columns, stored, askers[question][1]))
+        return pa.table(_about(question, reply.parcels(homeward, address)))
 
     def conclude(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
-        cells = dict(zip(zip(received["question"].to_pylist(), received["shard"].to_pylist()), received["data"]))
-        columns = unpack(cells.pop((None, None)).as_py())
-        answers = []
-        for question, (shards, value_types, keys_of) in enumerate(askers):
-            replies = [unpack(cells[sender].as_py()) for sender in sorted(cells) if sender[0] == question]
-            keys, places = _distinct(keys_of(columns))
-            arrival = np.empty(len(keys[0]), np.int64)
-            arrival[np.argsort(_shard_of(keys, shards), kind="stable")] = np.arange(len(arrival))
-            values = _stacked(replies) or [np.zeros(0, kind) for kind in value_types]
-            answers.append([value[arrival][places] for value in values])
+        columns, replies = _own_and_received(received)
+        answers = [
+            _in_key_order(replies.filter(pc.equal(replies["question"], question)), keys_of(columns), shards, types)
+            for question, (shards, types, keys_of) in enumerate(askers)
+        ]
         return pa.table(finish(key[0].as_py(), columns, answers))
 
-    # A table that is small beside its askers is copied, so that no shard gets more requests than fit in a task.
-    copies = max(1, math.ceil(_entries(parts) / SHARD_ENTRIES / min(table.shards for table, _ in questions) / 2))
-    traffic = parts.mapInArrow(ask, _MESSAGES).withColumn("copy", F.pmod(F.xxhash64("part"), F.lit(copies)))
+    traffic = _relayed(parts.mapInArrow(ask, _MESSAGES), outward, lambda mail, *relay: mail.parcels(outward, *relay))
     for question, (table, _) in enumerate(questions):
-        shards = table.parts.select(F.lit(question).alias("question"), F.col("part").alias("shard"), "data")
-        copied = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        traffic = traffic.unionByName(copied, allowMissingColumns=True)
-    replies = traffic.groupBy("question", "shard", "copy").applyInArrow(answer, _MESSAGES)
-    returned = replies.unionByName(parts.select("part", "data"), allowMissingColumns=True)
-    return returned.groupBy("part").applyInArrow(conclude, schema)
+        addresses = F.explode(F.sequence(F.col("part") * copies, F.col("part") * copies + copies - 1)).alias("part")
+        shards = table.parts.select(addresses, "data", F.lit(question).alias("question"))
+        traffic = traffic.unionByName(shards, allowMissingColumns=True)
+    replies = traffic.groupBy("part", "question").applyInArrow(answer, _MESSAGES)
+    returned = _relayed(replies, homeward, lambda mail, *relay: mail.parcels(homeward, *relay))
+    reunited = returned.unionByName(parts.select("part", "data"), allowMissingColumns=True)
+    return reunited.groupBy("part").applyInArrow(conclude, schema)
 
 
-def _entries(parts: DataFrame) -> int:
-    return parts.agg(F.sum("entries")).first()[0] or 0
+def _relayed(sent: DataFrame, route: Route, pass_on: Callable[[Mail, int, int], pa.RecordBatch]) -> DataFrame:
+    """Take parcels through the route's relays, if it has any. Those for different questions stay apart."""
+    keys = [name for name in ("part", "question") if name in sent.columns]
+
+    def one_hop(parcels: DataFrame, hop: int) -> DataFrame:
+        def relay(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
+            onward = pass_on(Mail.opened(received["data"]), key[0].as_py(), hop)
+            return pa.table(_about(key[1].as_py(), onward) if key[1:] else onward)
+
+        return parcels.groupBy(*keys).applyInArrow(relay, sent.schema)
+
+    return reduce(one_hop, range(1, len(route.widths) + 1), sent)
 
 
-def _replies(asked: list[Columns], stored: Columns | None, value_types: Sequence[type]) -> list[bytes]:
-    if not asked:
-        return []
-    bounds = offsets_of(np.array([len(keys[0]) for keys in asked]))
-    if stored is None or not len(stored[0]):
-        values = [np.zeros(bounds[-1], kind) for kind in value_types]
-    else:
-        width = len(asked[0])
-        known, wanted = np.split(_codes(_stacked([stored[:width], *asked])), [len(stored[0])])
-        places = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-        found = known[places] == wanted
-        values = [np.where(found, column[places], 0) for column in stored[width:]]
-    return [pack([value[start:stop] for value in values]) for start, stop in pairwise(bounds)]
+def _about(question: int, parcels: pa.RecordBatch) -> pa.RecordBatch:
+    return parcels.append_column("question", pa.array(np.full(len(parcels), question, np.int32)))
+
+
+def _own_and_received(rows: pa.Table) -> tuple[Columns, pa.Table]:
+    """The stored part of a group, which is the row without `entries`, and the parcels that came for it."""
+    own = rows["data"].filter(rows["entries"].is_null())
+    return unpack(own[0].as_py()) if len(own) else [], rows.filter(rows["entries"].is_valid())
+
+
+def _values(keys: Columns, stored: Columns, value_types: Sequence[type]) -> Columns:
+    if not stored or not len(stored[0]):
+        return [np.zeros(len(keys[0]), kind) for kind in value_types]
+    known, wanted = np.split(_codes(stacked([stored[: len(keys)], keys])), [len(stored[0])])
+    places = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    found = known[places] == wanted
+    return [np.where(found, column[places], 0) for column in stored[len(keys) :]]
+
+
+def _in_key_order(replies: pa.Table, keys: Columns, shards: int, value_types: Sequence[type]) -> Columns:
+    """Replies carry no keys. Sorted by sender, they are in the order in which the distinct keys went out."""
+    if not replies.num_rows:
+        return [np.zeros(0, kind) for kind in value_types]
+    keys, places = _distinct(keys)
+    arrival = np.empty(len(keys[0]), np.int64)
+    arrival[np.argsort(_shard_of(keys, shards), kind="stable")] = np.arange(len(arrival))
+    mail, places = Mail.opened(replies["data"]), arrival[places]
+    return [values[places] for values in mail.sorted_by(mail.senders).columns]
 
 
 def _codes(keys: Columns) -> np.ndarray:
@@ -203,16 +209,14 @@ def _codes(keys: Columns) -> np.ndarray:
     for column in keys[1:]:
         span = int(column.max(initial=0)) + 1
         if (int(codes.max(initial=0)) + 1) * span >= 1 << 63:
-            codes = np.unique(codes, return_inverse=True)[1]
+            codes = distinct_places(codes)[1]
         codes = codes * span + column
     return codes
 
 
 def _distinct(keys: Columns) -> tuple[Columns, np.ndarray]:
     """The distinct keys, sorted, and each key's place among them."""
-    codes, places = np.unique(_codes(keys), return_inverse=True)
-    examples = np.empty(len(codes), np.int64)
-    examples[places] = np.arange(len(places))
+    examples, places = distinct_places(_codes(keys))
     return [key[examples] for key in keys], places
 
 
@@ -221,31 +225,3 @@ def _shard_of(keys: Columns, shards: int) -> np.ndarray:
     for column in keys[1:]:
         hashes = mix(hashes + column.astype(np.uint64))
     return ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
-
-
-def _deal(columns: Columns, shard: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(shard, kind="stable")
-    columns = [column[order] for column in columns]
-    bounds = np.append(np.flatnonzero(run_heads(shard[order])), len(order))
-    data = [pack([column[start:stop] for column in columns]) for start, stop in pairwise(bounds)]
-    return _parts(shard[order[bounds[:-1]]], np.diff(bounds), data)
-
-
-def _stacked(parts: list[Columns]) -> Columns:
-    return [np.concatenate(column) for column in zip(*parts)]
-
-
-def _parts(numbers: Sequence[int], entries: Sequence[int], data: Sequence[bytes]) -> pa.RecordBatch:
-    columns = [pa.array(numbers, pa.int64()), pa.array(entries, pa.int64()), pa.array(data, pa.binary())]
-    return pa.record_batch(columns, ["part", "entries", "data"])
-
-
-def _messages(question: int, shards: Sequence[int], parts: Sequence[int], data: Sequence[bytes]) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "question": np.full(len(data), question, np.int32),
-            "shard": pa.array(shards, pa.int64()),
-            "part": pa.array(parts, pa.int64()),
-            "data": pa.array(data, pa.binary()),
-        }
-    )

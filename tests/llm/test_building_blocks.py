@@ -4,11 +4,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marketlens.llm import sharded, skew
+from marketlens.llm import parcels, sharded, skew
+from marketlens.llm.arrays import stable_order
 from marketlens.llm.components import connected_components
 from marketlens.llm.scratch import Scratch, keep
 from marketlens.llm.words import split_words
@@ -28,24 +30,38 @@ def test_word_hashes_are_equal_exactly_for_equal_words(texts):
 
 def test_packed_columns_come_back_unchanged():
     columns = [np.array([0, 0]), np.array([-1, 2**62, 5]), np.zeros(0, np.int64), np.array([0.1, -np.inf])]
-    for before, after in zip(columns, sharded.unpack(sharded.pack(columns)), strict=True):
+    for before, after in zip(columns, parcels.unpack(parcels.pack(columns)), strict=True):
         assert after.dtype == before.dtype and after.tolist() == before.tolist()
 
 
-def test_a_small_sharded_table_answers_many_askers(spark, monkeypatch):
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 3)))
+def test_stable_order(keys):
+    assert stable_order(np.array(keys, np.int64)).tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
+def test_parcels_stay_large_however_many_addresses_there_are():
+    addresses = np.random.default_rng(0).integers(0, 10**7, 200_000)
+    sent = parcels.Mail.of(0, addresses, [addresses]).parcels(parcels.Route.to(10**7), origin=5)
+    assert min(sent["entries"].to_pylist()[:-1]) > 500 and sum(sent["entries"].to_pylist()) == len(addresses)
+
+
+@pytest.mark.parametrize(("shards", "fan_out"), [(2, 1024), (7, 2)])
+def test_a_small_sharded_table_answers_many_askers(spark, monkeypatch, shards, fan_out):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(sharded, "SHARD_ENTRIES", 20)
     rng = np.random.default_rng(0)
     # Three columns of nearly 40 bits do not fit one integer.
-    keys = [[rng.integers(0, 4, size) << 37 for _ in range(3)] for size in (30, 200, 0, 150)]
+    keys = [[rng.integers(0, 4, size) << 37 for _ in range(3)] for size in (30, 200, 0, 150, 5, 40)]
     batches = [sharded.as_part(number, len(own[0]), own) for number, own in enumerate(keys)]
     parts = keep(spark.createDataFrame(pa.Table.from_batches(batches)))
-    counting = sharded.Grouping(2, [np.add])
+    counting = sharded.Grouping(shards, [np.add])
     sent = sharded.map_parts(parts.where("part = 0"), lambda own: counting.send(own, [np.ones_like(own[0])]))
-    table = sharded.ShardedTable(keep(counting.gather(sent)), 2, [np.int64])
-    answered = sharded.look_up(parts, [(table, list)], lambda number, _, answers: sharded.as_part(number, 0, answers[0]))
+    table = sharded.ShardedTable(keep(counting.gather(sent)), shards, [np.int64])
+    answered = sharded.look_up(parts, [(table, list)], lambda number, _, found: sharded.as_part(number, 0, *found))
 
     counts = Counter(zip(*keys[0]))
-    found = {row.part: sharded.unpack(row.data)[0].tolist() for row in answered.collect()}
+    found = {row.part: parcels.unpack(row.data)[0].tolist() for row in answered.collect()}
     assert found == {number: [counts[key] for key in zip(*own)] for number, own in enumerate(keys)}
 
 
@@ -74,6 +90,6 @@ def test_a_hot_group_is_joined_in_several_tasks(spark, monkeypatch):
 def test_scratch_tables_go_with_their_block(spark):
     before = set(os.listdir(shared_folder(spark)))
     with Scratch() as scratch:
-        assert scratch.keep(spark.range(5)).count() == 5
-        assert set(os.listdir(shared_folder(spark))) > before
+        assert scratch.keep_only(scratch.keep(spark.range(5)).where("id > 0")).count() == 4
+        assert len(set(os.listdir(shared_folder(spark))) - before) == 1
     assert set(os.listdir(shared_folder(spark))) == before

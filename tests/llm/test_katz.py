@@ -5,7 +5,7 @@ from functools import cache
 
 import pytest
 
-from marketlens.llm import katz
+from marketlens.llm import katz, parcels
 from marketlens.llm.katz import Discounts, KatzModel
 from tests.llm.made_up import documents_of, odd_rows, with_ids, words_of
 from tests.support import rows_of
@@ -76,8 +76,9 @@ def test_good_turing_by_hand():
     assert Discounts.good_turing({1: 2, 2: 40}, 5).amounts == [0.5]
 
 
-@pytest.mark.parametrize("order", [2, 4])
-def test_scores_equal_the_definition(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(2, 4), (4, 1024)])
+def test_scores_equal_the_definition(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(katz, "BLOCK_BYTES", 4_000)
     training = [*chained_rows(0, 300), *odd_rows()[:-2]]
     scored = [*chained_rows(1, 40), *odd_rows()]
