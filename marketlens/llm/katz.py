@@ -32,7 +32,7 @@ from marketlens.llm.sharded import (
 from marketlens.llm.words import split_words
 from marketlens.sources.files import Location
 
-BLOCK_BYTES = 14 << 20
+BLOCK_BYTES = 10 << 20
 END_HASH = 0
 FALLBACK_DISCOUNT = 0.5
 
