@@ -29,11 +29,7 @@ _PIECES = pa.schema({"file": pa.string(), "begun_in": pa.int64(), "split": pa.in
 
 def read_records(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     """The header line that all files at `path` share, and every further `record` without its line end."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.make_valid_utf8("value").alias("line"),
-    )
+    lines = _lines(spark, path)
     starts = materialize(lines.mapInArrow(_summarise, _SUMMARIES).groupBy("file").applyInArrow(_chain, _STARTS))
     splits, crossed, header, last_header = starts.agg(
         F.count("*"), F.count("continues"), F.min("header"), F.max("header")
@@ -51,6 +47,20 @@ def read_records(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     return header, _pieces(placed).where("begun_in IS NULL").select("record").union(joined.select("record"))
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every `line` with its `file` and `split`.
+
+    Spark sizes splits by the cores it has at the time. The scan is therefore planned once, so that
+    all passes see the same splits even if executors come or go in between.
+    """
+    scan = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.make_valid_utf8("value").alias("line"),
+    )
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
 def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.Array]]]:
     """What is known about each split of a task, and its lines, batch by batch."""
 
@@ -126,7 +136,7 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 records, begun_in, skip_header = records[1:], None, False
             yield _as_pieces(records, split, None)
         if bool(inside) is not split["runs_on"]:
-            raise ValueError(f"{split['file']}, or the way it is split, has changed while it was being read.")
+            raise ValueError(f"{split['file']} has changed while it was being read.")
         if inside:
             tail = pa.array(["\n".join(unfinished.to_pylist())])
             yield _as_pieces(tail, split, split["split"] if begun_in is None else begun_in)

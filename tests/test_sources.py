@@ -75,7 +75,8 @@ def test_text_survives_however_a_file_is_split(spark, tmp_path, any_split_size,
 def test_one_file_with_fields_that_span_lines_is_read_by_many_tasks(spark, tmp_path):
     path = csv_file(tmp_path, "code\n" + '"two\nlines"\n' * 500)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        per_task = read_csv(spark, path, TYPES).groupBy("code", F.spark_partition_id()).count().collect()
+        rows = read_csv(spark, path, TYPES)
+    per_task = rows.groupBy("code", F.spark_partition_id()).count().collect()
     assert {row.code for row in per_task} == {"two\nlines"}
     assert sum(row["count"] for row in per_task) == 500 and max(row["count"] for row in per_task) < 100
 
