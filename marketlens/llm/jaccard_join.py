@@ -32,7 +32,7 @@ from marketlens.llm.shingles import ShingleSets, SizeBands
 from marketlens.llm.skew import assign_blocks, join_groups, map_tiles
 from marketlens.runtime import with_size
 
-PART_BYTES = 16 << 20
+PART_BYTES = 6 << 20
 BLOCK_DOCUMENTS = 1_024
 BLOCK_SHINGLES = 400_000
 BITS_PER_DIFFERENCE = 4
