@@ -34,6 +34,7 @@ WINDOW_DEVIATIONS = 2.0
 
 _SAME_VECTOR = ["digest", "check_digest"]
 _CELL = ["group", "cut", "code"]
+_LINKED = "node bigint, root bigint, links bigint"
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,8 @@ class Calibration:
         planes = math.ceil(math.log2(max(cells, 1)))
         together = (1 - math.acos(threshold) / math.pi) ** planes
         cuts = math.ceil(math.log(allowed) / math.log1p(-together)) if planes else 1
-        return cls(threshold, projections, WINDOW_DEVIATIONS * math.sqrt(2 - 2 * threshold), collisions, planes, cuts, seed)
+        window = WINDOW_DEVIATIONS * math.sqrt(2 - 2 * threshold)
+        return cls(threshold, projections, window, collisions, planes, cuts, seed)
 
     def lines(self, dimensions: int) -> np.ndarray:
         return np.random.default_rng([self.seed, 0]).standard_normal((dimensions, self.projections))
@@ -106,7 +108,7 @@ def near_duplicate_vectors(
         coded = scratch.keep(classes.select("node", "copies", "group", "vector", _codes(plan).alias("codes")))
         members = coded.select("*", F.posexplode("codes").alias("cut", "code"), F.lit(False).alias("settled"))
         blocks = assign_blocks(members, _CELL, "node", F.lit(2 * cell_rows), scratch)
-        linked = scratch.keep(map_tiles(blocks, _CELL, partial(_link_tile, plan=plan), "node long, root long, links long"))
+        linked = scratch.keep(map_tiles(blocks, _CELL, partial(_link_tile, plan=plan), _LINKED))
         outcomes = keep(
             classes.select(*_SAME_VECTOR, "node", "copies")
             .join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -174,8 +176,10 @@ def _codes(plan: Calibration) -> Column:
     return codes("vector")
 
 
-def _link_tile(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, plan: Calibration) -> Iterator[pa.RecordBatch]:
-    """For each vector with links in the tile, how many rows they lead to and one vector that it is connected with."""
+def _link_tile(
+    tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, plan: Calibration
+) -> Iterator[pa.RecordBatch]:
+    """For each vector with links in the tile, how many rows they lead to and the smallest id connected with it."""
     vectors, nodes, copies = _unit_rows(tile["vector"]), tile["node"].to_numpy(), tile["copies"].to_numpy()
     earlier_cells = tile["codes"].flatten().to_numpy().reshape(len(tile), -1)[:, : tile["cut"][0].as_py()]
     positions = vectors @ plan.lines(vectors.shape[1])
@@ -194,4 +198,6 @@ def _link_tile(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, plan:
         one, other = queries[one], partners[other]
         np.add.at(links, np.append(one, other), copies[np.append(other, one)])
         root = smallest_reachable(len(tile), root[one], root[other])[root]
-    yield pa.record_batch({"node": nodes, "root": nodes[root], "links": links}).filter(links > 0)
+    smallest = nodes.copy()
+    np.minimum.at(smallest, root, nodes)
+    yield pa.record_batch({"node": nodes, "root": smallest[root], "links": links}).filter(links > 0)
