@@ -15,7 +15,7 @@ Shingles are compared by their 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +29,22 @@ from marketlens.llm.parcels import Columns
 from marketlens.llm.scratch import Scratch, keep
 from marketlens.llm.sharded import Grouping, ShardedTable, look_up, map_parts, shards_for, text_parts
 from marketlens.llm.shingles import ShingleSets, SizeBands
-from marketlens.llm.skew import assign_blocks, join_groups, map_tiles
+from marketlens.llm.skew import TileFunction, assign_blocks, join_groups, map_tiles, settle_largest
 from marketlens.runtime import with_size
 
 PART_BYTES = 6 << 20
 BLOCK_DOCUMENTS = 1_024
 BLOCK_SHINGLES = 400_000
 BITS_PER_DIFFERENCE = 4
+# A cell is crowded if its largest component has this share of its members, and the others fill more blocks than this.
+CROWD_SHARE, CROWDED_BLOCKS = 0.1, 4
+# The share of that component, nearest to its pivot first, that leaves the cell in one pass.
+CORE_SHARE = 0.95
 
 _CELL = ["neighbourhood", "band"]
 _LINKS = "left_id bigint, right_id bigint, jaccard double"
+_MEMBER = ["doc_id", *_CELL, "component"]
+_MEASURED = "doc_id long, neighbourhood long, band long, component long, pivot long, kin boolean, distance double"
 _DESCRIBED = "doc_id long, n_shingles long, digest long, check_digest long, bands array<long>, hubs array<long>"
 
 
@@ -63,6 +69,8 @@ class JaccardJoin:
             raise ValueError("A shingle needs at least one word.")
         self._texts = texts(documents, id_column, text_column)
         self._shingle_words, self._bands = shingle_words, SizeBands(threshold)
+        # Slightly too wide, so that rounding never puts a similar pair out of reach.
+        self._reach = 1 - threshold + 1e-6
         block_rows = np.clip(BLOCK_SHINGLES // self._bands.highest, 1, block_documents)
         self._block_rows = F.lit(block_rows.tolist())[F.col("band").cast("int")]
         with Scratch() as scratch:
@@ -82,8 +90,9 @@ class JaccardJoin:
         """`doc_id`, `n_shingles`, and `component_id`: the smallest id that a chain of similar pairs leads to.
 
         Pairs that are already connected are not compared. A cell's first block meets all others, and
-        after that the members of the cell's largest component need not meet each other. So a huge
-        group of near copies costs work in proportion to its size, not to its number of pairs.
+        after that the members of the cell's largest component need not meet each other, nor a crowd
+        of others that lies out of their reach. So huge groups of near copies cost work in proportion
+        to their size, not to their number of pairs.
         """
         with Scratch() as scratch:
             blocks = self._blocks(self._members(scratch), scratch)
@@ -91,7 +100,7 @@ class JaccardJoin:
             found = connected_components(self._links(with_first, spanning=True).drop("jaccard"), scratch)
             unfinished = blocks.where(F.col("block") > 0).select("doc_id", *_CELL)
             if unfinished.count():
-                remaining = self._blocks(_settle_largest(unfinished, found, scratch), scratch)
+                remaining = self._blocks(self._part_crowds(_with_component(unfinished, found), scratch), scratch)
                 further = self._links(remaining, spanning=True).drop("jaccard")
                 found = connected_components(found.union(further), scratch)
             labelled = _with_component(self._described.where(F.col("doc_id") == F.col("representative_id")), found)
@@ -128,12 +137,49 @@ class JaccardJoin:
             F.lit(False).alias("settled"),
         )
 
+    def _part_crowds(self, members: DataFrame, scratch: Scratch) -> DataFrame:
+        """Settle each cell's largest component. Crowded cells first lose a core of it, a fixed share in each pass."""
+        size, largest = F.count("*").alias("members"), F.count_if("settled").alias("largest")
+        pivot = F.min_by("doc_id", F.when(F.col("settled"), F.xxhash64("doc_id"))).alias("pivot")
+        others = F.col("members") - F.col("largest")
+        is_crowded = (F.col("largest") >= CROWD_SHARE * F.col("members")) & (others > CROWDED_BLOCKS * self._block_rows)
+        parted = []
+        while True:
+            members = scratch.keep(settle_largest(scratch.keep(members), _CELL, "component", "doc_id", scratch))
+            cells = members.groupBy(*_CELL).agg(size, largest, pivot)
+            if not cells.where(is_crowded).count():
+                return reduce(DataFrame.unionByName, parted, members)
+            sized = scratch.keep(join_groups(members, scratch.keep(cells), _CELL, "members", "doc_id"))
+            cores, members = self._take_cores(sized.where(is_crowded), scratch)
+            parted += [cores, sized.where(~is_crowded).select(*_MEMBER, "settled")]
+
+    def _take_cores(self, crowded: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """A new cell for the core around each `pivot`, and the members that are not in a core.
+
+        Jaccard distance obeys the triangle inequality, so only members within the core's radius plus
+        the threshold's distance of the pivot can link with the core. Those belong to both cells.
+        """
+        against_pivot = crowded.select(*_MEMBER, "pivot", (F.col("doc_id") != F.col("pivot")).alias("settled"))
+        measure = partial(_measure_tile, shingle_words=self._shingle_words)
+        measured = scratch.keep(self._map_tiles(self._blocks(against_pivot, scratch), measure, _MEASURED).distinct())
+        kin, distance = F.col("kin"), F.col("distance")
+        radius = F.percentile_approx(F.when(kin, distance), CORE_SHARE, 100).alias("radius")
+        radii = scratch.keep(measured.groupBy(*_CELL).agg(radius, F.count("*").alias("members")))
+        placed = scratch.keep(join_groups(measured, radii, _CELL, "members", "doc_id"))
+        in_core = kin & (distance <= F.col("radius"))
+        near = placed.where(in_core | (~kin & (distance <= F.col("radius") + self._reach)))
+        renamed = near.withColumn("neighbourhood", F.xxhash64("neighbourhood", "pivot"))
+        return renamed.select(*_MEMBER, in_core.alias("settled")), placed.where(~in_core).select(*_MEMBER)
+
     def _blocks(self, members: DataFrame, scratch: Scratch) -> DataFrame:
         return scratch.keep(assign_blocks(scratch.keep(members), _CELL, "doc_id", self._block_rows, scratch))
 
     def _links(self, blocks: DataFrame, spanning: bool) -> DataFrame:
         compare = partial(_compare_tile, shingle_words=self._shingle_words, bands=self._bands, spanning=spanning)
-        return map_tiles(self._texts.join(with_size(blocks, blocks.count()), "doc_id"), _CELL, compare, _LINKS)
+        return self._map_tiles(blocks, compare, _LINKS)
+
+    def _map_tiles(self, blocks: DataFrame, function: TileFunction, schema: str) -> DataFrame:
+        return map_tiles(self._texts.join(with_size(blocks, blocks.count()), "doc_id"), _CELL, function, schema)
 
 
 def _signed_part(chunk: pa.RecordBatch, shingle_words: int, bands: SizeBands) -> Columns:
@@ -184,16 +230,17 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _settle_largest(members: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-    labelled = scratch.keep(_with_component(members, components))
-    largest = scratch.keep(
-        labelled.groupBy(*_CELL, "component")
-        .count()
-        .groupBy(*_CELL)
-        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("members"))
-    )
-    settled = (F.col("component") == F.col("largest")).alias("settled")
-    return join_groups(labelled, largest, _CELL, "members", "doc_id").select(*labelled.columns, settled)
+def _measure_tile(
+    tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, shingle_words: int
+) -> Iterator[pa.RecordBatch]:
+    """The right side's Jaccard `distance` from the pivot on the left, and whether they are `kin`: connected with it."""
+    pivot, component = left[0], tile["component"].to_numpy()
+    sets = ShingleSets.of(tile["text"], shingle_words)
+    shared = sets.intersections(pivot, right)
+    distances = 1 - shared / (sets.sizes[right] + sets.sizes[pivot] - shared)
+    members = tile.select([*_MEMBER, "pivot"]).take(right)
+    kin = component[right] == component[pivot]
+    yield members.append_column("kin", pa.array(kin)).append_column("distance", pa.array(distances))
 
 
 def _compare_tile(

@@ -39,6 +39,17 @@ def join_groups(
     return left.drop("_salts").join(right.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def settle_largest(members: DataFrame, cell: Sequence[str], label: str, id_column: str, scratch: Scratch) -> DataFrame:
+    """Add `settled` to stored `members`: whether they bear the commonest non-null `label` of their cell."""
+    standing = F.when(F.col(label).isNotNull(), F.struct("count", label))
+    counted = members.groupBy(*cell, label).count()
+    largest = scratch.keep(
+        counted.groupBy(*cell).agg(F.max_by(label, standing).alias("largest"), F.sum("count").alias("cell_rows"))
+    )
+    settled = F.coalesce(F.col(label) == F.col("largest"), F.lit(False)).alias("settled")
+    return join_groups(members, largest, cell, "cell_rows", id_column).select(*members.columns, settled)
+
+
 def assign_blocks(
     members: DataFrame, cell: Sequence[str], id_column: str, block_rows: Column, scratch: Scratch
 ) -> DataFrame:

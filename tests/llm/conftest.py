@@ -7,3 +7,20 @@ from marketlens.llm.tokenizer import AutomatonTokenizer, tokenizer_path
 @pytest.fixture(scope="session")
 def byte_tokenizer():
     return AutomatonTokenizer.load(tokenizer_path(PACKING_VOCABULARY))
+
+
+@pytest.fixture
+def rows_sent_to_tiles(monkeypatch):
+    """Watch an operator's module: the list gets, for each pass over tiles, how many rows were shuffled into them."""
+
+    def watch(module):
+        shipped, map_tiles = [], module.map_tiles
+
+        def counting(blocks, *rest):
+            shipped.append(blocks.groupBy().sum("partners").first()[0] or 0)
+            return map_tiles(blocks, *rest)
+
+        monkeypatch.setattr(module, "map_tiles", counting)
+        return shipped
+
+    return watch

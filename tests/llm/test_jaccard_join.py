@@ -66,14 +66,8 @@ def test_bitmaps_never_overstate_a_difference():
         assert (np.bitwise_count(bitmaps ^ bitmaps[row]).sum(axis=1) <= differences).all()
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    shipped, map_tiles = [], jaccard_join.map_tiles
-
-    def counting(blocks, *rest):
-        shipped.append(blocks.groupBy().sum("partners").first()[0] or 0)
-        return map_tiles(blocks, *rest)
-
-    monkeypatch.setattr(jaccard_join, "map_tiles", counting)
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, rows_sent_to_tiles):
+    shipped = rows_sent_to_tiles(jaccard_join)
     text = prose(random.Random(0), 110)
     rows = [(doc_id, f"{text} visitor{doc_id}") for doc_id in range(2000)]
     found = JaccardJoin(documents_of(spark, rows), block_documents=20).components()
@@ -82,5 +76,30 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(shipped) < 6 * len(rows)
 
 
+def two_crowds(size):
+    """Two templates that share about three quarters of their words, each in many near copies."""
+    words = [f"word{number}" for number in range(114)]
+    templates = [" ".join(words[:100]), " ".join(words[14:])]
+    return [(doc_id, f"{templates[doc_id % 2]} visitor{doc_id}") for doc_id in range(2 * size)]
+
+
+def test_two_large_groups_in_one_cell_are_not_compared_pair_by_pair(spark, rows_sent_to_tiles):
+    shipped, rows = rows_sent_to_tiles(jaccard_join), two_crowds(1000)
+    found = JaccardJoin(documents_of(spark, rows), 1, 0.8, block_documents=20).components()
+    assert rows_of(found.groupBy("component_id").count()) == [(0, 1000), (1, 1000)]
+    # The second pass measures the distances to a pivot, which shows that the groups did share a cell.
+    assert len(shipped) == 3 and sum(shipped) < 9 * len(rows)
+
+
+def test_a_single_link_to_the_core_of_a_crowd_is_found(spark):
+    rows = two_crowds(150)
+    for doc_id, text in rows[10], rows[11], rows[11]:
+        # With the visitor's word, 81 of 101 words are shared with one copy; with all others, 80 of 102.
+        *words, visitor = text.split()
+        rows.append((1000 + doc_id, " ".join([*(words[20:] if doc_id % 2 else words[:80]), visitor])))
+    found = JaccardJoin(documents_of(spark, rows), 1, 0.8, block_documents=4).components()
+    assert rows_of(found, "doc_id", "component_id") == [(doc_id, doc_id % 2) for doc_id, _ in rows]
+
+
 def test_empty_table(spark):
     assert JaccardJoin(documents_of(spark, [])).components().collect() == []
