@@ -7,7 +7,8 @@ window centred on the query. Pairs with enough collisions are verified by their
 
 Such windows always hold a fixed share of a table, so a large table is first cut into cells by
 random hyperplanes, several times over, again as often as the recall requires. Large cells are
-compared in tiles. Equal vectors take part through one representative.
+compared in tiles. Equal vectors take part through one representative, and the members of a crowd too
+large for one tile meet only vectors outside its core (see `dense_cores.py`).
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import list_array
 from marketlens.llm.components import connected_components, smallest_reachable
+from marketlens.llm.dense_cores import DenseCores, links_within_cores, unit_rows
 from marketlens.llm.scratch import Scratch, keep
-from marketlens.llm.skew import assign_blocks, join_groups, map_tiles
+from marketlens.llm.skew import assign_blocks, join_groups, map_tiles, settle_largest
 
 CELL_ROWS = 2_048
 QUERY_ROWS = 256
@@ -103,12 +105,10 @@ def near_duplicate_vectors(
             .groupBy(*_SAME_VECTOR, "group", "vector")
             .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         )
-        largest = classes.groupBy("group").count().agg(F.max("count")).first()[0] or 0
+        largest, total = classes.groupBy("group").count().agg(F.max("count"), F.sum("count")).fillna(0).first()
         plan = Calibration.of(threshold, recall, projections, largest / cell_rows, seed)
-        coded = scratch.keep(classes.select("node", "copies", "group", "vector", _codes(plan).alias("codes")))
-        members = coded.select("*", F.posexplode("codes").alias("cut", "code"), F.lit(False).alias("settled"))
-        blocks = assign_blocks(members, _CELL, "node", F.lit(2 * cell_rows), scratch)
-        linked = scratch.keep(map_tiles(blocks, _CELL, partial(_link_tile, plan=plan), _LINKED))
+        cores = DenseCores.find(classes, total, threshold, 2 * cell_rows)
+        linked = _links(classes, plan, cores, 2 * cell_rows, scratch)
         outcomes = keep(
             classes.select(*_SAME_VECTOR, "node", "copies")
             .join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -158,10 +158,18 @@ def _comparable(embeddings: DataFrame, within: str | None, id_column: str, vecto
     return rows.withColumns({"group": F.xxhash64("label", F.size("vector")), **digests})
 
 
-def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _links(classes: DataFrame, plan: Calibration, cores: DenseCores, block_rows: int, scratch: Scratch) -> DataFrame:
+    """Rows of a `node`, a `root` that it is connected with, and some of its `links`, each link in one row only."""
+    located = _codes(plan).alias("codes"), cores.core().alias("core")
+    coded = scratch.keep(classes.select("node", "copies", "group", "vector", *located))
+    members = coded.select("*", F.posexplode("codes").alias("cut", "code"))
+    if cores.centres:
+        members = settle_largest(members, _CELL, "core", "node", scratch)
+    else:
+        members = members.withColumn("settled", F.lit(False))
+    blocks = assign_blocks(members, _CELL, "node", F.lit(block_rows), scratch)
+    counted = map_tiles(blocks, _CELL, partial(_link_tile, plan=plan), _LINKED)
+    return scratch.keep(counted.union(links_within_cores(coded)))
 
 
 def _codes(plan: Calibration) -> Column:
@@ -170,7 +178,7 @@ def _codes(plan: Calibration) -> Column:
         lengths = vectors.value_lengths().to_numpy()
         found = np.empty((len(vectors), plan.cuts), np.int64)
         for length in np.unique(lengths):
-            found[lengths == length] = plan.codes(_unit_rows(vectors.filter(lengths == length)))
+            found[lengths == length] = plan.codes(unit_rows(vectors.filter(lengths == length)))
         return list_array(found.ravel(), plan.cuts * np.arange(len(vectors) + 1))
 
     return codes("vector")
@@ -180,7 +188,8 @@ def _link_tile(
     tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, plan: Calibration
 ) -> Iterator[pa.RecordBatch]:
     """For each vector with links in the tile, how many rows they lead to and the smallest id connected with it."""
-    vectors, nodes, copies = _unit_rows(tile["vector"]), tile["node"].to_numpy(), tile["copies"].to_numpy()
+    vectors, nodes, copies = unit_rows(tile["vector"]), tile["node"].to_numpy(), tile["copies"].to_numpy()
+    core = tile["core"].fill_null(-1).to_numpy()
     earlier_cells = tile["codes"].flatten().to_numpy().reshape(len(tile), -1)[:, : tile["cut"][0].as_py()]
     positions = vectors @ plan.lines(vectors.shape[1])
     index = SortedProjections(positions[right])
@@ -189,6 +198,7 @@ def _link_tile(
         passed = index.collisions(positions[queries], plan.window) >= plan.collisions
         if left is right:
             passed &= queries[:, None] < right
+        passed &= (core[queries, None] != core[right]) | (core[queries, None] < 0)
         asking, asked = passed.any(axis=1), passed.any(axis=0)
         queries, partners, passed = queries[asking], right[asked], passed[asking][:, asked]
         # A pair is counted in the first cut that puts it in one cell.

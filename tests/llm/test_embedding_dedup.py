@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from marketlens.llm import embedding_dedup
 from marketlens.llm.embedding_dedup import Calibration, SortedProjections, near_duplicate_vectors
 from tests.llm.made_up import components_of
 from tests.support import rows_of
@@ -10,6 +11,18 @@ from tests.support import rows_of
 SCHEMA = "vec_id bigint, embedding array<double>, label int, node string"
 
 
+def embeddings_of(spark, vectors, labels):
+    rows = [(n, vector.tolist(), int(label), None) for n, (vector, label) in enumerate(zip(vectors, labels))]
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def brute_force(vectors, labels):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    component = components_of(range(len(units)), np.argwhere(linked).tolist())
+    return [(n, linked[n].sum(), component[n], component[n] == n) for n in range(len(units))]
+
+
 @pytest.mark.parametrize("cell_rows", [2048, 16])
 def test_links_and_components_equal_brute_force(spark, cell_rows):
     rng = np.random.default_rng(0)
@@ -18,14 +31,26 @@ def test_links_and_components_equal_brute_force(spark, cell_rows):
     vectors = centres + 0.13 * rng.standard_normal(centres.shape)
     vectors[::10] = vectors[1::10]
     labels = rng.integers(0, 2, len(vectors))
-    rows = [(n, vector.tolist(), int(label), None) for n, (vector, label) in enumerate(zip(vectors, labels))]
-    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), 0.98, "label", 1 - 1e-6, cell_rows=cell_rows)
+    found = near_duplicate_vectors(embeddings_of(spark, vectors, labels), 0.98, "label", 1 - 1e-6, cell_rows=cell_rows)
+    expected = brute_force(vectors, labels)
+    assert sum(row[1] for row in expected) > 2000
+    assert rows_of(found) == expected
 
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
-    component = components_of(range(len(units)), np.argwhere(linked).tolist())
-    assert linked.sum() > 2000
-    assert rows_of(found) == [(n, linked[n].sum(), component[n], component[n] == n) for n in range(len(units))]
+
+def test_a_crowd_of_near_copies_is_counted_without_forming_its_pairs(spark, rows_sent_to_tiles, monkeypatch):
+    monkeypatch.setattr("marketlens.llm.dense_cores.SAMPLE_ROWS", 300)
+    shipped, rng = rows_sent_to_tiles(embedding_dedup), np.random.default_rng(1)
+    # The same crowd under two labels, a fringe that links with only a part of it, and unrelated vectors.
+    spread = np.repeat([0.02, 0.2, 50.0], [1900, 40, 20])[:, None]
+    vectors = rng.standard_normal(32) + spread * rng.standard_normal((len(spread), 32))
+    vectors[::10] = vectors[2::10]
+    labels = np.arange(len(vectors)) % 2
+    found = near_duplicate_vectors(embeddings_of(spark, vectors, labels), 0.98, "label", 1 - 1e-6, cell_rows=16)
+    expected = brute_force(vectors, labels)
+    assert sum(10 < row[1] < 900 for row in expected) > 3
+    assert rows_of(found) == expected
+    # All tiles would ship each vector up to thirty times per cut.
+    assert sum(shipped) < 2 * len(vectors) * Calibration.of(0.98, 1 - 1e-6, 24, cells=980 / 16, seed=0).cuts
 
 
 def test_recall_at_the_threshold_is_what_was_asked_for():
