@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import regrouped, sorted_groups
-from marketlens.llm.scratch import Scratch
-from marketlens.runtime import spread_by
+from marketlens.llm.scratch import Scratch, keep
+from marketlens.runtime import fits_broadcast, spread_by
 
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 10_000
@@ -39,6 +39,19 @@ def join_groups(
     return left.drop("_salts").join(right.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread: str) -> DataFrame:
+    """Left-join rows, whose `key` is never null, to a stored table of narrow rows that has each key once.
+
+    A small table is broadcast. Otherwise the rows' keys are counted, so that common ones are salted
+    by the column `spread` whether the table knows them or not.
+    """
+    if fits_broadcast(lookup.count()):
+        return rows.join(F.broadcast(lookup), key, "left")
+    stored = keep(rows)
+    loads = keep(stored.groupBy(key).agg(F.count("*").alias("_load")).join(lookup, key, "left"))
+    return join_groups(stored, loads, [key], "_load", spread).drop("_load")
+
+
 def settle_largest(members: DataFrame, cell: Sequence[str], label: str, id_column: str, scratch: Scratch) -> DataFrame:
     """Add `settled` to stored `members`: whether they bear the commonest non-null `label` of their cell."""
     standing = F.when(F.col(label).isNotNull(), F.struct("count", label))

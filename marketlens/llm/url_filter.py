@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.corpus import or_empty, texts
 from marketlens.llm.scratch import Scratch, keep
-from marketlens.llm.skew import join_groups
-from marketlens.runtime import with_size
+from marketlens.llm.skew import join_groups, join_lookup
 
 LEVELS = ("suffix", "domain", "host")
 # Labels under which countries commonly register names, as in co.uk or com.br.
@@ -116,7 +115,7 @@ class HostReputation:
         hosts = keep(parsed.groupBy(*LEVELS).agg(F.count("*").alias("load")))
         for level, known in self.posteriors.items():
             posterior = known.select(F.col("name").alias(level), F.struct("rate", "weight").alias(f"of_{level}"))
-            hosts = hosts.join(with_size(posterior, known.count()), level, "left")
+            hosts = join_lookup(hosts, posterior, level, "host")
         rate = F.coalesce("of_host.rate", "of_domain.rate", "of_suffix.rate", F.lit(self.overall_rate))
         # An unseen host is as uncertain as its nearest known relative, plus the spread of each level in between.
         spread = F.lit(0.0)
@@ -166,7 +165,8 @@ def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) ->
     labelled = contents.join(verdicts, "doc_id")
     article = F.regexp_extract("html", r"(?s)<article>(?:<h1>.*?</h1>)?(.*)</article>", 1)
     shown = pages.select("url", content(F.regexp_replace(article, r"<[^<>]*>|&#?\w+;", "")))
-    return shown.join(keep(labelled.groupBy("content").agg(F.max("bad").alias("bad"))), "content").drop("content")
+    known = keep(labelled.groupBy("content").agg(F.max("bad").alias("bad")))
+    return join_lookup(shown, known, "content", "url").select("url", "bad").dropna(subset="bad")
 
 
 def _prior_strength(members: DataFrame) -> float:

@@ -87,6 +87,20 @@ def test_a_hot_group_is_joined_in_several_tasks(spark, monkeypatch):
     assert max(Counter(row.task for row in found).values()) < 450
 
 
+@pytest.mark.parametrize("first_known", [0, 1])
+def test_a_hot_key_is_looked_up_in_several_tasks_even_if_it_is_unknown(spark, monkeypatch, first_known):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr("marketlens.runtime.MAX_BROADCAST_ROWS", 0)
+    rows = spark.range(900).withColumn("key", F.when(F.col("id") < 600, 0).otherwise(F.col("id")))
+    lookup = spark.range(first_known, 900).selectExpr("id AS key", "-id AS value")
+    no_help = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with support.settings(spark, no_help):
+        found = skew.join_lookup(rows, lookup, "key", "id").withColumn("task", F.spark_partition_id()).collect()
+    of_hot_key = None if first_known else 0
+    assert sorted((row.id, row.value) for row in found) == [(n, of_hot_key if n < 600 else -n) for n in range(900)]
+    assert max(Counter(row.task for row in found).values()) < 450
+
+
 def test_scratch_tables_go_with_their_block(spark):
     before = set(os.listdir(shared_folder(spark)))
     with Scratch() as scratch:

@@ -103,7 +103,22 @@ def test_domains_and_suffixes(spark):
     assert found == [(0, "shop.co.uk", "co.uk"), (1, "shop.test", "test"), (2, "192.0.2.1", "")]
 
 
-def test_pages_take_the_labels_of_the_documents_that_they_show(spark):
+def as_if_large(monkeypatch):
+    monkeypatch.setattr("marketlens.runtime.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("marketlens.llm.skew.ROWS_PER_SALT", 1)
+
+
+def test_verdicts_are_the_same_when_crowded_domains_are_salted(spark, reputation, monkeypatch):
+    pages = pages_of(spark, [f"http://shop{n}.{domain}.test/" for n in range(40) for domain in ("spam", "unknown")])
+    expected = rows_of(reputation.judge(pages))
+    as_if_large(monkeypatch)
+    assert rows_of(reputation.judge(pages)) == expected
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_pages_take_the_labels_of_the_documents_that_they_show(spark, monkeypatch, is_large):
+    if is_large:
+        as_if_large(monkeypatch)
     documents = documents_of(spark, [(1, "Tea & cake.\nMore."), (2, "Buy now"), (3, "Unlabelled"), (4, None)])
     labels = spark.createDataFrame([(1, 1, 0), (2, 0, None), (4, 0, 0)], "doc_id long, quality int, toxic int")
     articles = {"a": "<h1>Tea</h1><p>Tea &amp; cake.</p><p>More.</p>", "b": "<p>Buy now", "c": "Unlabelled"}
