@@ -6,6 +6,7 @@ is one pass over the corpus without a shuffle.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.additive_model import AdditiveModel, Boosting
+from marketlens.llm.additive_model import AdditiveModel, Boosting, Term
 from marketlens.llm.arrays import list_array
 from marketlens.llm.corpus import labelled_sample, or_empty, texts
 from marketlens.llm.text_features import FEATURES, text_features
 from marketlens.runtime import small_frame
+from marketlens.sources.files import Location
 
 MAX_TRAINING_ROWS = 50_000
 
@@ -76,3 +78,23 @@ class QualityModel:
             for cell, log_odds in np.ndenumerate(term.table):
                 rows.append((names, [own[place] for own, place in zip(edges, cell)], log_odds))
         return small_frame(spark, rows, "features array<string>, upper_edges array<double>, log_odds double")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as `model.json` to a new folder. Measures are saved by name, so more can be added later."""
+        terms = [
+            {
+                "edges": {FEATURES[feature]: edges.tolist() for feature, edges in zip(term.features, term.edges)},
+                "log_odds": term.table.tolist(),
+            }
+            for term in self.model.terms
+        ]
+        saved = {"intercept": self.model.intercept, "terms": terms}
+        Location(spark, f"{path}/model.json").write_text(json.dumps(saved))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        def term(edges: dict[str, list[float]], log_odds: list) -> Term:
+            return Term(tuple(map(FEATURES.index, edges)), tuple(map(np.array, edges.values())), np.array(log_odds))
+
+        saved = json.loads(Location(spark, f"{path}/model.json").read_text())
+        return cls(AdditiveModel(saved["intercept"], [term(**own) for own in saved["terms"]]))

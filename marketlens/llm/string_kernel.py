@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import combinations
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +111,15 @@ class LandmarkSvm:
             margins[portion] += np.bincount(row, weights * table[feature], portion.stop - portion.start)
         return margins
 
+    def as_dict(self) -> dict[str, Any]:
+        landmarks, coefficients = self.landmarks.to_pylist(), self.coefficients.tolist()
+        return {"kernel": asdict(self.kernel), "landmarks": landmarks, "coefficients": coefficients, "bias": self.bias}
+
+    @classmethod
+    def from_dict(cls, saved: dict[str, Any]) -> LandmarkSvm:
+        landmarks, coefficients = pa.array(saved["landmarks"], pa.string()), np.array(saved["coefficients"], float)
+        return cls(SubsequenceKernel(**saved["kernel"]), landmarks, coefficients, saved["bias"])
+
 
 def _minimise_squared_hinge(signed: np.ndarray, targets: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Newton's method, which ends after finitely many steps on this piecewise quadratic."""

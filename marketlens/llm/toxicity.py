@@ -12,6 +12,7 @@ dropped ("i.d.i.o.t"), and runs of single letters as one term ("i d i o t").
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import flat_bytes, list_array, offsets_of, ranges, run_heads, slices, text_chunks
@@ -27,6 +28,7 @@ from marketlens.llm.corpus import labelled_sample, or_empty, texts
 from marketlens.llm.scratch import Scratch
 from marketlens.llm.string_kernel import LandmarkSvm, SubsequenceKernel
 from marketlens.llm.words import hash_ranges
+from marketlens.sources.files import Location
 
 CHUNK_BYTES = 8 << 20
 MAX_TERM_CHARACTERS = 64
@@ -131,6 +133,16 @@ class ToxicityModel:
         scored = texts(documents, id_column, text_column).select("doc_id", self.score_of(F.col("text")).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as `model.json` to a new folder."""
+        saved = {"svm": self.svm.as_dict(), "tolerance": self.tolerance}
+        Location(spark, f"{path}/model.json").write_text(json.dumps(saved))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        saved = json.loads(Location(spark, f"{path}/model.json").read_text())
+        return cls(LandmarkSvm.from_dict(saved["svm"]), saved["tolerance"])
+
 
 def split_terms(strings: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct terms of the strings, in lower case, and for every occurrence its row and its term.

@@ -9,18 +9,20 @@ unseen host is judged by its domain. Everything is column expressions, aggregate
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.corpus import or_empty, texts
 from marketlens.llm.scratch import Scratch, keep
 from marketlens.llm.skew import join_groups, join_lookup
+from marketlens.sources.files import Location
 
 LEVELS = ("suffix", "domain", "host")
 # Labels under which countries commonly register names, as in co.uk or com.br.
@@ -130,6 +132,18 @@ class HostReputation:
         verdict = F.coalesce("fit.verdict", by_reputation).alias("verdict")
         return ruled.select("page_id", "host", "path", "fit.rule", verdict, "bad_rate", "bad_rate_bound")
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder. It can be loaded once `model.json` is there."""
+        for level, posterior in self.posteriors.items():
+            posterior.write.parquet(f"{path}/{level}")
+        summary = {"overall_rate": self.overall_rate, "strengths": self.strengths}
+        Location(self.posteriors["host"].sparkSession, f"{path}/model.json").write_text(json.dumps(summary))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> HostReputation:
+        summary = json.loads(Location(spark, f"{path}/model.json").read_text())
+        return cls(**summary, posteriors={level: spark.read.parquet(f"{path}/{level}") for level in LEVELS})
+
 
 def beta_lower_bound(a: Column, b: Column, confidence: float) -> Column:
     """The value that a Beta(a, b) variable exceeds with the given confidence, by Paulson's approximation (1942).

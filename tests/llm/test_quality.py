@@ -76,6 +76,12 @@ def test_the_training_sample_is_bounded_and_independent_of_partitioning(spark):
     assert samples[0].count() == 25 and rows_of(samples[0]) == rows_of(samples[1])
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    documents = documents_of(spark, labelled_rows(2, 60))
+    assert rows_of(QualityModel.load(spark, str(tmp_path)).score(documents)) == rows_of(model.score(documents))
+
+
 def test_odd_rows(spark, model):
     found = rows_of(model.score(documents_of(spark, odd_rows())))
     assert [row[0] for row in found] == sorted(doc_id for doc_id, _ in with_ids(odd_rows()))

@@ -93,6 +93,12 @@ def test_rare_innocent_uses_are_forgiven_where_the_labels_say_so(spark):
     assert rows_of(lenient.score(documents), "doc_id", "predicted") == [(row[0], row[2]) for row in rows]
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    documents = documents_of(spark, labelled_rows(2, 60))
+    assert rows_of(ToxicityModel.load(spark, str(tmp_path)).score(documents)) == rows_of(model.score(documents))
+
+
 def test_odd_rows(spark, model):
     found = rows_of(model.score(documents_of(spark, [*odd_rows(), (8, "x" * 200_000), (9, "?!")])))
     assert [row[0] for row in found] == sorted([8, 9, *(doc_id for doc_id, _ in with_ids(odd_rows()))])

@@ -128,6 +128,12 @@ def test_pages_take_the_labels_of_the_documents_that_they_show(spark, monkeypatc
     assert rows_of(found) == [("a", False), ("b", True)]
 
 
+def test_a_saved_reputation_gives_the_same_verdicts(spark, reputation, tmp_path):
+    reputation.save(str(tmp_path))
+    pages = pages_of(spark, ["http://shop1.spam.test/", "http://unseen.good3.test/", None])
+    assert rows_of(HostReputation.load(spark, str(tmp_path)).judge(pages)) == rows_of(reputation.judge(pages))
+
+
 def test_empty_tables(spark, reputation):
     assert reputation.judge(pages_of(spark, [])).collect() == []
     untaught = HostReputation.fit(spark.createDataFrame([], OUTCOMES))
