@@ -11,7 +11,7 @@ from marketlens.defaults import CHURN_DAYS
 from marketlens.functions.numbers import flag, or_zero, ratio_or_zero, total
 from marketlens.functions.times import wall_clock, whole_days
 from marketlens.operators.orders import PURCHASED_AT, delivered_orders, orders_with_customers
-from marketlens.runtime import stage_wide
+from marketlens.runtime import stage, stage_wide
 
 CUSTOMER = "customer_unique_id"
 
@@ -105,6 +105,7 @@ def customer_diversity(facts: DataFrame, items: DataFrame, products: DataFrame)
 
 def buying_habits(facts: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Each customer's diversity (null if they have no items) and usual way to pay."""
+    facts = stage(facts.select("order_id", CUSTOMER, "payment_type"))
     return (
         facts.groupBy(CUSTOMER)
         .agg(usual_payment())
@@ -117,6 +118,8 @@ def labelled_customers(
     facts: DataFrame, items: DataFrame, products: DataFrame, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
     """The stored customer table before cleaning: measures, habits, churn label and share of late deliveries."""
+    # Measures and habits both start from the facts, whose joins would otherwise run twice.
+    facts = stage_wide(facts.drop("order_payment"))
     activity = customer_activity(facts, usual_payment())
     measures = stage_wide(activity.join(customer_diversity(facts, items, products), CUSTOMER, "left"))
     (as_of,) = measures.agg(F.max("last_purchase")).first()
