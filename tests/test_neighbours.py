@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from marketlens.ml.knn import NeighbourMean
@@ -101,3 +102,10 @@ def test_ten_times_the_orders_need_far_less_than_a_hundred_times_the_comparisons
         examples = examples_of(spark, feature_matrix("delivery_features", folder, "order_id"))
         per_query.append(NeighbourIndex(7).fit(examples).comparisons(examples.where("id < 500")) / 500)
     assert per_query[1] < 3 * per_query[0] and per_query[1] < 0.07 * examples.count()
+
+
+def test_a_larger_table_gets_larger_blocks_instead_of_more_to_copy_queries_to(spark):
+    examples = spark.range(300_000).select("id", array_to_vector(F.array(F.rand(1), F.rand(2))).alias("features"))
+    index = NeighbourIndex(3).fit(examples.withColumn("label", F.lit(0.0)))
+    sizes = [size for _, size in index.candidates.groupBy("node").count().collect()]
+    assert sum(sizes) == 300_000 and len(sizes) <= 24
