@@ -100,6 +100,11 @@ def test_aggregates_need_no_window_no_python_and_no_product_of_tables(spark, odd
     assert not re.search("Window|Python|InArrow|Cartesian|NestedLoop", executed_plan(query(spark, odd_dir), capsys))
 
 
+def test_items_are_shuffled_once_for_all_sums_of_their_order(spark, odd_dir, capsys):
+    plan = executed_plan(delivery.contents_of(read_tables(spark, odd_dir)), capsys).partition("Initial Plan")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == 1
+
+
 def test_filters_and_column_choices_reach_the_scans(spark, odd_dir, capsys):
     churn.order_facts(spark, odd_dir).explain("formatted")
     plan = capsys.readouterr().out
