@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.ml.batches import repeated_sums
+from marketlens.ml.neighbour_search import NeighbourIndex
 from marketlens.operators.customers import customer_rfm
 from marketlens.operators.recommend import recommend
 from marketlens.plans.churn import datasets as churn
@@ -105,6 +106,12 @@ def test_items_are_shuffled_once_for_all_sums_of_their_order(spark, odd_dir, cap
     assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == 1
 
 
+def test_neighbours_are_not_shuffled_once_per_fold(spark, capsys):
+    examples = examples_of(spark, [[0], [1], [3], [7]]).withColumn("fold", (F.col("id") % 2).cast("int"))
+    plan = executed_plan(NeighbourIndex(1).fit(examples).search_without_each_fold(examples, 2), capsys)
+    assert not re.search(r"Exchange hashpartitioning\([^)]*left_out", plan)
+
+
 def test_filters_and_column_choices_reach_the_scans(spark, odd_dir, capsys):
     churn.order_facts(spark, odd_dir).explain("formatted")
     plan = capsys.readouterr().out
