@@ -3,6 +3,8 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from marketlens.ml.batches import vectors
+from marketlens.ml.cells import BlockSearch, Points
 from marketlens.ml.knn import NeighbourMean
 from marketlens.ml.neighbour_search import NeighbourIndex
 from marketlens.plans.churn.models import churn_nearest_neighbours
@@ -109,3 +111,14 @@ def test_a_larger_table_gets_larger_blocks_instead_of_more_to_copy_queries_to(sp
     index = NeighbourIndex(3).fit(examples.withColumn("label", F.lit(0.0)))
     sizes = [size for _, size in index.candidates.groupBy("node").count().collect()]
     assert sum(sizes) == 300_000 and len(sizes) <= 24
+
+
+@pytest.mark.parametrize(("scale", "offset"), [(1, 0), (1e-3, 1e4), (1e20, 0)])
+def test_a_block_is_searched_many_cells_at_a_time_and_exactly_at_any_scale(spark, monkeypatch, scale, offset):
+    random, steps, gaps_to = np.random.default_rng(3), [], Points.gaps_to
+    points = np.column_stack([offset + scale * random.normal(size=(3_000, 5)), np.eye(9)[random.integers(0, 9, 3_000)]])
+    block = examples_of(spark, points).orderBy("id").select(vectors()).toArrow()["features"]
+    monkeypatch.setattr(Points, "gaps_to", lambda *sides: steps.append(1) or gaps_to(*sides))
+    pairs, *_ = BlockSearch(5, cell_rows=8)(block[:200], np.full(200, np.inf), block, np.full(3_000, -1))
+    assert list(pairs.columns) == [neighbour for point in points[:200] for neighbour in nearest(point, points, 5)[0]]
+    assert len(steps) < 3_000 / 8 / 3
