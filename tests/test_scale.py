@@ -152,3 +152,9 @@ def test_a_fit_goes_on_after_its_cache_is_lost(spark):
         for _ in range(2):
             assert list(sums(lambda features: features.sum(axis=0))) == [4, 6]
             lose_cached_blocks(spark)
+
+
+def test_repeated_passes_read_whole_batches_instead_of_converting_each_row(spark):
+    with repeated_sums(examples_of(spark, [[1, 0, 0, 0], [1, 2, 3, 4]] * 50, range(100)), "label") as sums:
+        assert sums.rows.count() == 3
+        assert list(sums(lambda features, labels: labels @ features)) == [4_950, 5_000, 7_500, 10_000]
