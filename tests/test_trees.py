@@ -6,7 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 
-from marketlens.ml.binning import BinnedExamples
+from marketlens.ml.binning import BinnedExamples, Bins, Bitmaps
+from marketlens.ml.histograms import Draw, Router, Tree, best_cuts, completed, count_level
 from marketlens.ml.lineups import classifiers, regressors
 from marketlens.ml.trees import Boosting, Forest
 from marketlens.ml.validation import predict
@@ -62,3 +63,29 @@ def test_an_indicator_that_the_sample_misses_can_still_be_split_on(spark, monkey
     rare = np.arange(601) == 17
     examples = examples_of(spark, rare[:, None], rare)
     assert list(outputs(classifiers()["DecisionTree"].fit(examples), examples)) == list(rare)
+
+
+def test_at_most_half_the_rows_are_counted_below_the_root_and_the_rest_follows_exactly():
+    bins = Bins([np.unique(np.quantile(values, np.arange(16) / 16)) for values in FEATURES.T])
+    bitmaps, rows = Bitmaps(bins, bins.block(*bins.entries(FEATURES), TARGETS, np.arange(601))), np.arange(601)
+    draw = Draw(bitmaps, True, (1 + 1j * np.rint(1_000 * TARGETS)).take)
+    tree, level, leaves = Tree.root(), None, np.zeros(601, int)
+    for depth in range(10):
+        ((_, counted),) = count_level(tree, bins, [draw])
+        ((_, in_full),) = count_level(tree._replace(implied=Tree.root().implied), bins, [draw])
+        assert counted[1][counted[0] % bins.count == 0].sum() <= (300 if depth else 601)
+        level = completed(counted, level, tree.implied, bins)
+        np.testing.assert_array_equal(level, in_full)
+        tree = tree.split(best_cuts(level, bins, 0.001), kept_nodes=1_000)
+        code = tree.code[leaves]
+        leaves = tree.child[leaves] + (FEATURES[rows, bins.feature[code]] > bins.threshold[code])
+        np.testing.assert_array_equal(Router(tree).leaves(bitmaps, rows), leaves)
+
+
+def test_a_forest_is_the_same_when_its_levels_outgrow_a_page(spark, monkeypatch):
+    examples, learner = examples_of(spark, FEATURES, CLASSES), Forest(5, classify=True, numTrees=3)
+    derived = learner.fit(examples)
+    monkeypatch.setattr("marketlens.ml.trees.nodes_per_page", lambda bins: 2)
+    counted = learner.fit(examples)
+    for part in "feature", "threshold", "value":
+        np.testing.assert_array_equal(getattr(derived, part), getattr(counted, part))
