@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from marketlens.ml.batches import RowSums
+from marketlens.ml.batches import BundledSums, RowSums
 from marketlens.ml.encoding import FeatureEncoder
 from marketlens.ml.explain import label_correlations
 from marketlens.ml.pca import PrincipalComponents
@@ -86,3 +86,11 @@ def test_the_smallest_name_signs_a_tie_and_missing_dimensions_are_refused(spark)
     assert list(np.sign(model.components[0])) == [-1, 1, 0]
     with pytest.raises(ValueError, match="only 2"):
         model.leading(3)
+
+
+@pytest.mark.parametrize("fan_in", [2, 1_000])
+def test_a_repeated_pass_is_one_wave_of_tasks(spark, fan_in):
+    cores = spark.sparkContext.defaultParallelism
+    sums = BundledSums(examples_of(spark, [[1, 2]] * 100, range(100), partitions=2 * cores), "label", fan_in=fan_in)
+    assert sums.rows.getNumPartitions() == cores
+    assert list(sums(lambda features, labels: labels @ features)) == [4_950, 9_900]
