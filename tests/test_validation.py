@@ -2,8 +2,11 @@
 
 from threading import Event
 
+from pyspark.sql import functions as F
+
+from marketlens.ml.knn import NeighbourMean
 from marketlens.ml.linear import LeastSquares, LinearModel
-from marketlens.ml.validation import fit_and_predict, predict_all
+from marketlens.ml.validation import cross_validate_regressors, fit_and_predict, predict_all
 from tests.support import assert_same_rows, examples_of
 
 
@@ -20,3 +23,17 @@ def test_a_model_is_applied_while_others_are_still_being_fitted(spark, monkeypat
     models, predictions = fit_and_predict({"slow": Slow(), "quick": LeastSquares()}, examples, examples)
     assert list(models) == ["slow", "quick"]
     assert_same_rows(predictions, predict_all(models, examples))
+
+
+def test_the_search_for_all_folds_is_the_first_trial_to_start(spark, monkeypatch):
+    started = []
+
+    def noting(fit):
+        return lambda learner, rows: started.append(type(learner)) or fit(learner, rows)
+
+    for learner in LeastSquares, NeighbourMean:
+        monkeypatch.setattr(learner, "_fit", noting(learner._fit))
+    monkeypatch.setattr("marketlens.runtime.MAX_CONCURRENT_ACTIONS", 1)
+    train = examples_of(spark, [[0], [1], [3], [7]], [1, 3, 8, 9]).withColumn("fold", (F.col("id") % 2).cast("int"))
+    cross_validate_regressors({"line": LeastSquares(), "neighbours": NeighbourMean()}, train, folds=2)
+    assert started == [NeighbourMean, LeastSquares, LeastSquares]
