@@ -1,5 +1,7 @@
 """Each model against its mathematical definition, or by its error on held-out rows."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -11,9 +13,9 @@ from marketlens.ml.encoding import MAX_LEVELS_SETTING, FeatureEncoder, nominal
 from marketlens.ml.knn import NeighbourMean, NeighbourVote
 from marketlens.ml.linear import LeastSquares, PenalisedLogistic
 from marketlens.ml.lineups import classifiers, regressors
-from marketlens.ml.newton import NotConvergedWarning
+from marketlens.ml.newton import NotConvergedWarning, loss_terms
 from marketlens.ml.svm import CalibratedLinearSVM
-from marketlens.ml.svr import KernelSVR
+from marketlens.ml.svr import KernelSVR, _design
 from marketlens.ml.validation import cross_validate_classifiers, cross_validate_regressors, predict
 from marketlens.operators.sampling import assign_folds
 from tests.exhaustive import least_squares, naive_bayes
@@ -161,3 +163,15 @@ def test_the_limit_on_levels_is_a_session_setting(spark):
         FeatureEncoder(categories=["shop"]).fit(rows)
     with settings(spark, {MAX_LEVELS_SETTING: "6000"}):
         assert len(FeatureEncoder(categories=["shop"]).fit(rows).feature_names) == 5_000
+
+
+def test_a_kernel_pass_holds_one_matrix_of_kernels():
+    tracemalloc.start()
+    design = _design(FEATURES, FEATURES[:300], 0.2)
+    terms = loss_terms(design, TARGETS, TARGETS, np.full(400, 4.0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < design.nbytes + 2.2 * terms.nbytes
+    kernels = np.exp(-0.2 * ((FEATURES[:, None] - FEATURES[:300]) ** 2).sum(axis=2))
+    expected = np.column_stack([kernels, np.ones(400)])
+    np.testing.assert_allclose(terms[1:], np.append(TARGETS @ expected, 4 * expected.T @ expected))
