@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from marketlens.defaults import FOLDS, SEED
 from marketlens.functions.vectors import dot, sigmoid
 from marketlens.ml.batches import RowSums, repeated_sums
-from marketlens.ml.examples import arrange
+from marketlens.ml.examples import partitions_for
 from marketlens.ml.newton import free_intercept, loss_terms, minimise, with_intercept
 from marketlens.ml.stages import FittedStage, Learner, with_score
 from marketlens.operators.sampling import assign_folds
@@ -32,9 +32,9 @@ class CalibratedLinearSVM(Learner):
     seed: int = SEED
 
     def _fit(self, dataset: DataFrame) -> CalibratedLinearSVMModel:
-        folded = assign_folds(dataset.select("id", "features", "label"), "id", "label", self.folds, self.seed)
-        examples = arrange(folded, dataset.count())
-        with repeated_sums(examples, "label", "fold") as sums:
+        examples = dataset.select("id", "features", "label")
+        folded = assign_folds(examples, "id", "label", self.folds, self.seed, partitions_for(examples.count()))
+        with repeated_sums(folded.sortWithinPartitions("id"), "label", "fold") as sums:
             planes = self._separate(sums, width=examples.first().features.size)
             sigmoids = self._calibrate(sums, planes)
         # A linear function of a linear margin is again linear in the features.
@@ -47,12 +47,12 @@ class CalibratedLinearSVM(Learner):
 
         def squared_hinge(held_out: int, plane: np.ndarray, *chunk: np.ndarray) -> np.ndarray:
             features, labels, folds = chunk
-            design, signs = with_intercept(features), 2 * labels - 1
-            shortfall = 1 - signs * (design @ plane)
+            signs = 2 * labels - 1
+            shortfall = 1 - signs * (features @ plane[:-1] + plane[-1])
             counts = (folds != held_out) & (shortfall > 0)
-            shortfall = shortfall[counts]
+            design, shortfall = with_intercept(features[counts]), shortfall[counts]
             slope = -2 * cost * signs[counts] * shortfall
-            return loss_terms(design[counts], cost * shortfall**2, slope, np.full(len(slope), 2 * cost))
+            return loss_terms(design, cost * shortfall**2, slope, np.full(len(slope), 2 * cost))
 
         start = np.zeros((self.folds, width + 1))
         return minimise(sums, squared_hinge, start, free_intercept(np.eye(width)), self.max_iterations, _TOLERANCE)

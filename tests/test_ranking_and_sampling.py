@@ -88,3 +88,15 @@ def test_every_part_of_the_churn_split_keeps_the_churn_rate(spark, medium_dir):
     rates = [rate for (rate,) in rows_of(churn_split_balance(spark, medium_dir), "churn_rate")]
     assert len(rates) == 6
     assert spread(rates) < 0.005
+
+
+def test_folds_lay_rows_out_in_the_same_way_on_any_cluster(spark):
+    def placed(rows):
+        return rows_of(assign_folds(rows, "id", "label", partitions=3), "id", "fold", F.spark_partition_id())
+
+    expected = placed(labelled(spark, 900))
+    assert [row[:2] for row in expected] == rows_of(assign_folds(labelled(spark, 900), "id", "label"), "id", "fold")
+    sizes = Counter(partition for *_, partition in expected)
+    assert len(sizes) == 3 and spread(sizes.values()) < 150
+    with settings(spark, MANY_SLICES):
+        assert placed(labelled(spark, 900, partitions=5)) == expected

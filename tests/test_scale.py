@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.ml.batches import repeated_sums
+from marketlens.ml.experiment import Split
 from marketlens.ml.neighbour_search import NeighbourIndex
 from marketlens.operators.customers import customer_rfm
 from marketlens.operators.recommend import recommend
@@ -158,3 +159,13 @@ def test_repeated_passes_read_whole_batches_instead_of_converting_each_row(spark
     with repeated_sums(examples_of(spark, [[1, 0, 0, 0], [1, 2, 3, 4]] * 50, range(100)), "label") as sums:
         assert sums.rows.count() == 3
         assert list(sums(lambda features, labels: labels @ features)) == [4_950, 5_000, 7_500, 10_000]
+
+
+def test_examples_are_divided_and_laid_out_by_one_shuffle(spark, odd_dir, capsys, monkeypatch):
+    monkeypatch.setattr("marketlens.ml.experiment.materialize", lambda rows: rows)
+    encoded = delivery.encoded_deliveries(spark, odd_dir)
+    examples = encoded.experiment(Split()).examples
+    plan = executed_plan(examples, capsys).partition("BroadcastHashJoin")[0]
+    assert plan.count("Exchange") == 1
+    divided = Split().apply(encoded.table.rows, "order_id")
+    assert rows_of(examples, "id", "subset", "fold") == rows_of(divided, "order_id", "subset", "fold")
