@@ -7,6 +7,7 @@ from marketlens.ml.batches import vectors
 from marketlens.ml.cells import BlockSearch, Points
 from marketlens.ml.knn import NeighbourMean
 from marketlens.ml.neighbour_search import NeighbourIndex
+from marketlens.operators.ranking import top_per_group
 from marketlens.plans.churn.models import churn_nearest_neighbours
 from marketlens.plans.delivery.models import approximate_order_neighbours, delivery_nearest_neighbours
 from tests.exhaustive import nearest
@@ -122,3 +123,17 @@ def test_a_block_is_searched_many_cells_at_a_time_and_exactly_at_any_scale(spark
     pairs, *_ = BlockSearch(5, cell_rows=8)(block[:200], np.full(200, np.inf), block, np.full(3_000, -1))
     assert list(pairs.columns) == [neighbour for point in points[:200] for neighbour in nearest(point, points, 5)[0]]
     assert len(steps) < 3_000 / 8 / 3
+
+
+def test_only_frequent_vectors_are_shuffled_to_drop_their_copies(spark, monkeypatch):
+    ranked = []
+
+    def counting(rows, *arguments):
+        ranked.append(rows.count())
+        return top_per_group(rows, *arguments)
+
+    monkeypatch.setattr("marketlens.ml.neighbour_search.top_per_group", counting)
+    points = [[0, 0]] * 20 + [[1, 0]] * 3 + [[number, 1] for number in range(100)]
+    candidates = NeighbourIndex(2).fit(examples_of(spark, points)).candidates
+    assert [key for (key,) in rows_of(candidates, "id")] == [0, 1, 2, *range(20, 123)]
+    assert ranked == [20]
