@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 
+from marketlens.ml import trees
 from marketlens.ml.binning import BinnedExamples, Bins, Bitmaps
 from marketlens.ml.histograms import Draw, Router, Tree, best_cuts, completed, count_level
 from marketlens.ml.lineups import classifiers, regressors
@@ -89,3 +90,15 @@ def test_a_forest_is_the_same_when_its_levels_outgrow_a_page(spark, monkeypatch)
     counted = learner.fit(examples)
     for part in "feature", "threshold", "value":
         np.testing.assert_array_equal(getattr(derived, part), getattr(counted, part))
+
+
+def test_boosting_passes_read_blocks_that_are_not_compressed_and_hold_no_tickets(spark, monkeypatch):
+    seen, cached = [], trees._cached
+
+    def noting(blocks):
+        seen.append((cached(blocks).getStorageLevel().deserialized, blocks.map(lambda block: len(block.tickets)).sum()))
+        return blocks
+
+    monkeypatch.setattr(trees, "_cached", noting)
+    Boosting(1, maxIter=1).fit(examples_of(spark, FEATURES, TARGETS))
+    assert seen == [(True, 0)]
