@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
@@ -102,3 +103,16 @@ def test_boosting_passes_read_blocks_that_are_not_compressed_and_hold_no_tickets
     monkeypatch.setattr(trees, "_cached", noting)
     Boosting(1, maxIter=1).fit(examples_of(spark, FEATURES, TARGETS))
     assert seen == [(True, 0)]
+
+
+def test_boosting_pickles_its_code_once_however_many_passes_it_takes(spark, monkeypatch):
+    examples, carried, dumps = examples_of(spark, FEATURES, TARGETS), [], cloudpickle.dumps
+
+    def noting(*arguments):
+        carried.append(dumps(*arguments))
+        return carried[-1]
+
+    monkeypatch.setattr(cloudpickle, "dumps", noting)
+    Boosting(2, maxIter=2).fit(examples)
+    code, *passes = (pickled for pickled in carried if b"count_level" in pickled)
+    assert len(passes) == 4 and all(b"count_level" not in pickled.replace(code, b"") for pickled in passes)
