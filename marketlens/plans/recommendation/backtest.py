@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.defaults import SEED
-from marketlens.functions.numbers import flag, or_zero
-from marketlens.operators.candidates import purchased_products, unbought
+from marketlens.functions.numbers import flag
+from marketlens.operators.candidates import MAX_GATHERED_PURCHASES
 from marketlens.operators.customers import CUSTOMER
 from marketlens.operators.ranking import number_rows
 from marketlens.operators.recommend import recommend
 from marketlens.plans.past import Cutoff
 from marketlens.plans.recommendation.datasets import TABLES, units_of
 from marketlens.plans.recommendation.jobs import clusters_and_history
-from marketlens.runtime import broadcast_if_small, materialize
+from marketlens.runtime import broadcast_if_small, materialize, spread_by
 from marketlens.sources.marketplace import read_tables
 from marketlens.sources.results import ResultStore
 
@@ -47,41 +47,47 @@ def offer_hits(offers: DataFrame, history: DataFrame, later: DataFrame, catalogu
     """One row per customer with a `history` who `later` bought a product that was new to them.
 
     `hits` counts their offers among those products, and `bestseller_hits` does the same for the `n`
-    most ordered products of the catalogue that they did not own.
+    most ordered products of the catalogue that they did not own. A customer's purchases and offers
+    meet in a single shuffle, unless someone has so many that they must be summed up first.
     """
-    owned = materialize(purchased_products(history))
-    owners = materialize(owned.groupBy(CUSTOMER).agg(F.count("*").alias("owned_products")))
-    new = materialize(unbought(purchased_products(later), history).join(owners, CUSTOMER, "left_semi"))
-    new = new.withColumn("is_new", F.lit(True))
-    of_offers = (
-        offers.join(new, _PAIR, "left")
-        .groupBy(CUSTOMER)
-        .agg(
-            F.count("*").alias("offers"),
-            F.count("is_new").alias("hits"),
-            F.min(F.when(F.col("is_new"), F.col("rank"))).alias("first_hit_rank"),
-        )
+    most_purchases = history.groupBy(F.hash(CUSTOMER)).count().agg(F.max("count")).first()[0] or 0
+    entries = (
+        history.select(*_PAIR, F.lit(False).alias("is_later"))
+        .unionByName(later.select(*_PAIR, F.lit(True).alias("is_later")))
+        .unionByName(offers.select(*_PAIR, "rank"), allowMissingColumns=True)
+        .where(F.col(CUSTOMER).isNotNull())
     )
+    if most_purchases <= MAX_GATHERED_PURCHASES:
+        entries = spread_by(entries, CUSTOMER)
+    pairs = entries.groupBy(*_PAIR).agg(
+        (F.count_if(~F.col("is_later")) > 0).alias("is_owned"),
+        (F.count_if("is_later") > 0).alias("is_bought_later"),
+        F.count("rank").alias("offers"),
+        F.min("rank").alias("rank"),
+    )
+    is_owned = F.col("is_owned")
+    is_new = F.col("is_bought_later") & (~is_owned | F.col("product_id").isNull())
 
-    # A product's place on a customer's list is its place in the chart less the products above it that they own.
-    demand = catalogue.select("product_id", "total_orders", F.lit(0).alias("chart"))
-    by_orders = number_rows(demand, ["chart"], [F.desc("total_orders"), "product_id"]).select("product_id", "position")
-    charted = owned.unionByName(new, allowMissingColumns=True).join(broadcast_if_small(by_orders), "product_id")
-    in_reach = charted.join(owners, CUSTOMER).where(F.col("position") < n + F.col("owned_products"))
-    skipped = F.count_if(F.col("is_new").isNull()).over(Window.partitionBy(CUSTOMER).orderBy("position"))
-    listed = in_reach.withColumn("place", F.col("position") - skipped).where(F.col("is_new") & (F.col("place") < n))
+    def positions(condition: Column) -> Column:
+        return F.flatten(F.collect_list(F.when(condition, F.col("positions"))))
 
-    return (
-        new.groupBy(CUSTOMER)
-        .agg(F.count("*").alias("new_products"))
-        .join(of_offers, CUSTOMER, "left")
-        .join(listed.groupBy(CUSTOMER).count(), CUSTOMER, "left")
-        .select(
-            CUSTOMER,
-            "new_products",
-            or_zero("offers").cast("int").alias("offers"),
-            or_zero("hits").cast("int").alias("hits"),
-            "first_hit_rank",
-            or_zero("count").cast("int").alias("bestseller_hits"),
-        )
+    # A customer's bestsellers are the first positions of the chart that they do not own.
+    top = F.sequence(F.lit(0).cast("bigint"), F.size(positions(is_owned)).cast("bigint") + n)
+    bestsellers = F.slice(F.array_except(top, positions(is_owned)), 1, n)
+    customers = pairs.join(_chart(catalogue, n + most_purchases), "product_id", "left").groupBy(CUSTOMER)
+    counted = customers.agg(
+        F.count_if(is_new).alias("new_products"),
+        F.sum("offers").cast("int").alias("offers"),
+        F.sum(F.col("offers") * flag(is_new)).cast("int").alias("hits"),
+        F.min(F.when(is_new, F.col("rank"))).alias("first_hit_rank"),
+        F.size(F.array_intersect(bestsellers, positions(is_new))).alias("bestseller_hits"),
+        F.max(is_owned).alias("has_history"),
     )
+    return counted.where(F.col("has_history") & (F.col("new_products") > 0)).drop("has_history")
+
+
+def _chart(catalogue: DataFrame, length: int) -> DataFrame:
+    """The most ordered products with their `positions`, from 0: one for each of their rows in the catalogue."""
+    demand = catalogue.select("product_id", "total_orders", F.lit(0).alias("chart"))
+    top = number_rows(demand, ["chart"], [F.desc("total_orders"), "product_id"]).where(F.col("position") < length)
+    return broadcast_if_small(top.groupBy("product_id").agg(F.collect_list("position").alias("positions")))

@@ -91,3 +91,16 @@ def test_the_backtest_offers_what_the_past_tables_alone_would(spark, odd_dir, pa
     rates = len(hits), (hits["hits"] > 0).mean(), (hits["bestseller_hits"] > 0).mean()
     assert len(hits) and rows_of(store.read("backtest_hit_rates")) == [pytest.approx(rates)]
     assert all(path.name.startswith("backtest_") for path in tmp_path.iterdir())
+
+
+@pytest.mark.parametrize(("gathered_purchases", "shuffles"), [(10, 1), (1, 2)])
+def test_purchases_and_offers_are_shuffled_together(spark, capsys, monkeypatch, gathered_purchases, shuffles):
+    monkeypatch.setattr("marketlens.plans.recommendation.backtest.MAX_GATHERED_PURCHASES", gathered_purchases)
+    pair = "customer_unique_id string, product_id string"
+    history, later = (small_frame(spark, [("ann", product) for product in bought], pair) for bought in ("aa", "abc"))
+    offers = small_frame(spark, [("ann", "c", 1)], f"{pair}, rank int")
+    catalogue = small_frame(spark, zip("abc", [3, 2, 1]), "product_id string, total_orders bigint")
+    hits = offer_hits(offers, history, later, catalogue, n=1)
+    hits.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles
+    assert rows_of(hits) == [("ann", 2, 1, 1, 1, 1)]
