@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.ml.batches import repeated_sums
+from marketlens.ml.batches import as_matrix, repeated_sums, vectors
 from marketlens.ml.experiment import Split
 from marketlens.ml.neighbour_search import NeighbourIndex
 from marketlens.operators.customers import customer_rfm
@@ -161,6 +161,13 @@ def test_repeated_passes_read_whole_batches_instead_of_converting_each_row(spark
         assert list(sums(lambda features, labels: labels @ features)) == [4_950, 5_000, 7_500, 10_000]
 
 
+def test_dense_vectors_reach_arrow_without_null_arrays_and_sparse_ones_stay_sparse(spark):
+    points = [[1, 2, 3, 4], [0, 0, 5, 0], [0, 0, 0, 0], [6, 7, 0, 8]]
+    column = examples_of(spark, points).orderBy("id").select(vectors()).toArrow()["features"]
+    assert [vector["indices"] for vector in column.to_pylist()] == [[], [2], [], []]
+    assert as_matrix(column).tolist() == points
+
+
 def test_examples_are_divided_and_laid_out_by_one_shuffle(spark, odd_dir, capsys, monkeypatch):
     monkeypatch.setattr("marketlens.ml.experiment.materialize", lambda rows: rows)
     encoded = delivery.encoded_deliveries(spark, odd_dir)
