@@ -18,7 +18,7 @@ from marketlens.plans.reports import overview
 from marketlens.runtime import broadcast_if_small, materialize
 from marketlens.sources.marketplace import read_tables
 from tests.marketplace import made_up_marketplace, write_tables
-from tests.support import examples_of, settings
+from tests.support import examples_of, rows_of, settings
 
 # Makes a few thousand rows count as large, without the help of the library's own session settings.
 AS_IF_LARGE = {
